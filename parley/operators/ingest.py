@@ -112,10 +112,11 @@ def _message_value(key: str) -> Column:
     return typed
 
 
-def message_rows(prepared: DataFrame) -> DataFrame:
-    """Accepted message rows with the nine message columns and their types."""
+def message_rows(prepared: DataFrame, *keep: str) -> DataFrame:
+    """Accepted message rows: the nine message columns with their types,
+    after any ``keep`` columns of the input."""
     return prepared.where(F.col("is_message") & F.col("message_ok")).select(
-        *[_message_value(k).alias(k) for k in MESSAGE_COLUMNS]
+        *keep, *[_message_value(k).alias(k) for k in MESSAGE_COLUMNS]
     )
 
 
