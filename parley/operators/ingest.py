@@ -105,7 +105,8 @@ def prepare(raw: DataFrame, value: str = "value") -> DataFrame:
     return classify(apply_schema(decode(raw, value)))
 
 
-def _message_value(key: str) -> Column:
+def message_value(key: str) -> Column:
+    """Typed value of a message field, with the default for an absent key."""
     typed = F.col(f"_t_{key}")
     if key in ABSENT_DEFAULTS:
         return F.when(_present(key), typed).otherwise(F.lit(ABSENT_DEFAULTS[key]))
@@ -116,14 +117,15 @@ def message_rows(prepared: DataFrame, *keep: str) -> DataFrame:
     """Accepted message rows: the nine message columns with their types,
     after any ``keep`` columns of the input."""
     return prepared.where(F.col("is_message") & F.col("message_ok")).select(
-        *keep, *[_message_value(k).alias(k) for k in MESSAGE_COLUMNS]
+        *keep, *[message_value(k).alias(k) for k in MESSAGE_COLUMNS]
     )
 
 
-def order_rows(prepared: DataFrame) -> DataFrame:
-    """Accepted order rows (cityCode, orderId); a JSON null city stays null."""
+def order_rows(prepared: DataFrame, *keep: str) -> DataFrame:
+    """Accepted order rows (cityCode, orderId) after any ``keep`` columns;
+    a JSON null city stays null."""
     return prepared.where(F.col("is_order") & F.col("order_ok")).select(
-        F.col("_t_cityCode").alias("cityCode"), F.col("_t_orderId").alias("orderId")
+        *keep, F.col("_t_cityCode").alias("cityCode"), F.col("_t_orderId").alias("orderId")
     )
 
 

@@ -128,3 +128,27 @@ def swap_in(spark: SparkSession, new_dir: str, table_path: str, tag: str) -> Non
     if not fs.rename(new, old):
         fs.rename(backup, old)
         raise OSError(f"could not move {new_dir} into place")
+
+
+def append_by_column(df: DataFrame, warehouse_dir: str, table: str, batch_col: str) -> None:
+    """Like :func:`append`, with each row's batch taken from column ``batch_col``:
+    every batch present in ``df`` is replaced whole, other batches are kept."""
+    spark = df.sparkSession
+    schema = stored_schema(spark, warehouse_dir, table)
+    if schema is None:
+        create_if_needed(spark, warehouse_dir, table, df.drop(batch_col).schema)
+        schema = df.drop(batch_col).schema
+    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(batch_col).alias(BATCH))
+    (
+        rows.write.mode("overwrite")
+        .option("partitionOverwriteMode", "dynamic")
+        .partitionBy(BATCH)
+        .parquet(table_dir(warehouse_dir, table))
+    )
+
+
+def read_with_batch(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
+    """Current rows of a table plus the ``ingest_batch`` each came from."""
+    fields = list(stored_schema(spark, warehouse_dir, table).fields)
+    full = T.StructType(fields + [T.StructField(BATCH, T.StringType())])
+    return spark.read.schema(full).parquet(table_dir(warehouse_dir, table))
