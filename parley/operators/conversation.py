@@ -122,3 +122,35 @@ def messages_with_recency(messages: DataFrame) -> DataFrame:
     n = pos.groupBy("orderId").agg(F.count(F.lit(1)).alias("__total"))
     out = pos.join(n, "orderId")
     return out.select(*MESSAGE_COLUMNS, (F.col("__total") - F.col("__pos") + 1).cast("int").alias("recency"))
+
+
+def transcript_pages(messages: DataFrame, page_size: int = 100) -> DataFrame:
+    """Each conversation as time-ordered pages of at most ``page_size`` messages.
+
+    One array per whole conversation would put a very long conversation in
+    a single row and a single task; pages keep every row bounded. Messages
+    are ordered by time (nulls last), then sender, stage and flag (nulls
+    first); repeated rows are kept. Positions come from the skew-safe
+    running count, then each page is collected and sorted by position.
+    """
+    order = [
+        F.col(TS).asc_nulls_last(), F.col("senderAppType").asc_nulls_first(),
+        F.col("orderStage").asc_nulls_first(), F.col("chatStartedByMessage").asc_nulls_first(),
+    ]
+    # Null times sort last: give them the bucket after every real minute.
+    bucket = F.coalesce(minute_bucket(TS), F.lit(2**62))
+    numbered = with_running_count(messages, ["orderId"], order, bucket, F.lit(True), "__pos")
+    page = F.floor((F.col("__pos") - 1) / F.lit(page_size)).cast("int") + 1
+    item = F.struct(
+        F.col("__pos").alias("pos"), F.col(TS).alias("sent_at"), F.col("senderAppType").alias("sender"),
+        F.col("orderStage").alias("stage"), F.col("chatStartedByMessage").alias("started"),
+    )
+    pages = numbered.groupBy(F.col("orderId").alias("order_id"), page.alias("page_no")).agg(
+        F.array_sort(F.collect_list(item)).alias("items")
+    )
+    return pages.select(
+        "order_id", "page_no",
+        F.transform("items", lambda x: F.struct(
+            x["sent_at"].alias("sent_at"), x["sender"].alias("sender"), x["stage"].alias("stage"),
+            x["started"].alias("started"))).alias("messages"),
+    )

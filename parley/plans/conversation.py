@@ -36,3 +36,8 @@ def order_messages_lookup(spark: SparkSession, tables_dir: str, order_ids) -> Da
     ids = sorted({int(i) for i in order_ids})
     chosen = tables.messages(spark, tables_dir).where(F.col("orderId").isin(ids))
     return C.messages_with_recency(chosen)
+
+
+def conversation_transcript_pages(spark: SparkSession, tables_dir: str, page_size: int = 100) -> DataFrame:
+    """Each conversation as time-ordered pages of at most ``page_size`` messages."""
+    return C.transcript_pages(tables.messages(spark, tables_dir), page_size)
