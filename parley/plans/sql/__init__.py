@@ -9,11 +9,28 @@ the Spark job aggregates first) so the two can check each other.
 from importlib import resources
 
 
-def reference_sql(name: str) -> str:
-    """Text of the reference SQL for job ``name``."""
+SUMMARY_PLACEHOLDER = "{{summary}}"
+
+
+def _read(name: str) -> str:
     return resources.files(__package__).joinpath(f"{name}.sql").read_text()
 
 
+def reference_sql(name: str) -> str:
+    """Text of the reference SQL for job ``name``.
+
+    Files over the conversation summary use it as a subquery, written once
+    in ``conversation_summary.sql`` and put in place of ``{{summary}}``.
+    """
+    text = _read(name)
+    if SUMMARY_PLACEHOLDER in text:
+        summary = "\n".join(
+            line for line in _read("conversation_summary").splitlines() if not line.startswith("--")
+        )
+        text = text.replace(SUMMARY_PLACEHOLDER, summary)
+    return text
+
+
 def available() -> list[str]:
     """Names of the jobs that have reference SQL."""
     return sorted(
