@@ -40,6 +40,12 @@ class IngestResult:
     rejects: DataFrame
 
 
+def route_feed(feed: DataFrame) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Message rows, order rows and rejects of the feed, one delivery per event_seq (nothing written)."""
+    prepared = ingest.prepare(ingest.one_per_delivery(feed))
+    return ingest.message_rows(prepared), ingest.order_rows(prepared), ingest.reject_rows(prepared, "event_seq")
+
+
 def ingest_feed(
     feed: DataFrame,
     target: str,

@@ -52,3 +52,27 @@ def chat_tables(root: str) -> dict[str, str]:
         t: f"{root}/{t}.parquet"
         for t in ("chat_messages", "chat_orders", "chat_feed", "chat_archive_lines")
     }
+
+
+def differing_rows_via_parquet(df, sql, tables: dict[str, str], scratch: str) -> int:
+    """Rows in one result but not the other (multiset), compared inside DuckDB.
+
+    For large exact results (no floating point columns): the Spark result is
+    written to Parquet and DuckDB runs EXCEPT ALL both ways, so millions of
+    rows need not pass through Python.
+    """
+    out = f"{scratch}/spark_result"
+    df.write.parquet(out)
+    con = duckdb.connect()
+    con.execute("SET TimeZone='UTC'")
+    for name, path in tables.items():
+        con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
+    con.execute(f"CREATE VIEW spark_result AS SELECT * FROM read_parquet('{out}/*.parquet')")
+    q = f"""
+        SELECT count(*) FROM (
+            (SELECT * FROM spark_result EXCEPT ALL SELECT * FROM ({sql}))
+            UNION ALL
+            (SELECT * FROM ({sql}) EXCEPT ALL SELECT * FROM spark_result)
+        )
+    """
+    return con.execute(q).fetchall()[0][0]

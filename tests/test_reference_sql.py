@@ -2,12 +2,15 @@
 
 import pytest
 
-from helpers import chat_tables, duck_rows, same_multiset, spark_rows
+from helpers import chat_tables, differing_rows_via_parquet, duck_rows, same_multiset, spark_rows
 from parley.plans import analytics, conversation, storage, summary
 from parley.plans.sql import available, reference_sql
 
 MODULES = [summary, conversation, analytics, storage]
 
+# Exact results with millions of rows: compared inside DuckDB instead of in Python.
+LARGE = {"active_conversations_per_minute"}
+
 
 def job(name):
     for m in MODULES:
@@ -19,8 +22,11 @@ def job(name):
 
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 @pytest.mark.parametrize("name", available())
-def test_job_matches_reference_sql(spark, request, folder, name):
+def test_job_matches_reference_sql(spark, request, tmp_path, folder, name):
     root = request.getfixturevalue(folder)
+    if name in LARGE:
+        assert differing_rows_via_parquet(job(name)(spark, root), reference_sql(name), chat_tables(root), str(tmp_path)) == 0
+        return
     got = spark_rows(job(name)(spark, root))
     want = duck_rows(reference_sql(name), chat_tables(root))
     ok, diff = same_multiset(got, want)
