@@ -70,11 +70,18 @@ def _encoder():
 
 
 def response_delay_model(messages: DataFrame, orders: DataFrame) -> DataFrame:
-    """Gradient-boosted trees on log(1 + delay); held-out rows with actual and predicted delay."""
+    """Gradient-boosted trees on log(1 + delay); held-out rows with actual and predicted delay.
+
+    Delays are heavy-tailed (device clocks can be years off), so the model
+    fits log(1 + delay) with small steps, shallow trees, a minimum leaf
+    size and row subsampling, which keeps it from chasing outliers.
+    """
     data = early_features(messages, orders).where(F.col("delay").isNotNull()).withColumn(
         "label", F.log1p(F.col("delay").cast("double"))
     )
-    model = Pipeline(stages=_encoder() + [GBTRegressor(labelCol="label", maxIter=20, maxDepth=4, seed=SPLIT_SEED)]).fit(
+    model = Pipeline(stages=_encoder() + [GBTRegressor(
+        labelCol="label", maxIter=40, maxDepth=3, stepSize=0.05, minInstancesPerNode=20, subsamplingRate=0.8,
+        seed=SPLIT_SEED)]).fit(
         data.where(~F.col("held_out"))
     )
     scored = model.transform(data.where(F.col("held_out")))
