@@ -14,7 +14,7 @@ breaks both. Single quotes, NaN, comments, leading zeros and raw control
 characters inside strings are refused by the parser options.
 """
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -45,27 +45,55 @@ def _col(c) -> Column:
 
 def strict_object_text(value) -> Column:
     """Compact text of the payload's single top-level JSON object, or null
-    when the payload is not exactly one valid JSON object."""
+    when the payload is not exactly one valid JSON object.
+
+    As one expression this parses the payload several times; on large
+    inputs prefer :func:`decode_frame`, which parses each payload once per
+    wrapper and reuses the results.
+    """
     v = _col(value)
     as_array = F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>", STRICT_JSON)
     as_field = F.from_json(F.concat(F.lit('{"v":'), v, F.lit("}")), _WRAPPED, STRICT_JSON)
-    ok = (
-        v.rlike(_STARTS_WITH_OBJECT)
-        & (F.size(as_array) == 1)
-        & as_field.getField("v").isNotNull()
-    )
+    ok = v.rlike(_STARTS_WITH_OBJECT) & (F.size(as_array) == 1) & as_field.getField("v").isNotNull()
     return F.when(ok, F.element_at(as_array, 1))
 
 
-def decode_columns(value) -> list[Column]:
-    """Columns ``malformed``, ``keys`` and the ten known keys as text.
+def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
+    """Add ``malformed``, ``keys`` and the ten known keys as text to ``df``.
 
     Strings come back unescaped, numbers and booleans as text, objects and
     arrays as compact JSON; a key that is absent or JSON null gives null.
     If a key repeats, its last value counts. ``keys`` lists the top-level
     key names in text order. Everything but ``malformed`` is null for a
     malformed payload.
+
+    The work is staged in separate projections, each materialising its
+    result as a column: Spark does not inline a costly expression into a
+    later projection that uses it several times, so every payload is parsed
+    once per wrapper, once for the fields and once for the key list.
     """
+    v = F.col(value)
+    staged = df.select(
+        "*",
+        F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>", STRICT_JSON).alias("__arr"),
+        F.from_json(F.concat(F.lit('{"v":'), v, F.lit("}")), _WRAPPED, STRICT_JSON).getField("v").alias("__obj_v"),
+        v.rlike(_STARTS_WITH_OBJECT).alias("__starts"),
+    )
+    ok = F.col("__starts") & (F.size("__arr") == 1) & F.col("__obj_v").isNotNull()
+    staged = staged.select("*", F.when(ok, F.element_at("__arr", 1)).alias("__obj")).drop("__arr", "__obj_v", "__starts")
+    staged = staged.select(
+        "*",
+        F.from_json("__obj", _TEXT_FIELDS, STRICT_JSON).alias("__fields"),
+        F.json_object_keys("__obj").alias("keys"),
+        F.col("__obj").isNull().alias("malformed"),
+    )
+    return staged.select(
+        *[c for c in df.columns], "malformed", "keys", *[F.col("__fields").getField(k).alias(k) for k in KNOWN_KEYS]
+    )
+
+
+def decode_columns(value) -> list[Column]:
+    """The decoded columns as single expressions (see :func:`decode_frame`)."""
     obj = strict_object_text(value)
     fields = F.from_json(obj, _TEXT_FIELDS, STRICT_JSON)
     cols = [obj.isNull().alias("malformed"), F.json_object_keys(obj).alias("keys")]

@@ -41,7 +41,7 @@ def one_per_delivery(feed: DataFrame, key: str = "event_seq") -> DataFrame:
 
 def decode(raw: DataFrame, value: str = "value") -> DataFrame:
     """Add ``malformed``, ``keys`` and the ten known keys as text to ``raw``."""
-    return raw.select("*", *payload.decode_columns(F.col(value)))
+    return payload.decode_frame(raw, value)
 
 
 def _typed(key: str) -> Column:

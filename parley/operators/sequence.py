@@ -28,6 +28,19 @@ def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
     return df.withColumn(_B, F.coalesce(bucket.cast("long"), F.lit(_NULL_BUCKET)))
 
 
+def _join_back(x: DataFrame, per_bucket: DataFrame, keys: list[str], how: str) -> DataFrame:
+    """Join per-bucket values back to the rows on (keys, bucket), null keys included.
+
+    Null-safe equality keeps rows with a null key and stops Spark from adding
+    a not-null filter to one side only, so both sides keep identical plans
+    below their shuffle and the shuffle of the rows is reused.
+    """
+    right = per_bucket.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col(_B).alias("__r_b"),
+                              *[c for c in per_bucket.columns if c not in keys and c != _B])
+    cond = [x[k].eqNullSafe(right[f"__r_{k}"]) for k in keys] + [x[_B] == right["__r_b"]]
+    return x.join(right, cond, how).drop(*[f"__r_{k}" for k in keys], "__r_b")
+
+
 def with_previous(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, carry: list[str],
                   prefix: str = "prev_") -> DataFrame:
     """Add ``<prefix><c>`` for each ``carry`` column: its value on the previous
@@ -48,7 +61,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], bucket: C
     lasts = x.where(F.col("__rn") == F.col("__n")).select(*keys, _B, payload.alias("__last"))
     across = Window.partitionBy(*keys).orderBy(_B)
     carry_in = lasts.select(*keys, _B, F.lag("__last").over(across).alias("__carry"))
-    out = x.join(carry_in, [*keys, _B], "left")
+    out = _join_back(x, carry_in, keys, "left")
     prev = F.when(F.col("__rn") == 1, F.col("__carry")).otherwise(F.col("__prev"))
     out = out.withColumn("__prev", prev)
     for c in carry:
@@ -66,7 +79,7 @@ def with_running_sum(df: DataFrame, keys: list[str], order: list[Column], bucket
     totals = x.groupBy(*keys, _B).agg(F.sum("__v").alias("__bucket_total"))
     before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
     offsets = totals.select(*keys, _B, F.coalesce(F.sum("__bucket_total").over(before), F.lit(0)).alias("__offset"))
-    out = x.join(offsets, [*keys, _B], "inner")
+    out = _join_back(x, offsets, keys, "inner")
     return out.withColumn(name, F.col("__offset") + F.col("__local")).drop("__v", "__local", "__offset", _B)
 
 

@@ -21,13 +21,13 @@ from parley.sources import tables, warehouse, workspace
 
 def json_decode(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed row (copies kept) decoded into its key list and the ten known keys as text."""
-    feed = tables.feed(spark, tables_dir).select("event_seq", "value")
+    feed = tables.spread(tables.feed(spark, tables_dir).select("event_seq", "value"))
     return ingest.decoded_view(ingest.decode(feed), "event_seq")
 
 
 def schema_apply(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each feed row with the ten known fields typed and the names of fields that fail."""
-    feed = tables.feed(spark, tables_dir).select("event_seq", "value")
+    feed = tables.spread(tables.feed(spark, tables_dir).select("event_seq", "value"))
     return ingest.typed_view(ingest.apply_schema(ingest.decode(feed)), "event_seq")
 
 

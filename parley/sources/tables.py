@@ -55,3 +55,17 @@ def feed(spark: SparkSession, root: str) -> DataFrame:
 
 def archive_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, root, "chat_archive_lines")
+
+
+def spread(df: DataFrame) -> DataFrame:
+    """Spread rows over the cluster's task slots when the input has fewer splits.
+
+    A table stored as one small file (or one row group) scans as a single
+    task, which would leave CPU-heavy per-row work such as JSON decoding on
+    one core. Large inputs already have at least as many splits as slots and
+    are returned unchanged, so this never adds a shuffle at scale.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() >= slots:
+        return df
+    return df.repartition(slots)
