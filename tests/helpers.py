@@ -30,9 +30,19 @@ def spark_rows(df):
     return [tuple(_norm(x) for x in r) for r in df.collect()]
 
 
-def duck_rows(sql, tables: dict[str, str]):
+def _connect(scratch: str | None = None):
+    """DuckDB connection with bounded memory, spilling to ``scratch`` when given."""
     con = duckdb.connect()
     con.execute("SET TimeZone='UTC'")
+    con.execute("SET memory_limit='3GB'")
+    con.execute("SET threads=4")
+    if scratch:
+        con.execute(f"SET temp_directory='{scratch}/duckdb_tmp'")
+    return con
+
+
+def duck_rows(sql, tables: dict[str, str]):
+    con = _connect()
     for name, path in tables.items():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     return [tuple(_norm(x) for x in r) for r in con.execute(sql).fetchall()]
@@ -63,8 +73,7 @@ def differing_rows_via_parquet(df, sql, tables: dict[str, str], scratch: str) ->
     """
     out = f"{scratch}/spark_result"
     df.write.parquet(out)
-    con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    con = _connect(scratch)
     for name, path in tables.items():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
     con.execute(f"CREATE VIEW spark_result AS SELECT * FROM read_parquet('{out}/*.parquet')")
