@@ -35,8 +35,17 @@ UNROUTED = "unrouted"
 
 
 def one_per_delivery(feed: DataFrame, key: str = "event_seq") -> DataFrame:
-    """Keep one row per delivery id; rows sharing it are redelivered copies."""
-    return feed.dropDuplicates([key])
+    """Keep one row per delivery id; rows sharing it are redelivered copies.
+
+    Redelivered copies are equal in every column, so deduplicating whole
+    rows keeps exactly one per delivery id. Grouping by all columns needs no
+    aggregate buffer, which lets Spark use a hash aggregate (with map-side
+    partial deduplication) instead of the sort-based one that keeping the
+    first text per key would need.
+    """
+    if key not in feed.columns:
+        raise ValueError(f"feed has no {key} column")
+    return feed.dropDuplicates()
 
 
 def decode(raw: DataFrame, value: str = "value") -> DataFrame:

@@ -35,3 +35,17 @@ def use_rocksdb_state(spark: SparkSession) -> None:
     key = "spark.sql.streaming.stateStore.providerClass"
     if not spark.conf.get(key, None) or "HDFSBackedStateStoreProvider" in spark.conf.get(key):
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
+
+
+def start_landing_copy(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                       max_files_per_trigger: int | None = 1, available_now: bool = True):
+    """Copy the deliveries landing under ``landing`` to a Parquet folder, exactly once.
+
+    Spark's file sink records committed files in ``output/_spark_metadata``;
+    readers of ``output`` see only committed micro-batches.
+    """
+    stream = read_feed_stream(spark, landing, max_files_per_trigger)
+    writer = stream.writeStream.format("parquet").option("path", output).option("checkpointLocation", checkpoint)
+    if available_now:
+        writer = writer.trigger(availableNow=True)
+    return writer.start()

@@ -3,10 +3,10 @@
 import pytest
 
 from helpers import chat_tables, differing_rows_via_parquet, duck_rows, same_multiset, spark_rows
-from parley.plans import analytics, conversation, storage, summary
+from parley.plans import analytics, conversation, steps, storage, summary
 from parley.plans.sql import available, reference_sql
 
-MODULES = [summary, conversation, analytics, storage]
+MODULES = [summary, conversation, analytics, storage, steps]
 
 # Exact results with millions of rows: compared inside DuckDB instead of in Python.
 LARGE = {"active_conversations_per_minute"}
