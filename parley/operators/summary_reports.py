@@ -4,6 +4,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions import timeutil
+from parley.operators.sequence import with_running_sum
 
 DELAY = "first_responsetime_delay_seconds"
 
@@ -27,22 +28,23 @@ def city_daily_chat_stats(summary: DataFrame) -> DataFrame:
     )
 
 
-def nearest_rank_percentiles(df: DataFrame, group: str, value: str, percents: dict[str, int]) -> DataFrame:
-    """Exact nearest-rank percentiles of ``value`` per ``group``.
+def nearest_rank_percentiles(df: DataFrame, group: str, value: str, percents: dict[str, int],
+                             bucket_width: int = 3600) -> DataFrame:
+    """Exact nearest-rank percentiles of a whole-number ``value`` per ``group``.
 
     Percentile p is the smallest value d with at least p percent of the
     group's values at most d. Values are first counted per (group, value),
-    so the per-group window runs over distinct values only, and the
-    comparison ``100 * cumulative >= p * n`` stays in exact integers.
+    then a cumulative count runs over the sorted distinct values; the
+    comparison ``100 * cumulative >= p * n`` stays in exact integers. The
+    cumulative count is two-level (per ``bucket_width`` range of values,
+    then across ranges), so a group holding most of the rows is still
+    spread over many tasks.
     """
     counted = df.groupBy(group, value).agg(F.count(F.lit(1)).alias("_n"))
-    ordered = Window.partitionBy(group).orderBy(value).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    whole = Window.partitionBy(group)
-    ranked = counted.select(
-        group, value,
-        F.sum("_n").over(ordered).alias("_cum"),
-        F.sum("_n").over(whole).alias("_total"),
-    )
+    totals = counted.groupBy(group).agg(F.sum("_n").alias("_total"))
+    bucket = F.floor(F.col(value) / F.lit(bucket_width))
+    ranked = with_running_sum(counted, [group], [F.col(value).asc()], bucket, F.col("_n"), "_cum")
+    ranked = ranked.join(totals, ranked[group].eqNullSafe(totals[group])).drop(totals[group])
     aggs = [F.max("_total").alias("n")]
     for name, p in percents.items():
         reached = F.col("_cum") * F.lit(100) >= F.col("_total") * F.lit(p)

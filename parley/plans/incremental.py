@@ -15,6 +15,7 @@ from parley.operators import summary as S
 from parley.plans.feed import ingest_feed
 from parley.schemas import MESSAGES_TABLE, ORDERS_TABLE, SUMMARY_COLUMNS
 from parley.sources import warehouse
+from parley.sources.parquet_io import utc_micros_timestamps
 
 SUMMARY_TABLE = "chat_summary"
 BUCKETS = 64
@@ -76,7 +77,8 @@ def summary_dir(target: str) -> str:
 def build_summary_table(spark: SparkSession, target: str) -> None:
     """Write the stored summary of the warehouse tables, bucketed by order id."""
     full = S.summarize(warehouse.read(spark, target, MESSAGES_TABLE), warehouse.read(spark, target, ORDERS_TABLE))
-    full.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(summary_dir(target))
+    with utc_micros_timestamps(spark):
+        full.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(summary_dir(target))
 
 
 def read_summary_table(spark: SparkSession, target: str) -> DataFrame:
@@ -112,13 +114,14 @@ def upsert_batch(spark: SparkSession, feed_batch: DataFrame, target: str, batch_
         .join(touched.withColumnRenamed("orderId", "order_id"), "order_id", "left_anti")
     )
     staging = f"{target.rstrip('/')}/_summary_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-    kept.select(*SUMMARY_COLUMNS, "bucket").unionByName(fresh.select(*SUMMARY_COLUMNS, "bucket")).write.mode(
-        "errorifexists"
-    ).partitionBy("bucket").parquet(staging)
-    (
-        spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-        .partitionBy("bucket").parquet(summary_dir(target))
-    )
+    with utc_micros_timestamps(spark):
+        kept.select(*SUMMARY_COLUMNS, "bucket").unionByName(fresh.select(*SUMMARY_COLUMNS, "bucket")).write.mode(
+            "errorifexists"
+        ).partitionBy("bucket").parquet(staging)
+        (
+            spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+            .partitionBy("bucket").parquet(summary_dir(target))
+        )
 
 
 def split_feed(feed: DataFrame, n_batches: int) -> list[DataFrame]:

@@ -1,4 +1,4 @@
-SELECT date_trunc('hour', messageSentTime), count(*),
+SELECT timezone('UTC', date_trunc('hour', timezone('UTC', messageSentTime))), count(*),
        count(*) FILTER (WHERE contains(senderAppType, 'Courier')), count(*) FILTER (WHERE contains(senderAppType, 'Customer')),
        count(*) FILTER (WHERE NOT coalesce(contains(senderAppType, 'Courier'), false) AND NOT coalesce(contains(senderAppType, 'Customer'), false)),
        count(DISTINCT orderId)

@@ -15,6 +15,7 @@ from parley.schemas import (
     SUMMARY_VIEW,
 )
 from parley.sources import jsonl, tables, warehouse, workspace
+from parley.sources.parquet_io import utc_micros_timestamps
 
 
 def jsonl_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -179,12 +180,13 @@ def summary_partitioned_export(spark: SparkSession, tables_dir: str, target: str
     target = target or workspace.fresh_folder(spark, "summary_by_date")
     summary = S.summarize(tables.messages(spark, tables_dir), tables.orders(spark, tables_dir))
     dated = summary.withColumn("start_date", timeutil.utc_date("conversation_started_at"))
-    (
-        dated.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy("start_date")
-        .parquet(target)
-    )
+    with utc_micros_timestamps(spark):
+        (
+            dated.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy("start_date")
+            .parquet(target)
+        )
     schema = T.StructType(dated.schema.fields)
     back = spark.read.schema(schema).parquet(target)
     return back.select(*SUMMARY_COLUMNS, "start_date")

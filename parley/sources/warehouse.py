@@ -16,6 +16,7 @@ from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parley.schemas import MESSAGE_SCHEMA, MESSAGES_TABLE, ORDER_SCHEMA, ORDERS_TABLE
+from parley.sources.parquet_io import utc_micros_timestamps
 
 BATCH = "ingest_batch"
 SCHEMA_FILE = "_schema.json"
@@ -96,12 +97,13 @@ def append(df: DataFrame, warehouse: str, table: str, batch_id: str) -> None:
         create_if_needed(spark, warehouse, table, df.schema)
         schema = df.schema
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn(BATCH, F.lit(batch_id))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(table_dir(warehouse, table))
-    )
+    with utc_micros_timestamps(spark):
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(table_dir(warehouse, table))
+        )
 
 
 def batches(spark: SparkSession, warehouse: str, table: str) -> list[str]:
@@ -139,12 +141,13 @@ def append_by_column(df: DataFrame, warehouse_dir: str, table: str, batch_col: s
         create_if_needed(spark, warehouse_dir, table, df.drop(batch_col).schema)
         schema = df.drop(batch_col).schema
     rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(batch_col).alias(BATCH))
-    (
-        rows.write.mode("overwrite")
-        .option("partitionOverwriteMode", "dynamic")
-        .partitionBy(BATCH)
-        .parquet(table_dir(warehouse_dir, table))
-    )
+    with utc_micros_timestamps(spark):
+        (
+            rows.write.mode("overwrite")
+            .option("partitionOverwriteMode", "dynamic")
+            .partitionBy(BATCH)
+            .parquet(table_dir(warehouse_dir, table))
+        )
 
 
 def read_with_batch(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:

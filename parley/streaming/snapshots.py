@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
+from parley.sources.parquet_io import utc_micros_timestamps
 
 SNAPSHOT = "snapshot"
 
@@ -19,13 +20,14 @@ SNAPSHOT = "snapshot"
 def _append_snapshot(output: str, finish):
     def write(batch: DataFrame, batch_id: int) -> None:
         rows = finish(batch) if finish is not None else batch
-        (
-            rows.withColumn(SNAPSHOT, F.lit(batch_id).cast("long"))
-            .write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(SNAPSHOT)
-            .parquet(output)
-        )
+        with utc_micros_timestamps(batch.sparkSession):
+            (
+                rows.withColumn(SNAPSHOT, F.lit(batch_id).cast("long"))
+                .write.mode("overwrite")
+                .option("partitionOverwriteMode", "dynamic")
+                .partitionBy(SNAPSHOT)
+                .parquet(output)
+            )
 
     return write
 

@@ -7,6 +7,8 @@ from decimal import Decimal
 
 import duckdb
 
+from parley.sources.parquet_io import utc_micros_timestamps
+
 
 def _norm(v):
     if isinstance(v, dt.datetime):
@@ -33,7 +35,8 @@ def spark_rows(df):
 def _connect(scratch: str | None = None):
     """DuckDB connection with bounded memory, spilling to ``scratch`` when given."""
     con = duckdb.connect()
-    con.execute("SET TimeZone='UTC'")
+    # A zone far from UTC, so SQL that silently depends on the session zone fails.
+    con.execute("SET TimeZone='Pacific/Kiritimati'")
     con.execute("SET memory_limit='3GB'")
     con.execute("SET threads=4")
     if scratch:
@@ -72,7 +75,8 @@ def differing_rows_via_parquet(df, sql, tables: dict[str, str], scratch: str) ->
     rows need not pass through Python.
     """
     out = f"{scratch}/spark_result"
-    df.write.parquet(out)
+    with utc_micros_timestamps(df.sparkSession):
+        df.write.parquet(out)
     con = _connect(scratch)
     for name, path in tables.items():
         con.execute(f"CREATE VIEW {name} AS SELECT * FROM read_parquet('{path}')")
