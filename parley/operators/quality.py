@@ -167,3 +167,29 @@ def time_to_delivered(messages: DataFrame, orders: DataFrame) -> DataFrame:
         F.col("orderId").alias("order_id"), "city_code", "started_at", "delivered_at",
         timeutil.whole_seconds_between("delivered_at", "started_at").alias("seconds_to_delivered"),
     )
+
+
+def normalized_code(c) -> "F.Column":
+    """City code folded for comparison: invisible format characters removed,
+    no-break spaces as spaces, surrounding spaces and tabs trimmed, upper case."""
+    x = F.regexp_replace(c, "\\p{Cf}", "")
+    x = F.regexp_replace(x, "\\x{00A0}", " ")
+    x = F.regexp_replace(x, "^[ \\t]+|[ \\t]+$", "")
+    return F.upper(x)
+
+
+def city_code_variants(orders: DataFrame) -> DataFrame:
+    """City codes that differ only by case, padding or invisible characters.
+
+    One row per folded code with two or more distinct stored spellings:
+    the folded code, the spellings (sorted), their count and the order rows
+    that carry any of them. Spellings are reduced to distinct values before
+    they are listed.
+    """
+    spellings = orders.where(F.col("cityCode").isNotNull()).groupBy("cityCode").agg(F.count(F.lit(1)).alias("n"))
+    folded = spellings.withColumn("city_code", normalized_code(F.col("cityCode")))
+    return folded.groupBy("city_code").agg(
+        F.count(F.lit(1)).alias("n_variants"),
+        F.array_sort(F.collect_list("cityCode")).alias("variants"),
+        F.sum("n").alias("n_order_rows"),
+    ).where(F.col("n_variants") >= 2)

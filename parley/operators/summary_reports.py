@@ -166,3 +166,23 @@ def delay_histogram(summary: DataFrame) -> DataFrame:
         .groupBy("first_message_by", bucket.alias("bucket"))
         .agg(F.count(F.lit(1)).alias("n_conversations"))
     )
+
+
+def courier_reply_sla_by_hour(summary: DataFrame, limits: tuple[int, ...] = (60, 300, 900)) -> DataFrame:
+    """Per city and UTC hour of day: customer-first conversations and the share
+    the courier answered within each limit (seconds, exact to the microsecond).
+
+    A conversation is customer-first when the customer wrote and the courier
+    either never wrote or wrote later; its hour is that of the first customer
+    message.
+    """
+    c, k = F.col("first_customer_message"), F.col("first_courier_message")
+    first = summary.where(c.isNotNull() & (k.isNull() | (c < k)))
+    wait = F.unix_micros(k) - F.unix_micros(c)
+    hour = (F.pmod(F.unix_micros(c), F.lit(timeutil.MICROS_PER_DAY)) / F.lit(timeutil.MICROS_PER_HOUR)).cast("int")
+    aggs = [F.count(F.lit(1)).alias("n_customer_first")]
+    for s in limits:
+        aggs.append(F.count_if(k.isNotNull() & (wait <= F.lit(s * 1_000_000))).alias(f"_w{s}"))
+    grouped = first.groupBy("city_code", hour.alias("hour_of_day")).agg(*aggs)
+    shares = [(F.col(f"_w{s}") / F.col("n_customer_first")).alias(f"share_within_{s}s") for s in limits]
+    return grouped.select("city_code", "hour_of_day", "n_customer_first", *shares)

@@ -106,3 +106,7 @@ def stage_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def time_to_delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
     return Q.time_to_delivered(_m(spark, tables_dir), _o(spark, tables_dir))
+
+
+def city_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return Q.city_code_variants(_o(spark, tables_dir))

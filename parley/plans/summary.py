@@ -68,3 +68,8 @@ def summary_city_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
     return R.delay_histogram(conversation_summary(spark, tables_dir))
+
+
+def courier_reply_sla_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Share of customer-first conversations answered within 1, 5 and 15 minutes, per city and UTC hour."""
+    return R.courier_reply_sla_by_hour(conversation_summary(spark, tables_dir))
