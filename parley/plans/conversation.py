@@ -8,26 +8,32 @@ from parley.sources import tables
 
 
 def stage_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How the shown stage changes from one message to the next within orders."""
     return C.stage_transition_counts(tables.messages(spark, tables_dir))
 
 
 def conversation_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
+    """Each order's chat split into sessions at silences of at least the gap (default 30 min)."""
     return C.conversation_sessions(tables.messages(spark, tables_dir), gap_seconds)
 
 
 def reply_gap_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Gaps between consecutive messages by the sides that wrote before and after."""
     return C.reply_gap_stats(tables.messages(spark, tables_dir))
 
 
 def turn_taking(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per conversation: messages and turns among single-role senders, and who went first."""
     return C.turn_taking(tables.messages(spark, tables_dir))
 
 
 def conversation_length_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of orders per conversation length (distinct rows per order)."""
     return C.conversation_length_histogram(tables.messages(spark, tables_dir))
 
 
 def current_order_stage(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per chatted order: latest message time, the stage it shows, and its message count."""
     return C.current_order_stage(tables.messages(spark, tables_dir))
 
 

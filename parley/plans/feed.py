@@ -110,16 +110,20 @@ def rejected_records(spark: SparkSession, tables_dir: str, target: str | None =
 
 
 def feed_schema_drift(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Distinct top-level key sets of valid deliveries, with unknown keys and first/last arrival."""
     return R.feed_schema_drift(tables.feed(spark, tables_dir))
 
 
 def feed_quality_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival hour: deliveries, accepted messages and orders, rejects by reason."""
     return R.feed_quality_by_hour(tables.feed(spark, tables_dir))
 
 
 def late_arrival_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival date: how late accepted messages reached the feed."""
     return R.late_arrival_report(tables.feed(spark, tables_dir))
 
 
 def duplicate_delivery_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per UTC arrival date: rows, deliveries, redeliveries and republished payloads."""
     return R.duplicate_delivery_report(tables.feed(spark, tables_dir))

@@ -71,6 +71,7 @@ def _bucket(col: str = "order_id"):
 
 
 def summary_dir(target: str) -> str:
+    """Folder of the stored summary table of a warehouse."""
     return f"{target.rstrip('/')}/{SUMMARY_TABLE}"
 
 
@@ -82,6 +83,7 @@ def build_summary_table(spark: SparkSession, target: str) -> None:
 
 
 def read_summary_table(spark: SparkSession, target: str) -> DataFrame:
+    """The stored, bucketed summary table of a warehouse."""
     from parley.schemas import SUMMARY_SCHEMA
 
     schema = T.StructType(list(SUMMARY_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])

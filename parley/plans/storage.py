@@ -67,6 +67,7 @@ def stream_publish(spark: SparkSession, tables_dir: str, watched: str | None = N
 
 # Spark SQL type names of the declared columns, for the catalogue listing.
 def describe_tables(spark: SparkSession, target: str) -> DataFrame:
+    """One row per column of the two chat tables of a warehouse, with Spark SQL type names."""
     rows = []
     for name in (MESSAGES_TABLE, ORDERS_TABLE):
         schema = warehouse.stored_schema(spark, target, name)

@@ -35,38 +35,47 @@ def order_lookup(spark: SparkSession, tables_dir: str, order_ids) -> DataFrame:
 
 
 def city_daily_chat_stats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and UTC start date: conversations, messages per side, starters, answered and mean delay."""
     return R.city_daily_chat_stats(conversation_summary(spark, tables_dir))
 
 
 def response_delay_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact count, nearest-rank p50, p90, p99 and maximum of first reply delays per city."""
     return R.response_delay_by_city(conversation_summary(spark, tables_dir))
 
 
 def approx_delay_quantiles(spark: SparkSession, tables_dir: str, accuracy: int = 1000) -> DataFrame:
+    """Approximate p50, p90 and p99 of first reply delays per city in one pass (rank error 1/accuracy)."""
     return R.approx_delay_quantiles(conversation_summary(spark, tables_dir), accuracy)
 
 
 def unanswered_conversations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversations where one side wrote and the other never answered."""
     return R.unanswered_conversations(conversation_summary(spark, tables_dir))
 
 
 def slow_first_response(spark: SparkSession, tables_dir: str, threshold_seconds: int = 300) -> DataFrame:
+    """Conversations whose first reply took longer than the threshold (default 300 s)."""
     return R.slow_first_response(conversation_summary(spark, tables_dir), threshold_seconds)
 
 
 def last_stage_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city and last stage: conversations and their share of the city's conversations."""
     return R.last_stage_distribution(conversation_summary(spark, tables_dir))
 
 
 def cancellation_rate_by_city(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per city: share of conversations whose last message shows CANCELLED or FAILED."""
     return R.cancellation_rate_by_city(conversation_summary(spark, tables_dir))
 
 
 def summary_city_rollup(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Conversation totals by (city, starter), by city and overall, from one ROLLUP."""
     return R.summary_city_rollup(conversation_summary(spark, tables_dir))
 
 
 def delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Answered conversations per starter side and first-reply-delay bucket."""
     return R.delay_histogram(conversation_summary(spark, tables_dir))
 
 
