@@ -92,15 +92,6 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     )
 
 
-def decode_columns(value) -> list[Column]:
-    """The decoded columns as single expressions (see :func:`decode_frame`)."""
-    obj = strict_object_text(value)
-    fields = F.from_json(obj, _TEXT_FIELDS, STRICT_JSON)
-    cols = [obj.isNull().alias("malformed"), F.json_object_keys(obj).alias("keys")]
-    cols += [fields.getField(k).alias(k) for k in KNOWN_KEYS]
-    return cols
-
-
 # --- typing of decoded text -------------------------------------------------
 
 _INTEGER_TEXT = r"^-?[0-9]+$"

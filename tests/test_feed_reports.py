@@ -1,7 +1,6 @@
 """Feed monitoring reports agree with pure-Python recomputations."""
 
-import datetime as dt
-from collections import Counter, defaultdict
+from collections import defaultdict
 
 import pytest
 
