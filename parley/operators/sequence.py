@@ -51,14 +51,10 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], bucket: C
     """
     x = _with_bucket(df, bucket)
     inner = Window.partitionBy(*keys, _B).orderBy(*order)
-    whole_bucket = Window.partitionBy(*keys, _B)
     payload = F.struct(*[F.col(c) for c in carry])
-    x = (
-        x.withColumn("__prev", F.lag(payload).over(inner))
-        .withColumn("__rn", F.row_number().over(inner))
-        .withColumn("__n", F.count(F.lit(1)).over(whole_bucket))
-    )
-    lasts = x.where(F.col("__rn") == F.col("__n")).select(*keys, _B, payload.alias("__last"))
+    x = x.withColumn("__prev", F.lag(payload).over(inner)).withColumn("__rn", F.row_number().over(inner))
+    # The last row of each bucket; the rows are already clustered by (keys, bucket).
+    lasts = x.groupBy(*keys, _B).agg(F.max_by(payload, F.col("__rn")).alias("__last"))
     across = Window.partitionBy(*keys).orderBy(_B)
     carry_in = lasts.select(*keys, _B, F.lag("__last").over(across).alias("__carry"))
     out = _join_back(x, carry_in, keys, "left")
@@ -66,7 +62,7 @@ def with_previous(df: DataFrame, keys: list[str], order: list[Column], bucket: C
     out = out.withColumn("__prev", prev)
     for c in carry:
         out = out.withColumn(f"{prefix}{c}", F.col("__prev").getField(c))
-    return out.drop("__prev", "__rn", "__n", "__carry", _B)
+    return out.drop("__prev", "__rn", "__carry", _B)
 
 
 def with_running_sum(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, value: Column,
