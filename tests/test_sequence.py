@@ -1,7 +1,8 @@
-"""The two-level sequencing helpers equal plain per-key windows, hot keys included."""
+"""The sequencing helpers equal plain per-key windows on every path, hot keys included."""
 
 import random
 
+import pytest
 from pyspark.sql import Window
 from pyspark.sql import functions as F
 
@@ -22,22 +23,28 @@ def _df(spark):
     return spark.createDataFrame(_rows(), "k long, t long, s string, v long, id long").repartition(7)
 
 
-def test_previous_matches_lag(spark):
+# None: every key two-level; 100: the hot key two-level, the rest one window each; 10**9: all plain.
+PATHS = [None, 100, 10**9]
+
+
+@pytest.mark.parametrize("hot_key_rows", PATHS)
+def test_previous_matches_lag(spark, hot_key_rows):
     df = _df(spark)
     order = [F.col("t").asc_nulls_first(), F.col("s").asc_nulls_first(), F.col("id").asc()]
     bucket = F.floor(F.col("t") / 60_000_000)
-    got = with_previous(df, ["k"], order, bucket, ["id", "s"]).select("id", "prev_id", "prev_s")
+    got = with_previous(df, ["k"], order, bucket, ["id", "s"], hot_key_rows=hot_key_rows).select("id", "prev_id", "prev_s")
     w = Window.partitionBy("k").orderBy(*order)
     want = df.select("id", F.lag("id").over(w).alias("prev_id"), F.lag("s").over(w).alias("prev_s"))
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
 
 
-def test_running_sum_and_count_match_window(spark):
+@pytest.mark.parametrize("hot_key_rows", PATHS)
+def test_running_sum_and_count_match_window(spark, hot_key_rows):
     df = _df(spark)
     order = [F.col("t").asc_nulls_first(), F.col("id").asc()]
     bucket = F.floor(F.col("t") / 60_000_000)
-    got = with_running_sum(df, ["k"], order, bucket, F.col("v"), "rs")
-    got = with_running_count(got, ["k"], order, bucket, F.col("v") > 0, "rc").select("id", "rs", "rc")
+    got = with_running_sum(df, ["k"], order, bucket, F.col("v"), "rs", hot_key_rows)
+    got = with_running_count(got, ["k"], order, bucket, F.col("v") > 0, "rc", hot_key_rows).select("id", "rs", "rc")
     w = Window.partitionBy("k").orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     want = df.select(
         "id", F.sum("v").over(w).alias("rs"), F.sum(F.when(F.col("v") > 0, 1).otherwise(0)).over(w).alias("rc")
