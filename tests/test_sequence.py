@@ -50,3 +50,13 @@ def test_running_sum_and_count_match_window(spark, hot_key_rows):
         "id", F.sum("v").over(w).alias("rs"), F.sum(F.when(F.col("v") > 0, 1).otherwise(0)).over(w).alias("rc")
     )
     assert sorted(map(tuple, got.collect())) == sorted(map(tuple, want.collect()))
+
+
+def test_hot_key_split_sends_only_hot_keys_to_the_bucketed_path(spark):
+    from parley.operators.sequence import split_hot_keys
+
+    df = _df(spark)
+    cold, hot = split_hot_keys(df, ["k"], 100)
+    assert {r.k for r in hot.select("k").distinct().collect()} == {1}
+    assert cold.count() + hot.count() == df.count()
+    assert cold.where("k = 1").count() == 0
