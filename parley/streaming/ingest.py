@@ -28,7 +28,10 @@ DELIVERY = "delivery"
 PAYLOAD = "payload"
 
 
-def deduplicated(stream: DataFrame, dedup: str = DELIVERY) -> DataFrame:
+def deduplicated(stream: DataFrame, dedup: str | None = DELIVERY) -> DataFrame:
+    """Drop redelivered copies (``delivery``), repeated payload texts (``payload``) or nothing (None)."""
+    if dedup is None:
+        return stream
     if dedup == DELIVERY:
         return stream.dropDuplicates(["event_seq"])
     if dedup == PAYLOAD:
@@ -59,19 +62,24 @@ def start_feed_ingest(
     checkpoint: str,
     name: str = "stream",
     max_files_per_trigger: int | None = 1,
-    dedup: str = DELIVERY,
+    dedup: str | None = DELIVERY,
     available_now: bool = True,
     processing_time: str | None = None,
+    fmt: str = "parquet",
 ) -> StreamingQuery:
     """Start ingesting the feed landing under ``landing`` into warehouse ``target``.
 
     ``available_now`` processes everything present, in bounded batches, and
     stops; otherwise the query runs on a ``processing_time`` trigger.
     Restarting with the same ``checkpoint`` resumes where it stopped.
+    ``fmt="text"`` ingests published JSON Lines files; their lines have no
+    delivery id, so delivery deduplication does not apply to them.
     """
+    if fmt == "text" and dedup == DELIVERY:
+        dedup = None
     use_rocksdb_state(spark)
     warehouse.ensure_chat_tables(spark, target)
-    stream = deduplicated(read_feed_stream(spark, landing, max_files_per_trigger), dedup)
+    stream = deduplicated(read_feed_stream(spark, landing, max_files_per_trigger, fmt), dedup)
     writer = stream.writeStream.foreachBatch(_writer(target, name)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

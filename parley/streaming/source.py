@@ -17,12 +17,35 @@ FEED_SCHEMA = T.StructType(
 )
 
 
-def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None) -> DataFrame:
-    """Streaming DataFrame of the deliveries landing under ``landing``."""
-    reader = spark.readStream.schema(FEED_SCHEMA).option("recursiveFileLookup", "true")
+PARQUET = "parquet"
+TEXT = "text"
+
+
+def read_feed_stream(spark: SparkSession, landing: str, max_files_per_trigger: int | None = None,
+                     fmt: str = PARQUET) -> DataFrame:
+    """Streaming DataFrame of the deliveries landing under ``landing``.
+
+    ``fmt="parquet"`` reads landed deliveries ``(event_seq, publish_time,
+    value)``; ``fmt="text"`` reads JSON Lines files (such as those
+    :func:`parley.plans.storage.stream_publish` writes), one payload per
+    non-blank line, cleaned like exported lines; they carry no delivery id,
+    so every line is its own delivery and ``event_seq`` is null.
+    """
+    reader = spark.readStream.option("recursiveFileLookup", "true")
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    return reader.parquet(landing)
+    if fmt == PARQUET:
+        return reader.schema(FEED_SCHEMA).parquet(landing)
+    if fmt == TEXT:
+        from pyspark.sql import functions as F
+
+        from parley.sources.jsonl import clean_line, is_blank
+
+        lines = reader.text(landing).select(clean_line(F.col("value")).alias("value"))
+        return lines.where(~is_blank(F.col("value"))).select(
+            F.lit(None).cast("long").alias("event_seq"), F.current_timestamp().alias("publish_time"), "value"
+        )
+    raise ValueError(f"fmt must be '{PARQUET}' or '{TEXT}'")
 
 
 def use_rocksdb_state(spark: SparkSession) -> None:

@@ -103,3 +103,13 @@ def test_unanswered_alerts(spark, odd_feed_root, tmp_path):
             want[oid] = (c, due)
     got = {r.order_id: (r.first_customer_message, r.due_at) for r in live.read_unanswered_alerts(spark, out).collect()}
     assert got == want
+
+
+def test_published_rows_stream_back_into_equal_tables(spark, sf001, tmp_path):
+    from parley.plans import storage
+
+    watched, ck, target = str(tmp_path / "watched"), str(tmp_path / "ck"), str(tmp_path / "wh")
+    storage.stream_publish(spark, sf001, watched, rows_per_file=200)
+    stream_ingest.start_feed_ingest(spark, watched, target, ck, max_files_per_trigger=3, fmt="text").awaitTermination()
+    assert _multiset(warehouse.read(spark, target, MESSAGES_TABLE)) == _multiset(tables.messages(spark, sf001))
+    assert _multiset(warehouse.read(spark, target, ORDERS_TABLE)) == _multiset(tables.orders(spark, sf001))
