@@ -19,11 +19,6 @@ def _fs_exists(spark: SparkSession, path: str) -> bool:
     return bool(fs.exists(p))
 
 
-def path_exists(spark: SparkSession, path: str) -> bool:
-    """Whether a file or folder exists at ``path``."""
-    return _fs_exists(spark, path)
-
-
 def table_path(spark: SparkSession, root: str, name: str) -> str:
     """Path of table ``name`` under ``root``: the single file if present, else the folder."""
     single = f"{root.rstrip('/')}/{name}.parquet"

@@ -60,3 +60,14 @@ def test_routes_and_rejects(spark, root, feed_rows):
     assert Counter(tuple(_norm(x) for x in r) for r in got_m.collect()) == msgs
     assert Counter(tuple(r) for r in got_o.collect()) == ords
     assert Counter(tuple(r) for r in got_r.collect()) == rej
+
+
+def test_single_expression_check_agrees_with_staged_decode(spark, root):
+    from pyspark.sql import functions as F
+
+    from parley.functions import payload
+
+    feed = tables.feed(spark, root).select("event_seq", "value")
+    staged = payload.decode_frame(feed).select("event_seq", "malformed")
+    single = feed.select("event_seq", payload.strict_object_text(F.col("value")).isNull().alias("malformed"))
+    assert Counter(map(tuple, staged.collect())) == Counter(map(tuple, single.collect()))
