@@ -35,6 +35,13 @@ STRICT_JSON = {
 _TEXT_FIELDS = T.StructType([T.StructField(k, T.StringType()) for k in KNOWN_KEYS])
 _WRAPPED = T.StructType([T.StructField("v", T.StringType())])
 
+# Schemas whose only field never occurs in a payload: parsing against them
+# checks the syntax without copying any value.
+_CORRUPT = "__corrupt_record"
+_SKIP_ARRAY = T.ArrayType(T.StructType([T.StructField("__absent", T.StringType())]))
+_SKIP_WRAPPED = T.StructType([T.StructField("__absent", T.StringType()), T.StructField(_CORRUPT, T.StringType())])
+_STRICT_WITH_CORRUPT = dict(STRICT_JSON, columnNameOfCorruptRecord=_CORRUPT)
+
 # JSON white space only (space, tab, line feed, carriage return), then an object.
 _STARTS_WITH_OBJECT = r"^[ \t\n\r]*\{"
 
@@ -67,25 +74,30 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     key names in text order. Everything but ``malformed`` is null for a
     malformed payload.
 
-    The work is staged in separate projections, each materialising its
-    result as a column: Spark does not inline a costly expression into a
-    later projection that uses it several times, so every payload is parsed
-    once per wrapper, once for the fields and once for the key list.
+    The two validity parses read the payload against schemas whose fields
+    it lacks, so Jackson only tokenises (skips) its content instead of
+    copying it: ``[value]`` as an array of objects must give exactly one
+    object, and ``{"v":value}`` must not mark a corrupt record. Fields and
+    key names are then read from the original text. Each step is its own
+    projection; Spark does not inline a costly expression into a later
+    projection that uses it several times, so nothing is parsed twice.
     """
     v = F.col(value)
     staged = df.select(
         "*",
-        F.from_json(F.concat(F.lit("["), v, F.lit("]")), "array<string>", STRICT_JSON).alias("__arr"),
-        F.from_json(F.concat(F.lit('{"v":'), v, F.lit("}")), _WRAPPED, STRICT_JSON).getField("v").alias("__obj_v"),
+        F.from_json(F.concat(F.lit("["), v, F.lit("]")), _SKIP_ARRAY, STRICT_JSON).alias("__arr"),
+        F.from_json(F.concat(F.lit('{"v":'), v, F.lit("}")), _SKIP_WRAPPED, _STRICT_WITH_CORRUPT)
+        .getField(_CORRUPT).alias("__bad"),
         v.rlike(_STARTS_WITH_OBJECT).alias("__starts"),
     )
-    ok = F.col("__starts") & (F.size("__arr") == 1) & F.col("__obj_v").isNotNull()
-    staged = staged.select("*", F.when(ok, F.element_at("__arr", 1)).alias("__obj")).drop("__arr", "__obj_v", "__starts")
+    one_object = (F.size("__arr") == 1) & F.element_at("__arr", 1).isNotNull()
+    valid = F.coalesce(F.col("__starts") & one_object & F.col("__bad").isNull(), F.lit(False))
+    staged = staged.select("*", valid.alias("__valid")).drop("__arr", "__bad", "__starts")
     staged = staged.select(
         "*",
-        F.from_json("__obj", _TEXT_FIELDS, STRICT_JSON).alias("__fields"),
-        F.json_object_keys("__obj").alias("keys"),
-        F.col("__obj").isNull().alias("malformed"),
+        F.when(F.col("__valid"), F.from_json(v, _TEXT_FIELDS, STRICT_JSON)).alias("__fields"),
+        F.when(F.col("__valid"), F.json_object_keys(v)).alias("keys"),
+        (~F.col("__valid")).alias("malformed"),
     )
     return staged.select(
         *[c for c in df.columns], "malformed", "keys", *[F.col("__fields").getField(k).alias(k) for k in KNOWN_KEYS]
