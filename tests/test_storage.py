@@ -131,3 +131,24 @@ def test_backfill_resumes_without_repeating_files(spark, sf001, tmp_path):
     scanned = storage.jsonl_scan(spark, sf001).select("file_path", "line_no", F.col("value"))
     want_msgs, _, _ = feed.route_feed(scanned.withColumn("event_seq", F.monotonically_increasing_id()))
     assert a == _multiset(want_msgs)
+
+
+def test_partitioned_export_replaces_only_dates_present(spark, sf001, tmp_path):
+    from parley.functions import timeutil
+
+    target = str(tmp_path / "by_date")
+    first = _multiset(storage.summary_partitioned_export(spark, sf001, target))
+    dates = sorted({row[-1] for row in first if row[-1] is not None})
+    redo = dates[len(dates) // 2:]
+    # A second folder whose messages cover only the later dates.
+    second_dir = str(tmp_path / "later")
+    later = tables.messages(spark, sf001).where(timeutil.utc_date("messageSentTime").isin(redo))
+    later.write.parquet(f"{second_dir}/chat_messages.parquet")
+    tables.orders(spark, sf001).write.parquet(f"{second_dir}/chat_orders.parquet")
+    alone = _multiset(storage.summary_partitioned_export(spark, second_dir, str(tmp_path / "alone")))
+    written = {row[-1] for row in alone}
+    after = _multiset(storage.summary_partitioned_export(spark, second_dir, target))
+    want = Counter({row: n for row, n in first.items() if row[-1] not in written})
+    want.update(alone)
+    assert after == want
+    assert written and any(row[-1] not in written for row in first)
