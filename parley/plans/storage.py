@@ -191,3 +191,27 @@ def summary_partitioned_export(spark: SparkSession, tables_dir: str, target: str
     schema = T.StructType(dated.schema.fields)
     back = spark.read.schema(schema).parquet(target)
     return back.select(*SUMMARY_COLUMNS, "start_date")
+
+
+def create_catalog_tables(spark: SparkSession, database: str) -> DataFrame:
+    """Create the two chat tables in catalog database ``database`` unless they exist.
+
+    Uses ``CREATE TABLE IF NOT EXISTS ... USING parquet`` with the declared
+    columns in order, so existing tables and their rows are left untouched.
+    Returns one row per column (table_name, position, column_name, data_type).
+    """
+    rows = []
+    for name, schema in ((MESSAGES_TABLE, MESSAGE_SCHEMA), (ORDERS_TABLE, ORDER_SCHEMA)):
+        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING parquet")
+        for i, f in enumerate(spark.table(f"`{database}`.`{name}`").schema.fields, start=1):
+            rows.append((name, i, f.name, f.dataType.simpleString()))
+    schema = T.StructType(
+        [
+            T.StructField("table_name", T.StringType()),
+            T.StructField("position", T.IntegerType()),
+            T.StructField("column_name", T.StringType()),
+            T.StructField("data_type", T.StringType()),
+        ]
+    )
+    return spark.createDataFrame(rows, schema)

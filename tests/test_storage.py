@@ -152,3 +152,19 @@ def test_partitioned_export_replaces_only_dates_present(spark, sf001, tmp_path):
     want.update(alone)
     assert after == want
     assert written and any(row[-1] not in written for row in first)
+
+
+def test_catalog_tables_are_created_once(spark, sf001, tmp_path):
+    db = "parley_test_catalog"
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {db} LOCATION '{tmp_path / 'catalog'}'")
+    try:
+        first = storage.create_catalog_tables(spark, db).collect()
+        assert [(r.column_name, r.data_type) for r in first if r.table_name == "chat_orders"] == [
+            ("cityCode", "string"), ("orderId", "bigint"),
+        ]
+        tables.orders(spark, sf001).write.insertInto(f"{db}.chat_orders")
+        n = spark.table(f"{db}.chat_orders").count()
+        assert storage.create_catalog_tables(spark, db).collect() == first
+        assert spark.table(f"{db}.chat_orders").count() == n > 0
+    finally:
+        spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
