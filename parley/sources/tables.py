@@ -13,9 +13,15 @@ from parley.schemas import MESSAGE_SCHEMA, MESSAGES_TABLE, ORDER_SCHEMA, ORDERS_
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    try:
+        jvm = spark.sparkContext._jvm
+        p = jvm.org.apache.hadoop.fs.Path(path)
+        fs = p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    except Exception:
+        # No JVM gateway (for example a Spark Connect session): local paths only.
+        import os
+
+        return os.path.exists(path[len("file:"):] if path.startswith("file:") else path)
     return bool(fs.exists(p))
 
 
@@ -60,7 +66,11 @@ def spread(df: DataFrame) -> DataFrame:
     one core. Large inputs already have at least as many splits as slots and
     are returned unchanged, so this never adds a shuffle at scale.
     """
-    slots = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() >= slots:
+    try:
+        slots = df.sparkSession.sparkContext.defaultParallelism
+        if df.rdd.getNumPartitions() >= slots:
+            return df
+    except Exception:
+        # Partition counts are not visible from every kind of session; leave the plan as it is.
         return df
     return df.repartition(slots)
