@@ -2,16 +2,23 @@
 
 Each function takes ``(spark, tables_dir)`` and reads whole tables:
 ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality,
-toxic) and ``benchmark`` (item_id, text). Models learn from one part of the
+toxic) and ``benchmark`` (item_id, text). The tokeniser's vocabulary lies in the folder
+that the environment variable ``TOKENIZER_DIR`` names. Models learn from one part of the
 rows only; ``held_out`` marks the others.
 """
 
+import os
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import language_id, quality_model, toxicity
+from parley.llm import bpe, decontaminate, language_id, license_scan, line_dedup, near_dup, quality_model, secret_scan, toxicity
 from parley.llm import quality_rules as rules
 
+VOCABULARY = "word_bpe_49k.json"
+#: Words per shingle and differing bits allowed between near-duplicate documents.
+SHINGLE, RADIUS = 4, 4
+
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     return spark.read.parquet(f"{tables_dir}/{name}.parquet")
@@ -55,3 +62,52 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     return docs.select("doc_id", held.alias("held_out"), toxicity.score(F.col("text"), model).alias("score")).withColumn(
         "predicted", (F.col("score") >= 0.7).cast("int")
     )
+
+
+def secrets(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Secrets in every document: counts and a digest of the known forms, and all spans."""
+    docs = table(spark, tables_dir, "documents")
+    found = secret_scan.scan(docs, secret_scan.fit(secret_scan.labelled_strings(docs)))
+    count = lambda kind: F.size(F.filter("known", lambda s: s["kind"] == kind)).cast("long")
+    return found.select(
+        "doc_id", count(0).alias("n_assign"), count(1).alias("n_access"), count(2).alias("n_hex"),
+        F.sha2(secret_scan.describe(F.col("known")), 256).alias("base_sha256"),
+        secret_scan.describe(F.concat("known", "added")).alias("spans"),
+    )
+
+
+def licences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Licences named or quoted in every document."""
+    return license_scan.scan(table(spark, tables_dir, "documents"))
+
+
+def near_duplicates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fingerprint and near-duplicate group of every document."""
+    return near_dup.groups(table(spark, tables_dir, "documents"), SHINGLE, RADIUS)
+
+
+def without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's text without the passages that an earlier document or line has."""
+    return line_dedup.remove_repeats(table(spark, tables_dir, "documents").select("doc_id", "text"))
+
+
+def contamination(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many words of each document lie in benchmark passages, and a digest of the items."""
+    found = decontaminate.contamination(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+    return found.select(
+        "doc_id", "n_words", "n_hit", F.size("item_ids").cast("long").alias("n_items"),
+        F.sha2(F.array_join("item_ids", ","), 256).alias("items_sha256"), (F.col("n_hit") > 0).alias("contaminated"),
+    )
+
+
+def vocabulary() -> str:
+    return bpe.read_vocabulary(os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY))
+
+
+def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Number of tokens of every document and digests of its ids and of what they decode to."""
+    encoded = table(spark, tables_dir, "documents").select("doc_id", bpe.encode(F.col("text"), vocabulary()).alias("e"))
+    return encoded.select(
+        "doc_id", F.floor(F.octet_length("e.ids") / 4).alias("n_tokens"),
+        F.sha2("e.ids", 256).alias("ids_sha256"), F.sha2("e.decoded", 256).alias("decoded_sha256"),
+    )
