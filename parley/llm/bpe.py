@@ -14,6 +14,7 @@ tasks, so executors need no copy of it.
 import json
 import re
 import unicodedata
+from collections.abc import Iterable, Iterator
 from functools import lru_cache
 from itertools import chain
 from struct import pack
@@ -24,6 +25,7 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _CACHE_SIZE = 250_000
+_TOGETHER = 4_000_000
 _END = "</w>"
 _NEVER = 1 << 30
 
@@ -149,16 +151,17 @@ class Encoder:
             self.ids_of[word] = pack(f"<{len(tokens)}I", *map(self.ids.__getitem__, tokens))
             self.tokens_of[word] = " ".join(tokens)
 
-    def _prepare(self, words: list[str]) -> None:
-        """Have every word encoded; words not met for long are forgotten."""
+    def _prepare(self, texts: list[list[str]]) -> None:
+        """Have the words of all texts encoded; words not met for long are forgotten."""
         if len(self.ids_of) > _CACHE_SIZE:
             self.older = self.ids_of, self.tokens_of
             self.ids_of, self.tokens_of, self.fits = {}, {}, {}
-        new = set(words).difference(self.ids_of)
+        new: set[str] = set()
+        for words in texts:
+            new.update(set(words).difference(self.ids_of))
         for w in new.intersection(self.older[0]):
             self.ids_of[w], self.tokens_of[w] = self.older[0][w], self.older[1][w]
-        if new := new.difference(self.ids_of):
-            self._learn(new)
+        self._learn(new.difference(self.ids_of))
 
     def split(self, text: str) -> list[str]:
         """Words of a text after composing characters and lower-casing each on its own."""
@@ -167,18 +170,34 @@ class Encoder:
         text = unicodedata.normalize("NFC", text).replace("Σ", "σ").lower()
         return self.words.findall(text)
 
-    def encode(self, text: str) -> tuple[bytes, str]:
-        """(ids as little-endian 32-bit numbers, their tokens joined by spaces) of a whole text."""
-        ids, tokens = [], []
-        for part in self.specials.split(text) if self.specials else [text]:
-            if part in self.special:
-                ids.append(pack("<I", self.special[part]))
-                tokens.append(part)
-            elif words := self.split(part):
-                self._prepare(words)
-                ids.extend(map(self.ids_of.__getitem__, words))
-                tokens.extend(map(self.tokens_of.__getitem__, words))
-        return b"".join(ids), " ".join(tokens)
+    def encode(self, texts: Iterable[str]) -> Iterator[tuple[bytes, str]]:
+        """(ids as little-endian 32-bit numbers, their tokens joined by spaces) of each whole text.
+
+        Texts are taken together up to ``_TOGETHER`` characters, so that their words share one trie.
+        """
+        parts, size = [], 0
+        for text in texts:
+            # Special tokens stand at the odd places.
+            pieces = self.specials.split(text) if self.specials else [text]
+            parts.append([p if i % 2 else self.split(p) for i, p in enumerate(pieces)])
+            size += len(text)
+            if size > _TOGETHER:
+                yield from self._joined(parts)
+                parts, size = [], 0
+        yield from self._joined(parts)
+
+    def _joined(self, texts: list[list[str | list[str]]]) -> Iterator[tuple[bytes, str]]:
+        self._prepare([words for text in texts for words in text[::2]])
+        for text in texts:
+            ids, tokens = [], []
+            for i, part in enumerate(text):
+                if i % 2:
+                    ids.append(pack("<I", self.special[part]))
+                    tokens.append(part)
+                else:
+                    ids.extend(map(self.ids_of.__getitem__, part))
+                    tokens.extend(map(self.tokens_of.__getitem__, part))
+            yield b"".join(ids), " ".join(tokens)
 
 
 def read_vocabulary(path: str) -> str:
@@ -204,6 +223,6 @@ def encode(text: Column, vocabulary: str) -> Column:
     @F.pandas_udf("ids binary, decoded string")
     def encoded(texts: pd.Series) -> pd.DataFrame:
         encoder = _encoder(vocabulary)
-        return pd.DataFrame([encoder.encode(t or "") for t in texts], columns=["ids", "decoded"])
+        return pd.DataFrame(list(encoder.encode(t or "" for t in texts)), columns=["ids", "decoded"])
 
     return encoded(text)
