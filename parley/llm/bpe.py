@@ -24,8 +24,8 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CACHE_SIZE = 250_000
-_TOGETHER = 4_000_000
+_CACHE_SIZE = 200_000
+_TOGETHER = 2_000_000
 _END = "</w>"
 _NEVER = 1 << 30
 

@@ -128,4 +128,5 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
 
 def remove_contaminated(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
     """The documents that hold no window of any item, with all their columns."""
-    return docs.join(matches(docs, items, size).where("exact").select("doc_id").distinct(), "doc_id", "left_anti")
+    found = matches(docs, items, size).where("exact").select("doc_id").distinct()
+    return docs.join(found.hint("shuffle_hash"), "doc_id", "left_anti")

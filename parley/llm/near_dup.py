@@ -198,4 +198,4 @@ def groups(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
 def keep_first(docs: DataFrame, shingle: int, radius: int) -> DataFrame:
     """The documents without those that resemble one with a smaller doc_id; rows without a doc_id stay."""
     later = groups(docs, shingle, radius).where(F.col("doc_id") != F.col("component_id")).select("doc_id").distinct()
-    return docs.join(later, "doc_id", "left_anti")
+    return docs.join(later.hint("shuffle_hash"), "doc_id", "left_anti")

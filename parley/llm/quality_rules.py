@@ -143,5 +143,5 @@ def keep_good(docs: DataFrame) -> DataFrame:
     Rejected ids are anti-joined, so a row without an id (which no join can
     match) stays.
     """
-    rejected = judge(docs).where(~F.col("kept")).select("doc_id").distinct()
+    rejected = judge(docs).where(~F.col("kept")).select("doc_id").distinct().hint("shuffle_hash")  # no sort of texts
     return docs.join(rejected, "doc_id", "left_anti")
