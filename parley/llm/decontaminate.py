@@ -22,6 +22,7 @@ from parley.llm.store import stored
 WINDOW = 10
 BLOCK = 200_000
 
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -29,7 +30,7 @@ def words(text: Column) -> Column:
     """Words of a whole text: runs of ASCII letters and digits and of any other script, A-Z in lower case."""
     ascii_only = F.octet_length(text) == F.length(text)
     lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
-    found = F.regexp_extract_all(lower, F.lit(r"[^\x00-\x2F\x3A-\x60\x7B-\x7F]+"), F.lit(0))
+    found = F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0))
     return F.coalesce(found, F.array().cast("array<string>"))
 
 
@@ -60,12 +61,13 @@ def _anchored(phrases: DataFrame, docs: DataFrame) -> DataFrame:
 
 def _matches_of(phrases: DataFrame, docs: DataFrame, size: int, slack: int) -> DataFrame:
     anchors = stored(_anchored(phrases, docs), "phrase-anchors")
-    terms = anchors.select("first.term").union(anchors.select("second.term")).distinct()
+    terms = anchors.select("first.term", F.lit(True).alias("rarest")).union(anchors.select("second.term", F.lit(False)))
+    terms = terms.groupBy("term").agg(F.max("rarest").alias("rarest"))
     spelled = docs.where(F.col("doc_id").isNotNull()).select("doc_id", words(F.col("text")).alias("w"))
     postings = stored(
         spelled.select("doc_id", "w", F.posexplode("w").alias("at", "term")).join(F.broadcast(terms), "term").select(
             "term", "doc_id", "at", F.greatest(F.col("at") - size + 1, F.lit(0)).alias("from"),
-            F.slice("w", F.greatest(F.col("at") - size + 2, F.lit(1)), 2 * size - 1).alias("near"),
+            F.when(F.col("rarest"), F.slice("w", F.greatest(F.col("at") - size + 2, F.lit(1)), 2 * size - 1)).alias("near"),
         ),
         "postings",
     )
@@ -119,7 +121,7 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
         F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
     hits = spans.select("doc_id", covered.alias("n_hit")).join(from_items, "doc_id")
-    counted = docs.select("doc_id", F.size(words(F.col("text"))).alias("n_words"))
+    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).alias("n_words"))
     return counted.join(hits, "doc_id", "left").select(
         "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),

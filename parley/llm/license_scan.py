@@ -65,7 +65,7 @@ RULES = [
 def sentences(text: Column) -> Column:
     """Sentences of a whole text in plain form."""
     plain = F.regexp_replace(F.lower(text), r"[^a-z0-9.;:\n]+", " ")
-    return F.transform(F.split(plain, r"\s*(?:[.;:]+(?:\s+|$)|\n)\s*"), lambda s: F.trim(s))
+    return F.transform(F.split(plain, r"\s*(?:(?<!identifier)[.;:]+(?:\s+|$)|\n)\s*"), lambda s: F.trim(F.replace(s, F.lit("identifier: "), F.lit("identifier "))))
 
 
 def sentence_ids(text: Column) -> Column:

@@ -25,8 +25,8 @@ CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 KINDS = ["assign", "access", "hex", "random"]
 
 MAX_TRAINING_DOCS = 5_000
-#: Added to the count of every character pair, so that unseen pairs tell little.
-SMOOTHING = 0.5
+#: Weight of how common a character is by itself, beside its counts after the one before it.
+BACK_OFF = 4.0
 CHARACTERS = 128
 #: Log-likelihood ratio a string needs per character pair and in all.
 LEAST_PER_PAIR, LEAST_IN_ALL = 0.7, 16.0
@@ -86,13 +86,20 @@ def fit(labelled: DataFrame) -> list[float]:
     tables = {True: [0] * CHARACTERS**2, False: [0] * CHARACTERS**2}
     for r in counts.collect():  # at most two rows for each pair of characters
         tables[r["is_random"]][r["pair"]] = r["count"]
+
+    def likelihood(table: list[int]) -> dict[tuple[int, int], float]:
+        single = {b: 0.5 + sum(table[a * CHARACTERS + b] for a in letters) for b in letters}
+        every = sum(single.values())
+        after = {a: sum(table[a * CHARACTERS : (a + 1) * CHARACTERS]) for a in letters}
+        return {
+            (a, b): log((table[a * CHARACTERS + b] + BACK_OFF * single[b] / every) / (after[a] + BACK_OFF))
+            for a in letters for b in letters
+        }
+
+    random, ordinary = likelihood(tables[True]), likelihood(tables[False])
     ratio = [0.0] * CHARACTERS**2
-    for a in letters:
-        row = range(a * CHARACTERS, (a + 1) * CHARACTERS)
-        totals = {k: sum(t[i] for i in row) + SMOOTHING * len(letters) for k, t in tables.items()}
-        for b in letters:
-            i = a * CHARACTERS + b
-            ratio[i] = log((tables[True][i] + SMOOTHING) / totals[True]) - log((tables[False][i] + SMOOTHING) / totals[False])
+    for (a, b), value in random.items():
+        ratio[a * CHARACTERS + b] = value - ordinary[a, b]
     return ratio
 
 

@@ -20,6 +20,7 @@ only the suspects that the machine itself finds insulting stay.
 """
 
 import re
+from math import ceil, log
 
 import numpy as np
 import pandas as pd
@@ -34,6 +35,8 @@ DECAY = 0.7
 GAPS = [(1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4)]
 LANDMARKS = 500
 MAX_TRAINING_DOCS = 24_000
+#: How likely a suspect's documents may be toxic by chance alone.
+MAX_CHANCE = 1e-4
 MAX_SUSPECTS = 3_000
 MAX_CLEAN_WORDS = 200_000
 #: Clean words that a training round starts with or adds.
@@ -50,12 +53,12 @@ _CODE[128:] = 28 + np.arange(128) % 3
 
 
 def words_of(text: str | None) -> set[bytes]:
-    """Distinct lower-case words of a whole text, without punctuation, separated letters joined."""
+    """Distinct lower-case words of three or more bytes, without punctuation, separated letters joined."""
     data = (text or "").encode("utf-8", "replace").lower().translate(None, _DROP + b"\xc2\xc3")
     words = set(data.split())
     if any(len(w) == 1 for w in words):
         words.update(re.sub(rb"\s", b"", m) for m in _SPACED.findall(data))
-    return words
+    return {w for w in words if len(w) > 2}
 
 
 def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
@@ -165,6 +168,10 @@ def train(suspects: dict[bytes, int], clean: list[bytes], rounds: int = 5) -> tu
 
 def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> dict | None:
     """Learn from a bounded sample of labelled documents; None when one of the labels is missing."""
+    share = labels.agg(F.avg(label)).first()[0]
+    if not share or share == 1:
+        return None
+    least = max(2, ceil(log(MAX_CHANCE) / log(share)))
     sample = labelled_sample(docs, labels, label, MAX_TRAINING_DOCS)
 
     @F.pandas_udf("array<binary>")
@@ -173,10 +180,10 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> dict | None
 
     # One document per distinct text, so that copies don't make their rare words look typical.
     once = sample.groupBy(F.xxhash64("text").alias("h")).agg(F.max("label").alias("label"), F.min_by("text", "id").alias("text"))
-    used = once.select("label", F.explode(words("text")).alias("word")).where(F.length("word").between(3, 40))
+    used = once.select("label", F.explode(words("text")).alias("word")).where(F.length("word") <= 40)
     counts = used.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     suspects = (
-        counts.where((F.col("toxic") >= 2) & (F.col("toxic") > 8 * F.col("clean")))
+        counts.where((F.col("toxic") >= least) & (F.col("toxic") > 8 * F.col("clean")))
         .orderBy(F.desc(F.col("toxic") - 8 * F.col("clean")), "word").limit(MAX_SUSPECTS).collect()
     )
     clean = counts.where(F.col("clean") > 2 * F.col("toxic")).select("word").orderBy(F.xxhash64("word")).limit(
