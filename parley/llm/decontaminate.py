@@ -22,7 +22,7 @@ from parley.llm.store import stored
 WINDOW = 10
 BLOCK = 200_000
 
-_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
+_BETWEEN = r"\x00-\x2F\x3A-\x60\x7B-\x7F"  # what stands between words, once A-Z are in lower case
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
 
 
@@ -30,8 +30,8 @@ def words(text: Column) -> Column:
     """Words of a whole text: runs of ASCII letters and digits and of any other script, A-Z in lower case."""
     ascii_only = F.octet_length(text) == F.length(text)
     lower = F.when(ascii_only, F.lower(text)).otherwise(F.translate(text, _CAPITALS, _CAPITALS.lower()))
-    found = F.regexp_extract_all(lower, F.lit(_WORD), F.lit(0))
-    return F.coalesce(found, F.array().cast("array<string>"))
+    spaced = F.trim(F.regexp_replace(lower, rf"[{_BETWEEN}]{{2,}}|[{_BETWEEN}&&[^ ]]", " "))
+    return F.when(spaced != "", F.split(spaced, " ")).otherwise(F.array().cast("array<string>"))
 
 
 def windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -59,19 +59,26 @@ def _anchored(phrases: DataFrame, docs: DataFrame) -> DataFrame:
     )
 
 
-def _matches_of(phrases: DataFrame, docs: DataFrame, size: int, slack: int) -> DataFrame:
-    anchors = stored(_anchored(phrases, docs), "phrase-anchors")
+def _postings(anchors: DataFrame, docs: DataFrame, size: int) -> DataFrame:
+    """Where documents hold the anchor words: (term, doc_id, at, from, near), ``near`` beginning at word ``from``.
+
+    The empty term stands behind the last word of every document, so its
+    place is the document's length.
+    """
     terms = anchors.select("first.term", F.lit(True).alias("rarest")).union(anchors.select("second.term", F.lit(False)))
+    terms = terms.union(docs.sparkSession.createDataFrame([("", False)], terms.schema))
     terms = terms.groupBy("term").agg(F.max("rarest").alias("rarest"))
-    spelled = docs.where(F.col("doc_id").isNotNull()).select("doc_id", words(F.col("text")).alias("w"))
-    postings = stored(
-        spelled.select("doc_id", "w", F.posexplode("w").alias("at", "term")).join(F.broadcast(terms), "term").select(
-            "term", "doc_id", "at", F.greatest(F.col("at") - size + 1, F.lit(0)).alias("from"),
-            F.when(F.col("rarest"), F.slice("w", F.greatest(F.col("at") - size + 2, F.lit(1)), 2 * size - 1)).alias("near"),
-        ),
-        "postings",
+    spelled = docs.select("doc_id", words(F.col("text")).alias("w"))
+    placed = spelled.select("doc_id", "w", F.posexplode(F.concat("w", F.array(F.lit("")))).alias("at", "term"))
+    start = F.greatest(F.col("at") - size + 1, F.lit(0))
+    return placed.join(F.broadcast(terms), "term").select(
+        "term", "doc_id", "at", start.alias("from"), F.when(F.col("rarest"), F.slice("w", start + 1, 2 * size - 1)).alias("near")
     )
 
+
+def _meet(anchors: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
+    """Where both shifted lists of a window agree on its start."""
+
     def starts(anchor: str) -> DataFrame:
         place = anchors.select("phrase", "n", F.col(f"{anchor}.term").alias("term"), F.col(f"{anchor}.at").alias("place"))
         return postings.join(F.broadcast(place), "term").withColumn("start", F.col("at") - F.col("place"))
@@ -84,6 +91,19 @@ def _matches_of(phrases: DataFrame, docs: DataFrame, size: int, slack: int) -> D
     return found.select("doc_id", "phrase", "start", "n", exact.alias("exact"))
 
 
+def _search(docs: DataFrame, items: DataFrame, size: int, slack: int) -> tuple[DataFrame, DataFrame]:
+    """(matches as described below, length of each document in words)."""
+    phrases = stored(windows(items, size), "phrases")
+    blocks = -(-phrases.count() // BLOCK) or 1
+    found, lengths = [], None
+    for b in range(blocks):
+        anchors = stored(_anchored(phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == b), docs), "phrase-anchors")
+        postings = stored(_postings(anchors, docs, size), "postings")
+        found.append(_meet(anchors, postings, slack))
+        lengths = lengths or postings.where("term = ''").select("doc_id", F.col("at").cast("long").alias("n_words"))
+    return reduce(DataFrame.union, found).join(phrases.select("phrase", "item_ids"), "phrase").drop("phrase"), lengths
+
+
 def matches(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = 0) -> DataFrame:
     """Where documents hold windows of the items: (doc_id, start, n, item_ids, exact).
 
@@ -91,12 +111,7 @@ def matches(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int =
     rarest words stand at their distance, give or take ``slack`` words. Null
     and empty texts match nothing; rows without a doc_id are not searched.
     """
-    phrases = stored(windows(items, size), "phrases")
-    blocks = -(-phrases.count() // BLOCK) or 1
-    parts = [
-        _matches_of(phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == b), docs, size, slack) for b in range(blocks)
-    ]
-    return reduce(DataFrame.union, parts).join(phrases.select("phrase", "item_ids"), "phrase").drop("phrase")
+    return _search(docs, items, size, slack)[0]
 
 
 def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
@@ -106,7 +121,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
     once, and ``item_ids`` lists the items it comes from as sorted strings.
     Every row of ``docs`` is returned; rows that share a doc_id share hits.
     """
-    found = stored(matches(docs, items, size).where("exact"), "phrase-matches")
+    found, lengths = _search(docs, items, size, 0)
+    found = stored(found.where("exact"), "phrase-matches")
     spans = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "n"))).alias("spans"))
     covered = F.reduce(
         "spans",
@@ -121,9 +137,8 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
         F.sort_array(F.collect_set("item_id")).alias("item_ids")
     )
     hits = spans.select("doc_id", covered.alias("n_hit")).join(from_items, "doc_id")
-    counted = docs.select("doc_id", F.coalesce(F.regexp_count("text", F.lit(_WORD)), F.lit(0)).alias("n_words"))
-    return counted.join(hits, "doc_id", "left").select(
-        "doc_id", F.col("n_words").cast("long").alias("n_words"), F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
+    return lengths.join(hits, "doc_id", "left").select(
+        "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
         F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
     )
 
