@@ -106,13 +106,13 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
 
 # --- typing of decoded text -------------------------------------------------
 
-_INTEGER_TEXT = r"^-?[0-9]+$"
+_INTEGER_TEXT = r"^-?[0-9]+\z"
 
 # 'YYYY-MM-DD', 'T' or one space, 'HH:MM:SS', optional 1-6 digit fraction,
 # then 'Z', '+HH:MM', '-HH:MM' or ' UTC'.
 _INSTANT_TEXT = (
     r"^([0-9]{4})-([0-9]{2})-([0-9]{2})[T ]([0-9]{2}):([0-9]{2}):([0-9]{2})"
-    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2}| UTC)$"
+    r"(\.[0-9]{1,6})?(Z|[+-][0-9]{2}:[0-9]{2}| UTC)\z"
 )
 
 

@@ -1,10 +1,10 @@
 """Message volume and open conversations over time (UTC buckets)."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from parley.functions import roles, timeutil
-from parley.operators.sequence import with_previous, with_running_sum
+from parley.operators.sequence import with_running_sum
 
 TS = "messageSentTime"
 
@@ -60,17 +60,21 @@ def active_conversations_per_minute(messages: DataFrame) -> DataFrame:
         F.floor(F.unix_micros("span_start") / minute).alias("first_min"),
         F.floor(F.unix_micros("span_end") / minute).alias("last_min"),
     )
-    deltas = (
-        spans.select(F.col("first_min").alias("m"), F.lit(1).alias("d"))
-        .unionByName(spans.select((F.col("last_min") + 1).alias("m"), F.lit(-1).alias("d")))
-        .groupBy("m").agg(F.sum("d").alias("d"))
+    ends = F.array(F.struct(F.col("first_min").alias("m"), F.lit(1).alias("d")), F.struct((F.col("last_min") + 1).alias("m"), F.lit(-1).alias("d")))
+    deltas = spans.select(F.explode(ends).alias("e")).groupBy("e.m").agg(F.sum("e.d").alias("d"))
+    # Within a day: the running total, and the next event minute, up to which it holds.
+    within = Window.partitionBy("day").orderBy("m")
+    daily = deltas.withColumn("day", F.floor(F.col("m") / F.lit(1440)))
+    daily = daily.withColumn("so_far", F.sum("d").over(within)).withColumn("next_m", F.lead("m").over(within))
+    # Across days: what earlier days leave open, and the first event of the next one. One row per day with events.
+    across = Window.orderBy("day")
+    days = daily.groupBy("day").agg(F.sum("d").alias("d"), F.min("m").alias("m"))
+    days = days.select(
+        "day", (F.sum("d").over(across) - F.col("d")).alias("before"), F.lead("m").over(across).alias("next_day_m")
     )
-    day = F.floor(F.col("m") / F.lit(1440))
-    running = with_running_sum(deltas.withColumn("__k", F.lit(0)), ["__k"], [F.col("m").asc()], day,
-                               F.col("d"), "n_open")
-    # Each event minute's count holds until the next event minute.
-    runs = with_previous(running, ["__k"], [F.col("m").asc()], day, ["m", "n_open"], prefix="prev_")
-    runs = runs.where(F.col("prev_n_open") > 0)
+    runs = daily.join(days, "day").select(
+        F.col("m").alias("prev_m"), F.coalesce("next_m", "next_day_m").alias("m"), (F.col("before") + F.col("so_far")).alias("prev_n_open")
+    ).where(F.col("prev_n_open") > 0)
     minutes = runs.select(
         F.explode(F.sequence(F.col("prev_m"), F.col("m") - 1)).alias("m"), F.col("prev_n_open").alias("n_open")
     )

@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from parley.functions import roles, timeutil
-from parley.operators.sequence import minute_bucket, with_previous, with_running_count
+from parley.operators.sequence import minute_bucket, with_previous, with_running_count, with_session_number
 from parley.schemas import MESSAGE_COLUMNS
 
 TS = "messageSentTime"
@@ -37,14 +37,7 @@ def stage_transition_counts(messages: DataFrame) -> DataFrame:
 def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each order's chat into sessions separated by silences of at least ``gap_seconds``."""
     rows = timed_distinct(messages).select("orderId", TS, "senderAppType", "orderStage")
-    order = [F.col(TS).asc(), F.col("senderAppType").asc_nulls_first(), F.col("orderStage").asc_nulls_first()]
-    bucket = minute_bucket(TS)
-    paired = with_previous(rows, ["orderId"], order, bucket, [TS], prefix="prev_")
-    starts = F.col(f"prev_{TS}").isNull() | (
-        F.unix_micros(F.col(TS)) - F.unix_micros(F.col(f"prev_{TS}")) >= F.lit(gap_seconds * 1_000_000)
-    )
-    numbered = with_running_count(paired.withColumn("__start", starts), ["orderId"], order, bucket,
-                                  F.col("__start"), "session_no")
+    numbered = with_session_number(rows, ["orderId"], TS, gap_seconds * 1_000_000, "session_no")
     return numbered.groupBy(F.col("orderId").alias("order_id"), F.col("session_no").cast("int").alias("session_no")).agg(
         F.min(TS).alias("session_start"),
         F.max(TS).alias("session_end"),

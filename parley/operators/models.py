@@ -16,6 +16,7 @@ from pyspark.ml.regression import GBTRegressor
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from parley.functions import roles
 from parley.operators import summary as S
 from parley.operators.sketches import order_draw
 
@@ -30,6 +31,12 @@ def _category(c) -> F.Column:
     return F.when(c.isNull(), F.lit("?")).when(c == "", F.lit("(empty)")).otherwise(c)
 
 
+def _platform(sender) -> F.Column:
+    """Platform named in a sender text: a fixed set, however many spellings the senders have."""
+    low = F.lower(sender)
+    return F.when(low.contains("android"), "android").when(low.contains("ios"), "ios").when(low.contains("web"), "web").otherwise("other")
+
+
 def early_features(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """One row per summary key with early-conversation features and both targets.
 
@@ -48,11 +55,11 @@ def early_features(messages: DataFrame, orders: DataFrame) -> DataFrame:
         "order_id",
         "city_code",
         _category(F.col("city_code")).alias("city"),
-        F.col("first_message_by").alias("starter"),
-        _category(F.col("first.s")).alias("first_sender"),
+        roles.side(F.col("first.s")).alias("starter"),
+        _platform(F.col("first.s")).alias("first_sender"),
         _category(F.col("first.g")).alias("first_stage"),
-        F.coalesce(F.hour(t), F.lit(-1)).cast("double").alias("hour"),
-        F.coalesce(F.dayofweek(t), F.lit(0)).cast("double").alias("weekday"),
+        F.coalesce(F.pmod(F.floor(F.unix_micros(t) / 3_600_000_000), F.lit(24)), F.lit(-1)).cast("double").alias("hour"),
+        F.coalesce(F.pmod(F.floor(F.unix_micros(t) / 86_400_000_000) + 4, F.lit(7)) + 1, F.lit(0)).cast("double").alias("weekday"),
         F.col("first_responsetime_delay_seconds").alias("delay"),
         F.coalesce(F.col("last_message_order_stage").isin("CANCELLED", "FAILED"), F.lit(False)).cast("double").alias(
             "bad_end"

@@ -23,58 +23,6 @@ from pyspark.sql import functions as F
 _NULL_BUCKET = -(2**62)
 _B = "__bucket"
 
-# Keys with more rows than this take the two-level path; the others use one
-# window per key. At most (rows / HOT_KEY_ROWS) keys can be hot, which bounds
-# the broadcast list of hot keys.
-HOT_KEY_ROWS = 1_000_000
-
-
-def split_hot_keys(df: DataFrame, keys: list[str], hot_key_rows: int) -> tuple[DataFrame, DataFrame]:
-    """Rows of keys with at most ``hot_key_rows`` rows, and rows of the hotter keys.
-
-    The per-key counts use map-side partial aggregation; the list of hot
-    keys holds at most rows / hot_key_rows entries, so broadcasting it has a
-    proven size bound whatever the data.
-    """
-    counts = df.groupBy(*keys).agg(F.count(F.lit(1)).alias("__rows"))
-    hot = F.broadcast(counts.where(F.col("__rows") > F.lit(hot_key_rows)).drop("__rows"))
-    cond = [df[k].eqNullSafe(hot[k]) for k in keys]
-    return df.join(hot, cond, "left_anti"), df.join(hot, cond, "left_semi")
-
-
-def with_previous(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, carry: list[str],
-                  prefix: str = "prev_", hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Add ``<prefix><c>`` for each ``carry`` column: its value on the previous
-    row of the same key in ``order``, null on the key's first row.
-
-    Keys with more than ``hot_key_rows`` rows go through the two-level
-    bucketed path, the others through one window per key. ``hot_key_rows``
-    None sends every key through the two-level path.
-    """
-    if hot_key_rows is None:
-        return _previous_bucketed(df, keys, order, bucket, carry, prefix)
-    cold, hot = split_hot_keys(df, keys, hot_key_rows)
-    w = Window.partitionBy(*keys).orderBy(*order)
-    payload = F.lag(F.struct(*[F.col(c) for c in carry])).over(w)
-    plain = cold.withColumn("__prev", payload)
-    for c in carry:
-        plain = plain.withColumn(f"{prefix}{c}", F.col("__prev").getField(c))
-    plain = plain.drop("__prev")
-    return plain.unionByName(_previous_bucketed(hot, keys, order, bucket, carry, prefix))
-
-
-def with_running_sum(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, value: Column,
-                     name: str, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
-    """Add ``name``: the sum of ``value`` (a long) from the key's first row up
-    to and including this row, in ``order``. Hot keys (more than
-    ``hot_key_rows`` rows) take the two-level path, as in :func:`with_previous`."""
-    if hot_key_rows is None:
-        return _running_sum_bucketed(df, keys, order, bucket, value, name)
-    cold, hot = split_hot_keys(df, keys, hot_key_rows)
-    w = Window.partitionBy(*keys).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
-    plain = cold.withColumn(name, F.sum(F.coalesce(value.cast("long"), F.lit(0))).over(w))
-    return plain.unionByName(_running_sum_bucketed(hot, keys, order, bucket, value, name))
-
 
 def _with_bucket(df: DataFrame, bucket: Column) -> DataFrame:
     return df.withColumn(_B, F.coalesce(bucket.cast("long"), F.lit(_NULL_BUCKET)))
@@ -93,11 +41,12 @@ def _join_back(x: DataFrame, per_bucket: DataFrame, keys: list[str], how: str) -
     return x.join(right, cond, how).drop(*[f"__r_{k}" for k in keys], "__r_b")
 
 
-def _previous_bucketed(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, carry: list[str],
-                       prefix: str) -> DataFrame:
-    """Two-level form of :func:`with_previous`. Rows whose sort keys tie
-    should carry equal values, or which one comes first is arbitrary, as
-    with any window."""
+def with_previous(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, carry: list[str],
+                  prefix: str = "prev_") -> DataFrame:
+    """Add ``<prefix><c>`` for each ``carry`` column: its value on the previous
+    row of the same key in ``order``, null on the key's first row. Rows whose
+    sort keys tie should carry equal values, or which one comes first is
+    arbitrary, as with any window."""
     x = _with_bucket(df, bucket)
     inner = Window.partitionBy(*keys, _B).orderBy(*order)
     payload = F.struct(*[F.col(c) for c in carry])
@@ -114,9 +63,10 @@ def _previous_bucketed(df: DataFrame, keys: list[str], order: list[Column], buck
     return out.drop("__prev", "__rn", "__carry", _B)
 
 
-def _running_sum_bucketed(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, value: Column,
-                          name: str) -> DataFrame:
-    """Two-level form of :func:`with_running_sum`."""
+def with_running_sum(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, value: Column,
+                     name: str) -> DataFrame:
+    """Add ``name``: the sum of ``value`` (a long) from the key's first row up
+    to and including this row, in ``order``."""
     x = _with_bucket(df, bucket).withColumn("__v", F.coalesce(value.cast("long"), F.lit(0)))
     inner = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = x.withColumn("__local", F.sum("__v").over(inner))
@@ -128,14 +78,38 @@ def _running_sum_bucketed(df: DataFrame, keys: list[str], order: list[Column], b
 
 
 def with_running_count(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, flag: Column,
-                       name: str, hot_key_rows: int | None = HOT_KEY_ROWS) -> DataFrame:
+                       name: str) -> DataFrame:
     """Add ``name``: how many rows with ``flag`` true there are from the key's
     first row up to and including this row, in ``order``. With ``flag``
     always true this is the row's 1-based position (tied rows get
     consecutive positions in arbitrary order)."""
-    return with_running_sum(df, keys, order, bucket, F.when(flag, 1).otherwise(0), name, hot_key_rows)
+    return with_running_sum(df, keys, order, bucket, F.when(flag, 1).otherwise(0), name)
 
 
 def minute_bucket(ts: str) -> Column:
     """Minute of a timestamp as a long: a bucket that follows time order."""
     return F.floor(F.unix_micros(F.col(ts)) / F.lit(60_000_000))
+
+
+def with_session_number(df: DataFrame, keys: list[str], ts: str, gap_micros: int, name: str) -> DataFrame:
+    """Add ``name``: the row's 1-based session within its key; a new one begins
+    after ``gap_micros`` or more without a row.
+
+    Gap and count are found in one pass: sessions that begin inside a minute
+    are counted there, and whether a minute opens one is seen from the last
+    time of the minute before. Rows that tie in time share a session however
+    they are sorted.
+    """
+    x = _with_bucket(df, minute_bucket(ts)).withColumn("__t", F.unix_micros(F.col(ts)))
+    inner = Window.partitionBy(*keys, _B).orderBy("__t")
+    x = x.withColumn("__begins", F.coalesce(F.col("__t") - F.lag("__t").over(inner) >= gap_micros, F.lit(False)).cast("long"))
+    x = x.withColumn("__local", F.sum("__begins").over(inner.rowsBetween(Window.unboundedPreceding, Window.currentRow)))
+    minutes = x.groupBy(*keys, _B).agg(F.min("__t").alias("__from"), F.max("__t").alias("__to"), F.sum("__begins").alias("__inside"))
+    across = Window.partitionBy(*keys).orderBy(_B)
+    minutes = minutes.withColumn(
+        "__opens", F.coalesce(F.col("__from") - F.lag("__to").over(across) >= gap_micros, F.lit(True)).cast("long")
+    )
+    through = F.sum(F.col("__opens") + F.col("__inside")).over(across.rowsBetween(Window.unboundedPreceding, Window.currentRow))
+    offsets = minutes.select(*keys, _B, (through - F.col("__inside")).alias("__offset"))
+    out = _join_back(x, offsets, keys, "inner")
+    return out.withColumn(name, F.col("__offset") + F.col("__local")).drop("__t", "__begins", "__local", "__offset", _B)

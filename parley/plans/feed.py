@@ -62,7 +62,7 @@ def ingest_feed(
     the feed. Re-running with the same ``batch_id`` replaces that batch.
     """
     spark = feed.sparkSession
-    batch_id = batch_id or f"feed-{uuid.uuid4().hex[:12]}"
+    batch_id = batch_id or f"feed-{uuid.uuid4().hex}"
     warehouse.ensure_chat_tables(spark, target)
     prepared = ingest.prepare(ingest.one_per_delivery(feed)).persist(StorageLevel.MEMORY_AND_DISK)
     try:

@@ -18,7 +18,6 @@ from parley.sources import warehouse
 from parley.sources.parquet_io import utc_micros_timestamps
 
 SUMMARY_TABLE = "chat_summary"
-BUCKETS = 64
 
 
 def _read_with_batch(spark: SparkSession, target: str, table: str) -> DataFrame:
@@ -66,39 +65,60 @@ def ingest_and_report_changes(spark: SparkSession, feed: DataFrame, target: str)
 
 # --- stored summary kept up to date batch by batch ----------------------------
 
-def _bucket(col: str = "order_id"):
-    return F.pmod(F.xxhash64(F.col(col)), F.lit(BUCKETS)).cast("int")
-
-
 def summary_dir(target: str) -> str:
     """Folder of the stored summary table of a warehouse."""
     return f"{target.rstrip('/')}/{SUMMARY_TABLE}"
 
 
+def _versions(spark: SparkSession, target: str) -> tuple[list[int], list[int]]:
+    """(numbers of the complete versions of the stored summary, numbers of all begun ones)."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(summary_dir(target))
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if not fs.exists(path):
+        return [], []
+    begun = [f.getPath() for f in fs.listStatus(path) if f.getPath().getName().startswith("v")]
+    number = lambda p: int(p.getName()[1:])
+    done = [number(p) for p in begun if fs.exists(p.suffix("/_SUCCESS"))]
+    return sorted(done), sorted(map(number, begun))
+
+
+def _write_version(df: DataFrame, target: str) -> None:
+    """Write a whole new version of the stored summary.
+
+    Spark marks a finished write by its last step, and readers take the
+    newest finished version, so they see the old summary or the new one and
+    a stopped write changes nothing. Older versions stay for running readers
+    and may be deleted when none is left.
+    """
+    _, begun = _versions(df.sparkSession, target)
+    with utc_micros_timestamps(df.sparkSession):
+        df.select(*SUMMARY_COLUMNS).write.parquet(f"{summary_dir(target)}/v{max(begun, default=0) + 1:09d}")
+
+
 def build_summary_table(spark: SparkSession, target: str) -> None:
-    """Write the stored summary of the warehouse tables, bucketed by order id."""
-    full = S.summarize(warehouse.read(spark, target, MESSAGES_TABLE), warehouse.read(spark, target, ORDERS_TABLE))
-    with utc_micros_timestamps(spark):
-        full.withColumn("bucket", _bucket()).write.mode("overwrite").partitionBy("bucket").parquet(summary_dir(target))
+    """Write the stored summary of the warehouse tables from scratch."""
+    _write_version(
+        S.summarize(warehouse.read(spark, target, MESSAGES_TABLE), warehouse.read(spark, target, ORDERS_TABLE)), target
+    )
 
 
 def read_summary_table(spark: SparkSession, target: str) -> DataFrame:
-    """The stored, bucketed summary table of a warehouse."""
+    """The newest complete version of the stored summary table of a warehouse."""
     from parley.schemas import SUMMARY_SCHEMA
 
-    schema = T.StructType(list(SUMMARY_SCHEMA.fields) + [T.StructField("bucket", T.IntegerType())])
-    return spark.read.schema(schema).parquet(summary_dir(target)).select(*SUMMARY_COLUMNS)
+    done, _ = _versions(spark, target)
+    if not done:
+        raise FileNotFoundError(f"no stored summary under {summary_dir(target)}")
+    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{summary_dir(target)}/v{done[-1]:09d}").select(*SUMMARY_COLUMNS)
 
 
 def upsert_batch(spark: SparkSession, feed_batch: DataFrame, target: str, batch_id: str) -> None:
     """Append one feed batch to the chat tables and merge it into the stored summary.
 
     The batch is written under its own id, so rerunning it replaces rather
-    than repeats it. The summary of the orders it touched is recomputed
-    from their whole history, and only the summary buckets holding those
-    orders are rewritten (dynamic partition overwrite), each with its
-    untouched rows carried over. The new bucket contents are staged first
-    because a job cannot overwrite the folder it is reading.
+    than repeats it. The summary of the orders it touched is recomputed from
+    their whole history; the rows of all other orders are carried over into
+    the new version.
     """
     ingest_feed(feed_batch, target, batch_id=batch_id)
     msgs = _read_with_batch(spark, target, MESSAGES_TABLE)
@@ -108,22 +128,9 @@ def upsert_batch(spark: SparkSession, feed_batch: DataFrame, target: str, batch_
     fresh = S.summarize(
         msgs.join(touched, "orderId", "left_semi").drop(warehouse.BATCH),
         ords.join(touched, "orderId", "left_semi").drop(warehouse.BATCH),
-    ).withColumn("bucket", _bucket())
-    buckets = touched.select(_bucket("orderId").alias("bucket")).distinct()
-    stored = spark.read.parquet(summary_dir(target))
-    kept = (
-        stored.join(buckets, "bucket", "left_semi")
-        .join(touched.withColumnRenamed("orderId", "order_id"), "order_id", "left_anti")
     )
-    staging = f"{target.rstrip('/')}/_summary_staging/{batch_id}-{uuid.uuid4().hex[:8]}"
-    with utc_micros_timestamps(spark):
-        kept.select(*SUMMARY_COLUMNS, "bucket").unionByName(fresh.select(*SUMMARY_COLUMNS, "bucket")).write.mode(
-            "errorifexists"
-        ).partitionBy("bucket").parquet(staging)
-        (
-            spark.read.parquet(staging).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
-            .partitionBy("bucket").parquet(summary_dir(target))
-        )
+    kept = read_summary_table(spark, target).join(touched.withColumnRenamed("orderId", "order_id"), "order_id", "left_anti")
+    _write_version(kept.select(*SUMMARY_COLUMNS).unionByName(fresh.select(*SUMMARY_COLUMNS)), target)
 
 
 def split_feed(feed: DataFrame, n_batches: int) -> list[DataFrame]:
@@ -144,7 +151,7 @@ def split_feed(feed: DataFrame, n_batches: int) -> list[DataFrame]:
 def summary_upsert(spark: SparkSession, feed: DataFrame, target: str, n_batches: int = 4,
                    run_id: str | None = None) -> DataFrame:
     """Build the stored summary, then merge the feed into it batch by batch; returns the stored summary."""
-    run_id = run_id or uuid.uuid4().hex[:8]
+    run_id = run_id or uuid.uuid4().hex
     build_summary_table(spark, target)
     for i, part in enumerate(split_feed(feed, n_batches)):
         upsert_batch(spark, part, target, f"upsert-{run_id}-{i:04d}")

@@ -60,7 +60,7 @@ def stream_publish(spark: SparkSession, tables_dir: str, watched: str | None = N
     import uuid
 
     watched = watched or workspace.fresh_folder(spark, "landing")
-    target = f"{watched.rstrip('/')}/publish-{uuid.uuid4().hex[:12]}"
+    target = f"{watched.rstrip('/')}/publish-{uuid.uuid4().hex}"
     folders = export_tables(tables.messages(spark, tables_dir), tables.orders(spark, tables_dir), target, rows_per_file)
     return read_exported(spark, folders)
 
@@ -109,7 +109,7 @@ def compact_messages(spark: SparkSession, target: str) -> DataFrame:
     n_distinct = distinct.count()
     if n_rows == n_distinct:
         return warehouse.read(spark, target, MESSAGES_TABLE)
-    tag = uuid.uuid4().hex[:12]
+    tag = uuid.uuid4().hex
     staging = f"{target.rstrip('/')}/_{MESSAGES_TABLE}.compact-{tag}"
     warehouse.create_if_needed(spark, staging, MESSAGES_TABLE, MESSAGE_SCHEMA)
     warehouse.append(distinct, staging, MESSAGES_TABLE, f"compact-{tag}")

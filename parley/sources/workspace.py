@@ -29,4 +29,4 @@ def checkpoint_root(spark: SparkSession) -> str:
 
 def fresh_folder(spark: SparkSession, purpose: str) -> str:
     """A new, unused folder under the checkpoint folder for one run of a job."""
-    return f"{checkpoint_root(spark)}/parley/{purpose}-{uuid.uuid4().hex[:12]}"
+    return f"{checkpoint_root(spark)}/parley/{purpose}-{uuid.uuid4().hex}"

@@ -112,3 +112,17 @@ def test_unique_summary_is_unaffected_by_repeats(prepared):
 def test_delay_is_never_negative(prepared):
     s = summarize(ingest.message_rows(prepared), ingest.order_rows(prepared))
     assert s.where("first_responsetime_delay_seconds < 0").count() == 0
+
+
+def test_a_final_line_feed_is_not_part_of_a_value(spark):
+    from pyspark.sql import functions as F
+
+    from parley.functions import payload
+
+    rows = spark.createDataFrame([("12", "2025-02-01T10:00:00Z"), ("12\n", "2025-02-01T10:00:00Z\n")], "n string, t string")
+    got = rows.select(payload.to_long("n").alias("n"), payload.to_instant("t").isNotNull().alias("t")).collect()
+    assert [tuple(r) for r in got] == [(12, True), (None, False)]
+    text = '{"orderId": "12\\n", "customerId": 1, "messageSentTime": "2025-02-01T10:00:00Z\\n"}'
+    feed = spark.createDataFrame([(1, text)], "event_seq long, value string").withColumn("publish_time", F.current_timestamp())
+    rejected = ingest.reject_rows(ingest.prepare(ingest.one_per_delivery(feed)), "event_seq").collect()
+    assert [r.reason for r in rejected] == ["bad_type"]

@@ -32,3 +32,9 @@ def test_summary_scans_messages_once(spark, sf001):
     df.collect()
     final = _plan(df).split("== Initial Plan ==")[0]  # adaptive plans print both forms
     assert final.count("chat_messages.parquet") == 1, final
+
+
+@pytest.mark.parametrize("job", [conversation.conversation_sessions, analytics.active_conversations_per_minute], ids=lambda j: j.__name__)
+def test_sequences_read_the_messages_at_most_three_times(spark, sf001, job):
+    plan = _plan(job(spark, sf001))  # before adaptive execution, which would drop repeated reads
+    assert 1 <= plan.count("chat_messages.parquet") <= 3, plan

@@ -102,6 +102,25 @@ def test_upsert_equals_recompute_after_every_batch_and_rerun(spark, sf001, tmp_p
         assert _multiset(incremental.read_summary_table(spark, target)) == _multiset(full)
 
 
+def test_upsert_survives_a_write_that_stopped_half_way(spark, sf001, tmp_path):
+    target = str(tmp_path / "wh")
+    warehouse.ensure_chat_tables(spark, target)
+    warehouse.append(tables.messages(spark, sf001), target, MESSAGES_TABLE, "stored")
+    warehouse.append(tables.orders(spark, sf001), target, ORDERS_TABLE, "stored")
+    incremental.build_summary_table(spark, target)
+    before = _multiset(incremental.read_summary_table(spark, target))
+    batch = tables.feed(spark, sf001).where("event_seq % 2 = 0")
+    incremental.upsert_batch(spark, batch, target, "u")
+    # Leave the new version as a stop in the middle of the write would: some files, no mark of success.
+    newest = max((tmp_path / "wh" / "chat_summary").glob("v*"))
+    (newest / "_SUCCESS").unlink()
+    sorted(newest.glob("*.parquet"))[0].unlink()
+    assert _multiset(incremental.read_summary_table(spark, target)) == before
+    incremental.upsert_batch(spark, batch, target, "u")
+    full = summarize(warehouse.read(spark, target, MESSAGES_TABLE), warehouse.read(spark, target, ORDERS_TABLE))
+    assert _multiset(incremental.read_summary_table(spark, target)) == _multiset(full)
+
+
 def test_changes_after_ingest(spark, sf001, tmp_path):
     target = str(tmp_path / "wh")
     warehouse.ensure_chat_tables(spark, target)
