@@ -115,13 +115,18 @@ class _Landmarks:
 
 def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, c: float = 30.0) -> np.ndarray:
     """Linear machine with squared hinge loss, by Newton steps; the last weight is the bias."""
-    x = np.hstack([x, np.ones((len(x), 1), x.dtype)]).astype(np.float64)
+    x = np.hstack([x, np.ones((len(x), 1), np.float32)])
     w, ridge = np.zeros(x.shape[1]), np.eye(x.shape[1])
     for _ in range(15):
-        active = y * (x @ w) < 1
-        xa = x[active] * weight[active, None]
-        new = np.linalg.solve(ridge + c * xa.T @ x[active], c * xa.T @ y[active])
-        if np.allclose(new, w, atol=1e-6):
+        active = np.flatnonzero(y * (x @ w.astype(np.float32)) < 1)
+        left, right = ridge.copy(), np.zeros(len(w))
+        for part in np.array_split(active, len(active) // 4000 + 1):  # few rows at a time in full precision
+            rows = x[part].astype(np.float64)
+            weighted = c * rows.T * weight[part]
+            left += weighted @ rows
+            right += weighted @ y[part]
+        new = np.linalg.solve(left, right)
+        if np.allclose(new, w, atol=1e-5):
             break
         w = new
     return w
@@ -148,7 +153,7 @@ def train(suspects: dict[bytes, int], clean: list[bytes], rounds: int = 5) -> tu
     marks = _Landmarks(words[:half] + clean[:half])
     values, vectors = np.linalg.eigh(marks.kernel(words[:half] + clean[:half]).astype(np.float64))
     keep = values > 1e-3 * values.max()
-    root = vectors[:, keep] / np.sqrt(values[keep])
+    root = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
     toxic, used = marks.kernel(words) @ root, np.ones(len(words), bool)
     chosen = np.arange(min(ROUND_WORDS, len(clean)))
     for i in range(rounds):
