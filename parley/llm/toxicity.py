@@ -189,15 +189,25 @@ def fit(docs: DataFrame, labels: DataFrame, label: str = "toxic") -> dict | None
     counts = used.groupBy("word").agg(F.sum("label").alias("toxic"), F.sum(1 - F.col("label")).alias("clean"))
     suspects = (
         counts.where((F.col("toxic") >= least) & (F.col("toxic") > 8 * F.col("clean")))
-        .orderBy(F.desc(F.col("toxic") - 8 * F.col("clean")), "word").limit(MAX_SUSPECTS).collect()
+        .orderBy(F.desc(F.col("toxic") - 8 * F.col("clean")), "word").limit(MAX_SUSPECTS)
     )
-    clean = counts.where(F.col("clean") > 2 * F.col("toxic")).select("word").orderBy(F.xxhash64("word")).limit(
-        MAX_CLEAN_WORDS
-    ).collect()
-    if not suspects or not clean:
+    clean = counts.where(F.col("clean") > 2 * F.col("toxic")).orderBy(F.xxhash64("word")).limit(MAX_CLEAN_WORDS)
+    chosen = suspects.select("word", "toxic", F.lit(True).alias("suspect")).union(clean.select("word", "toxic", F.lit(False)))
+
+    def learn(rows: pd.DataFrame) -> pd.DataFrame:
+        rows = rows.sort_values(["toxic", "word"], ascending=[False, True])
+        insults, usual = rows[rows["suspect"]], list(rows["word"][~rows["suspect"]])
+        if insults.empty or not usual:
+            return pd.DataFrame({"letters": [], "bias": []})
+        usual = [usual[i] for i in np.random.default_rng(1).permutation(len(usual))]
+        letters, bias = train(dict(zip(insults["word"], insults["toxic"])), usual)
+        return pd.DataFrame({"letters": [letters.tobytes()], "bias": [bias]})
+
+    # One task fits the machine to at most MAX_SUSPECTS + MAX_CLEAN_WORDS words.
+    found = chosen.groupBy(F.lit(0).alias("all")).applyInPandas(learn, "letters binary, bias double").first()
+    if found is None:
         return None
-    table, bias = train({bytes(r.word): r.toxic for r in suspects}, [bytes(r.word) for r in clean])
-    model = {"table": table, "bias": bias, "scale": 1.0, "shift": 0.0}
+    model = {"table": np.frombuffer(found.letters, np.float32), "bias": found.bias, "scale": 1.0, "shift": 0.0}
     seen = sample.select("label", strongest(F.col("text"), model).alias("m")).toPandas()  # two numbers a training document
     model["scale"], model["shift"] = _calibrate(seen["m"].to_numpy(), seen["label"].to_numpy())
     return model
