@@ -34,6 +34,32 @@ def stage_transition_counts(messages: DataFrame) -> DataFrame:
     )
 
 
+#: Phase of an order in which each stage is shown.
+STAGE_PHASES = {
+    "PENDING": 1,
+    "ACCEPTED": 2, "PROCESSING": 2, "AWAITING_PICKUP": 2,
+    "IN_TRANSIT": 3, "ON_ROUTE": 3, "OUT_FOR_DELIVERY": 3,
+    "DELIVERED": 4, "COMPLETED": 4, "CANCELLED": 4, "FAILED": 4, "RETURNED": 4,
+}
+
+
+def stage_regressions(messages: DataFrame, phases: dict[str, int] | None = None) -> DataFrame:
+    """Consecutive messages of an order whose shown stage falls back to an earlier phase.
+
+    Messages without a time or with a stage outside ``phases`` are passed
+    over; at equal times the earlier phase comes first, so ties never regress.
+    """
+    phase_of = F.create_map(*[F.lit(x) for item in (phases or STAGE_PHASES).items() for x in item])
+    rows = messages.where(F.col(TS).isNotNull()).select("orderId", TS, "orderStage").distinct()
+    rows = rows.withColumn("phase", phase_of[F.col("orderStage")]).where(F.col("phase").isNotNull())
+    order = [F.col(TS).asc(), F.col("phase").asc(), F.col("orderStage").asc()]
+    paired = with_previous(rows, ["orderId"], order, minute_bucket(TS), ["orderStage", TS, "phase"])
+    return paired.where(F.col("phase") < F.col("prev_phase")).select(
+        F.col("orderId").alias("order_id"), F.col("prev_orderStage").alias("from_stage"), F.col("orderStage").alias("to_stage"),
+        F.col(f"prev_{TS}").alias("from_time"), F.col(TS).alias("to_time"),
+    )
+
+
 def conversation_sessions(messages: DataFrame, gap_seconds: int = 1800) -> DataFrame:
     """Split each order's chat into sessions separated by silences of at least ``gap_seconds``."""
     rows = timed_distinct(messages).select("orderId", TS, "senderAppType", "orderStage")

@@ -12,6 +12,11 @@ def stage_transition_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return C.stage_transition_counts(tables.messages(spark, tables_dir))
 
 
+def stage_regressions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Orders whose shown stage moves backwards in time, a sign of stale app screens."""
+    return C.stage_regressions(tables.messages(spark, tables_dir))
+
+
 def conversation_sessions(spark: SparkSession, tables_dir: str, gap_seconds: int = 1800) -> DataFrame:
     """Each order's chat split into sessions at silences of at least the gap (default 30 min)."""
     return C.conversation_sessions(tables.messages(spark, tables_dir), gap_seconds)
