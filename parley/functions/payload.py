@@ -64,12 +64,20 @@ def strict_object_text(value) -> Column:
     ok = v.rlike(_STARTS_WITH_OBJECT) & (F.size(as_array) == 1) & as_field.getField("v").isNotNull()
     return F.when(ok, F.element_at(as_array, 1))
 
+# Each number of a valid payload, after whatever stands before it; strings are stepped over whole.
+_NUMBERS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
+# A field whose number Spark's JSON reader would write in another form.
+_REWRITTEN_NUMBER = r'"\s*:\s*(?:-0|-?[0-9]+[.eE])'
+
 
 def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     """Add ``malformed``, ``keys`` and the ten known keys as text to ``df``.
 
-    Strings come back unescaped, numbers and booleans as text, objects and
+    Strings come back unescaped, numbers and booleans as written, objects and
     arrays as compact JSON; a key that is absent or JSON null gives null.
+    Spark's reader rewrites fractions, exponents and minus zero (``12.50`` to
+    ``12.5``), so payloads with such a field are also read with their numbers
+    in quotes.
     If a key repeats, its last value counts. ``keys`` lists the top-level
     key names in text order. Everything but ``malformed`` is null for a
     malformed payload.
@@ -93,15 +101,21 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     one_object = (F.size("__arr") == 1) & F.element_at("__arr", 1).isNotNull()
     valid = F.coalesce(F.col("__starts") & one_object & F.col("__bad").isNull(), F.lit(False))
     staged = staged.select("*", valid.alias("__valid")).drop("__arr", "__bad", "__starts")
+    quoted = F.regexp_replace(v, _NUMBERS, '$1"$2"')
     staged = staged.select(
         "*",
         F.when(F.col("__valid"), F.from_json(v, _TEXT_FIELDS, STRICT_JSON)).alias("__fields"),
+        F.when(F.col("__valid") & v.rlike(_REWRITTEN_NUMBER), F.from_json(quoted, _TEXT_FIELDS, STRICT_JSON)).alias("__written"),
         F.when(F.col("__valid"), F.json_object_keys(v)).alias("keys"),
         (~F.col("__valid")).alias("malformed"),
     )
-    return staged.select(
-        *[c for c in df.columns], "malformed", "keys", *[F.col("__fields").getField(k).alias(k) for k in KNOWN_KEYS]
-    )
+
+    def text(key: str) -> Column:
+        plain = F.col("__fields").getField(key)
+        nested = plain.startswith("{") | plain.startswith("[")
+        return F.when(F.col("__written").isNull() | nested, plain).otherwise(F.col("__written").getField(key))
+
+    return staged.select(*df.columns, "malformed", "keys", *[text(k).alias(k) for k in KNOWN_KEYS])
 
 
 # --- typing of decoded text -------------------------------------------------

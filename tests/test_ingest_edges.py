@@ -114,6 +114,21 @@ def test_delay_is_never_negative(prepared):
     assert s.where("first_responsetime_delay_seconds < 0").count() == 0
 
 
+def test_numbers_come_back_as_written(spark):
+    texts = [
+        '{"orderId": 12.50, "customerId":1e3,"courierId" : -0, "fromId":-7, "cityCode":"a \\"b\\": 1.50 \\\\", "toId": 1E+05}',
+        '{"orderId":{"a": [1, "2.50"]}, "cityCode": [1 , 2], "fromId": 2.10, "toId": null, "orderStage": "{1.0"}',
+        '{"orderId": 5, "x": [[1.0, "]"], {"y": -0.0}], "cityCode": "' + "é\\n" * 20_000 + '", "fromId": 0.10}',
+    ]
+    rows = ingest.decode(spark.createDataFrame(list(enumerate(texts)), "n int, value string")).orderBy("n").collect()
+    assert not any(r.malformed for r in rows)
+    a, b, c = rows
+    assert (a.orderId, a.customerId, a.courierId, a.fromId, a.toId) == ("12.50", "1e3", "-0", "-7", "1E+05")
+    assert a.cityCode == 'a "b": 1.50 \\'
+    assert (b.orderId, b.cityCode, b.fromId, b.toId, b.orderStage) == ('{"a":[1,"2.50"]}', "[1,2]", "2.10", None, "{1.0")
+    assert (c.orderId, c.fromId, c.cityCode) == ("5", "0.10", "é\n" * 20_000)
+
+
 def test_a_final_line_feed_is_not_part_of_a_value(spark):
     from pyspark.sql import functions as F
 
