@@ -47,7 +47,7 @@ def customer_labels(edges: DataFrame) -> DataFrame:
 
 def customer_courier_components(messages: DataFrame) -> DataFrame:
     """Every linked node with its component id and component size."""
-    edges = links(messages)
+    edges = links(messages).checkpoint()  # every round reads them; the messages are read once
     labels = customer_labels(edges)
     customers = labels.select(
         F.lit("customer").alias("node_role"), F.col("customerId").alias("node_id"), F.col("label").alias("component_id")
