@@ -77,9 +77,34 @@ def start_feed_ingest(
     """
     if fmt == "text" and dedup == DELIVERY:
         dedup = None
+    stream = read_feed_stream(spark, landing, max_files_per_trigger, fmt)
+    return start_ingest(stream, target, checkpoint, name, dedup, available_now, processing_time)
+
+
+def start_ingest(
+    stream: DataFrame,
+    target: str,
+    checkpoint: str,
+    name: str = "stream",
+    dedup: str | None = DELIVERY,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Start ingesting any stream of payloads, such as a message broker's, into warehouse ``target``.
+
+    ``stream`` has the payload text (or its bytes) in ``value``. Deliveries
+    are told apart by ``event_seq``; a stream without that column can only be
+    deduplicated by payload. The other arguments are those of
+    :func:`start_feed_ingest`.
+    """
+    spark = stream.sparkSession
+    stream = stream.withColumn("value", F.col("value").cast("string"))
+    if "event_seq" not in stream.columns:
+        stream = stream.withColumn("event_seq", F.lit(None).cast("long"))
+        dedup = None if dedup == DELIVERY else dedup
     use_rocksdb_state(spark)
     warehouse.ensure_chat_tables(spark, target)
-    stream = deduplicated(read_feed_stream(spark, landing, max_files_per_trigger, fmt), dedup)
+    stream = deduplicated(stream, dedup)
     writer = stream.writeStream.foreachBatch(_writer(target, name)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)

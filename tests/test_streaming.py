@@ -64,6 +64,16 @@ def test_payload_dedup_stream(spark, odd_feed_root, tmp_path):
     assert _multiset(warehouse.read(spark, target, MESSAGES_TABLE)) == _multiset(want)
 
 
+def test_any_stream_of_payloads_can_be_ingested(spark, odd_feed_root, tmp_path):
+    landing, ck, target = str(tmp_path / "land"), str(tmp_path / "ck"), str(tmp_path / "wh")
+    payloads = tables.feed(spark, odd_feed_root).select(F.col("value").cast("binary").alias("value"))
+    payloads.write.parquet(landing)
+    stream = spark.readStream.schema(payloads.schema).parquet(landing)
+    stream_ingest.start_ingest(stream, target, ck).awaitTermination()
+    want = ingest.message_rows(ingest.prepare(tables.feed(spark, odd_feed_root)))
+    assert _multiset(warehouse.read(spark, target, MESSAGES_TABLE)) == _multiset(want)
+
+
 def test_live_results_equal_batch(spark, odd_feed_root, tmp_path):
     msgs, ords, _ = feed.route_feed(tables.feed(spark, odd_feed_root))
     jobs = [
