@@ -16,7 +16,6 @@ from pyspark.sql.streaming import StreamingQuery
 from parley.functions import roles, timeutil
 from parley.operators import ingest
 from parley.operators.summary import latest_stage
-from parley.schemas import SUMMARY_COLUMNS, SUMMARY_SCHEMA
 from parley.streaming.ingest import deduplicated
 from parley.streaming.snapshots import read_latest, start_snapshot_aggregation
 from parley.streaming.source import read_feed_stream, use_rocksdb_state
@@ -76,7 +75,7 @@ def _summary_aggs():
     flagged = m & F.coalesce(F.col("chatStartedByMessage"), F.lit(False)) & roles.has_role()
     stage = F.max(F.when(m, F.struct(F.col(TS).alias("t"), F.col("orderStage").alias("s"))))
     return [
-        F.count_if(m).alias("n_msgs"),
+        F.count(F.lit(1)).alias("n_rows"),
         F.min(F.when(courier, F.col(TS))).alias("first_courier_message"),
         F.min(F.when(customer, F.col(TS))).alias("first_customer_message"),
         F.count_if(courier).alias("n_courier"),
@@ -85,24 +84,50 @@ def _summary_aggs():
         F.min(ts).alias("conversation_started_at"),
         F.max(ts).alias("last_message_time"),
         stage.getField("s").alias("last_message_order_stage"),
-        # Order rows: the list keeps null cities and repeated rows (the weight).
-        F.collect_list(F.when(~m, F.struct(F.col("cityCode").alias("c")))).alias("cities"),
     ]
 
 
-def _summary_rows(batch: DataFrame) -> DataFrame:
-    """Summary rows of the orders updated in a micro-batch (those with a message and an order row)."""
-    has_both = (F.col("n_msgs") > 0) & (F.size("cities") > 0)
-    x = batch.where(has_both).select("*", F.explode(F.array_distinct("cities")).alias("city"))
-    k = F.size(F.filter("cities", lambda c: c.eqNullSafe(F.col("city"))))
+PARTS_SCHEMA = T.StructType(
+    [
+        T.StructField("order_id", T.LongType()),
+        T.StructField("is_msg", T.BooleanType()),
+        T.StructField("city_code", T.StringType()),
+        T.StructField("n_rows", T.LongType()),
+        T.StructField("first_courier_message", T.TimestampType()),
+        T.StructField("first_customer_message", T.TimestampType()),
+        T.StructField("n_courier", T.LongType()),
+        T.StructField("n_customer", T.LongType()),
+        T.StructField("starter_sender", T.StringType()),
+        T.StructField("conversation_started_at", T.TimestampType()),
+        T.StructField("last_message_time", T.TimestampType()),
+        T.StructField("last_message_order_stage", T.StringType()),
+    ]
+)
+
+
+def start_live_summary(spark: SparkSession, landing: str, output: str, checkpoint: str,
+                       max_files_per_trigger: int | None = 1, **trigger) -> StreamingQuery:
+    """Keep the conversation summary of the streamed feed in ``output``.
+
+    The state has one row for an order's messages and one for each of its
+    cities, which counts the order rows, so repeats do not make it grow.
+    """
+    keys = [F.col("orderId").alias("order_id"), F.col("is_msg"), F.col("cityCode").alias("city_code")]
+    return _start(spark, landing, max_files_per_trigger, _tagged, keys, _summary_aggs(), output, checkpoint, None, **trigger)
+
+
+def read_live_summary(spark: SparkSession, output: str) -> DataFrame:
+    """The summary as of the last batch: orders with both a message and an order row."""
+    parts = read_latest(spark, output, PARTS_SCHEMA, ["order_id", "is_msg", "city_code"])
+    cities = parts.where(~F.col("is_msg")).select("order_id", "city_code", F.col("n_rows").alias("k"))
     delay = F.abs(timeutil.whole_seconds_between("first_customer_message", "first_courier_message"))
-    return x.select(
-        F.col("orderId").alias("order_id"),
-        F.col("city").getField("c").alias("city_code"),
+    return parts.where("is_msg").drop("is_msg", "city_code", "n_rows").join(cities, "order_id").select(
+        "order_id",
+        "city_code",
         "first_courier_message",
         "first_customer_message",
-        (F.col("n_courier") * k).alias("num_messages_courier"),
-        (F.col("n_customer") * k).alias("num_messages_customer"),
+        (F.col("n_courier") * F.col("k")).alias("num_messages_courier"),
+        (F.col("n_customer") * F.col("k")).alias("num_messages_customer"),
         roles.starter_label(F.col("starter_sender")).alias("first_message_by"),
         "conversation_started_at",
         delay.alias("first_responsetime_delay_seconds"),
@@ -111,17 +136,6 @@ def _summary_rows(batch: DataFrame) -> DataFrame:
     )
 
 
-def start_live_summary(spark: SparkSession, landing: str, output: str, checkpoint: str,
-                       max_files_per_trigger: int | None = 1, **trigger) -> StreamingQuery:
-    """Keep the conversation summary of the streamed feed in ``output``."""
-    return _start(spark, landing, max_files_per_trigger, _tagged, [F.col("orderId")], _summary_aggs(),
-                  output, checkpoint, _summary_rows, **trigger)
-
-
-def read_live_summary(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, output, SUMMARY_SCHEMA, ["order_id"]).select(*SUMMARY_COLUMNS)
-
-
 # --- current stage per order ------------------------------------------------
 
 STAGE_SCHEMA = T.StructType(
