@@ -1,7 +1,7 @@
 """Licences named or quoted in texts, recognised sentence by sentence.
 
-Each sentence of a text is brought to a plain form and looked up among known
-licence sentences. What remains of a text is a short sequence of sentence
+A text is brought to a plain form and searched for known licence sentences,
+whether they stand on one line or are wrapped over several. What remains of a text is a short sequence of sentence
 identifiers, which is matched against ordered rules: a rule holds when its
 identifiers appear in that order, whatever stands between. Longer rules come
 first, so a quoted BSD text with three clauses isn't taken for one with two.
@@ -62,16 +62,28 @@ RULES = [
 ]
 
 
-def sentences(text: Column) -> Column:
-    """Sentences of a whole text in plain form."""
-    plain = F.regexp_replace(F.lower(text), r"[^a-z0-9.;:\n]+", " ")
-    return F.transform(F.split(plain, r"\s*(?:(?<!identifier)[.;:]+(?:\s+|$)|\n)\s*"), lambda s: F.trim(F.replace(s, F.lit("identifier: "), F.lit("identifier "))))
+#: Between two words of a sentence: a space or one line break, with the comment mark of the next line.
+_BETWEEN = r"(?: ?\n[ ;:]*| )"
+#: Any known sentence from the beginning of a line or sentence to the end of one; the longest goes first.
+_KNOWN = (
+    r"(?:^|\n|[.;:][ \n]) ?("
+    + "|".join(
+        p.replace(".", r"\.").replace(" ", _BETWEEN)
+        for p in sorted((p for plain in SENTENCES.values() for p in plain), key=len, reverse=True)
+    )
+    + r")(?= ?(?:\n|\z|[.;:]+(?:[ \n]|\z)))"
+)
 
 
 def sentence_ids(text: Column) -> Column:
-    """Identifiers of the known licence sentences of a whole text, in order."""
-    known = F.create_map(*[F.lit(x) for name, plain in SENTENCES.items() for p in plain for x in (p, name)])
-    return F.filter(F.transform(sentences(text), lambda s: F.get(F.array(F.element_at(known, s)), F.lit(0))), lambda x: x.isNotNull())
+    """Identifiers of the known licence sentences of a whole text, in order.
+
+    A sentence may be wrapped over lines, as in licence files and source
+    headers, but not run across an empty line.
+    """
+    names = F.create_map(*[F.lit(x) for name, plain in SENTENCES.items() for p in plain for x in (p, name)])
+    plain = F.replace(F.regexp_replace(F.lower(text), r"[^a-z0-9.;:\n]+", " "), F.lit("identifier: "), F.lit("identifier "))
+    return F.transform(F.regexp_extract_all(plain, F.lit(_KNOWN), F.lit(1)), lambda s: F.element_at(names, F.regexp_replace(s, _BETWEEN, " ")))
 
 
 def licences(ids: Column) -> Column:
