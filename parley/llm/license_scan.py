@@ -107,8 +107,5 @@ def scan(docs: DataFrame) -> DataFrame:
     lists. Repeated sentences stay repeated in ``sentence_ids``; licences are
     listed once.
     """
-    # Few texts have a word that every known sentence has one of; only those are taken apart.
-    relevant = F.lower("text").rlike("licen[sc]e|permission|warrant|redistribution|neither the name")
-    ids = F.when(relevant, sentence_ids(F.col("text"))).otherwise(F.array().cast("array<string>"))
-    found = docs.select("doc_id", F.coalesce(ids, F.array().cast("array<string>")).alias("sentence_ids"))
+    found = docs.select("doc_id", F.coalesce(sentence_ids(F.col("text")), F.array().cast("array<string>")).alias("sentence_ids"))
     return found.select("doc_id", licences(F.col("sentence_ids")).alias("licences"), "sentence_ids")

@@ -123,3 +123,9 @@ def test_wrapped_licence_texts(documents):
             cases["".join(f"{mark}{line}\n" for line in text.splitlines())] = name
     got = {r.doc_id: r.licences for r in license_scan.scan(documents(list(cases))).collect()}
     assert [got[i] for i in range(len(cases))] == [[name] for name in cases.values()]
+
+
+def test_every_known_sentence_is_found(documents):
+    known = [(p, name) for name, plain in license_scan.SENTENCES.items() for p in plain]
+    got = {r.doc_id: r.sentence_ids for r in license_scan.scan(documents([f"Fine.\n{p.capitalize()}.\nEnd" for p, _ in known])).collect()}
+    assert [got[i] for i in range(len(known))] == [[name] for _, name in known]
