@@ -20,6 +20,8 @@ only the suspects that the machine itself finds insulting stay.
 """
 
 import re
+from collections.abc import Iterator
+from itertools import combinations
 from math import ceil, log
 
 import numpy as np
@@ -31,8 +33,8 @@ from parley.llm.store import labelled_sample
 
 LETTERS = 32
 DECAY = 0.7
-#: Offsets of the second to fourth letter of a subsequence from its first.
-GAPS = [(1, 2, 3), (1, 2, 4), (1, 3, 4), (2, 3, 4)]
+#: The last letter of a subsequence stands at most so far from its first; what spans more weighs under DECAY**SPAN.
+SPAN = 12
 LANDMARKS = 500
 MAX_TRAINING_DOCS = 24_000
 #: How likely a suspect's documents may be toxic by chance alone.
@@ -46,7 +48,7 @@ _CACHE_SIZE = 300_000
 _DROP = bytes(c for c in range(128) if not (chr(c).isalnum() or chr(c) in " \t\n\r\v\f"))
 _SPACED = re.compile(rb"(?<![^\s])((?:[A-Za-z]\s){3,}[A-Za-z])(?![^\s])")
 #: Byte -> letter code: a-z 1-26, digits 27, other scripts 28-30; 31 marks a word's beginning.
-_CODE = np.zeros(256, np.int64)
+_CODE = np.zeros(256, np.int32)
 _CODE[97:123] = np.arange(1, 27)
 _CODE[48:58] = 27
 _CODE[128:] = 28 + np.arange(128) % 3
@@ -61,20 +63,29 @@ def words_of(text: str | None) -> set[bytes]:
     return {w for w in words if len(w) > 2}
 
 
-def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-    """(word index, letters as one number, weight) of every subsequence; the weights of a word have norm 1."""
+def _by_span(words: list[bytes]) -> Iterator[tuple[np.ndarray, np.ndarray, float]]:
+    """(word index of each first letter, letters as one number, weight) of all subsequences, one span after the other.
+
+    The letters have a row for each way to place the two inner ones.
+    """
     lengths = np.array([len(w) + 1 for w in words])
     codes = _CODE[np.frombuffer(b"".join(b"\0" + w for w in words), np.uint8)]
-    codes[np.cumsum(lengths) - lengths] = LETTERS - 1
+    ends = np.cumsum(lengths)
+    codes[ends - lengths] = LETTERS - 1
     owner = np.repeat(np.arange(len(words)), lengths)
-    parts = []
-    for gaps in GAPS:
-        last = gaps[-1]
-        at = np.flatnonzero(owner[last:] == owner[: len(owner) - last])
-        what = codes[at]
-        for g in gaps:
-            what = what * LETTERS + codes[at + g]
-        parts.append((owner[at], what, np.full(len(at), DECAY**last)))
+    after = ends[owner] - np.arange(len(codes))
+    for last in range(3, min(SPAN, lengths.max() - 1) + 1):
+        second, third = np.array(list(combinations(range(1, last), 2))).T
+        places = np.flatnonzero(after > last)
+        for at in np.array_split(places, len(places) // 50_000 + 1):  # a single word may have millions of letters
+            inner = codes[at + np.arange(last)[:, None]]
+            what = (inner[0] * LETTERS**3 + codes[at + last]) + inner[second] * LETTERS**2 + inner[third] * LETTERS
+            yield owner[at], what, DECAY**last
+
+
+def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    """(word index, letters as one number, weight) of every subsequence; the weights of a word have norm 1."""
+    parts = [(np.tile(who, len(what)), what.ravel(), np.full(what.size, weight)) for who, what, weight in _by_span(words)]
     who, what, weight = (np.concatenate(x) for x in zip(*parts))
     norm = np.sqrt(np.bincount(who, weight**2, minlength=len(words)))
     return who, what, weight / norm[who]
@@ -82,10 +93,15 @@ def subsequences(words: list[bytes]) -> tuple[np.ndarray, np.ndarray, np.ndarray
 
 def margins(words: list[bytes], table: np.ndarray) -> np.ndarray:
     """The machine's output for each word (without its bias)."""
-    if not words:
-        return np.zeros(0)
-    who, what, weight = subsequences(words)
-    return np.bincount(who, weight * table[what], minlength=len(words))
+    out = [np.zeros(0)]
+    for i in range(0, len(words), 1000):
+        part = words[i : i + 1000]
+        total, squares = np.zeros(len(part)), np.zeros(len(part))
+        for who, what, weight in _by_span(part):
+            total += np.bincount(who, weight * table[what].sum(axis=0), minlength=len(part))
+            squares += np.bincount(who, minlength=len(part)) * (len(what) * weight**2)
+        out.append(total / np.sqrt(squares))
+    return np.concatenate(out)
 
 
 class _Landmarks:
@@ -101,8 +117,8 @@ class _Landmarks:
 
     def kernel(self, words: list[bytes]) -> np.ndarray:
         out = np.zeros((len(words), self.rows.shape[1]), np.float32)
-        for i in range(0, len(words), 1000):
-            who, what, weight = subsequences(words[i : i + 1000])
+        for i in range(0, len(words), 100):
+            who, what, weight = subsequences(words[i : i + 100])
             column = self.column[what]
             shared = np.flatnonzero(column < len(self.letters))
             shared = shared[np.argsort(who[shared], kind="stable")]
@@ -132,9 +148,11 @@ def _svm(x: np.ndarray, y: np.ndarray, weight: np.ndarray, c: float = 30.0) -> n
     return w
 
 
-def _with_inserted(word: bytes, rng: np.random.Generator) -> bytes:
-    at = int(rng.integers(1, len(word)))
-    return word[:at] + bytes([int(rng.integers(97, 123))]) + word[at:]
+def _with_inserted(word: bytes, n: int, rng: np.random.Generator) -> bytes:
+    for _ in range(n):
+        at = int(rng.integers(1, len(word)))
+        word = word[:at] + bytes([int(rng.integers(97, 123))]) + word[at:]
+    return word
 
 
 def train(suspects: dict[bytes, int], clean: list[bytes], rounds: int = 5) -> tuple[np.ndarray, float]:
@@ -142,11 +160,11 @@ def train(suspects: dict[bytes, int], clean: list[bytes], rounds: int = 5) -> tu
 
     ``suspects`` has the number of toxic documents with each word; the more,
     the more a word weighs. After each round the suspects that look clean
-    leave, and the clean words that look most insulting join. Copies with an
-    inserted letter teach the machine to see through such disguises.
+    leave, and the clean words that look most insulting join. Copies with one
+    to three inserted letters teach the machine to see through such disguises.
     """
     rng = np.random.default_rng(0)
-    spoiled = {_with_inserted(w, rng): n / 2 for w, n in suspects.items() for _ in range(3) if len(w) > 3}
+    spoiled = {_with_inserted(w, k, rng): n / 2 for w, n in suspects.items() for k in (1, 2, 3) if len(w) > 3}
     given = suspects | {w: n for w, n in spoiled.items() if w not in suspects}
     words, support = list(given), np.minimum(np.array(list(given.values()), np.float64), 50) / 50
     half = LANDMARKS // 2
@@ -156,8 +174,8 @@ def train(suspects: dict[bytes, int], clean: list[bytes], rounds: int = 5) -> tu
     root = (vectors[:, keep] / np.sqrt(values[keep])).astype(np.float32)
     toxic, used = marks.kernel(words) @ root, np.ones(len(words), bool)
     chosen = np.arange(min(ROUND_WORDS, len(clean)))
+    ordinary = marks.kernel([clean[j] for j in chosen]) @ root
     for i in range(rounds):
-        ordinary = marks.kernel([clean[j] for j in chosen]) @ root
         x = np.concatenate([toxic[used], ordinary])
         y = np.concatenate([np.ones(used.sum()), -np.ones(len(ordinary))])
         weight = np.concatenate([support[used] * len(ordinary) / support[used].sum() / 4, np.ones(len(ordinary))])
@@ -167,7 +185,8 @@ def train(suspects: dict[bytes, int], clean: list[bytes], rounds: int = 5) -> tu
         looks_toxic = toxic @ w[:-1] + w[-1] > 0
         used = looks_toxic if looks_toxic.any() else used
         hardest = np.argsort(-margins(clean, table), kind="stable")[:ROUND_WORDS]
-        chosen = np.union1d(chosen, hardest)
+        new = np.setdiff1d(hardest, chosen)
+        chosen, ordinary = np.concatenate([chosen, new]), np.concatenate([ordinary, marks.kernel([clean[j] for j in new]) @ root])
     return table, float(w[-1])
 
 

@@ -88,6 +88,18 @@ def test_toxicity_sees_through_inserted_letters(spark, odd):
     assert toxicity.fit(docs, labels.where("label = 0"), "label") is None
 
 
+def test_toxicity_sees_through_several_inserted_letters():
+    rng = random.Random(5)
+    clean = sorted(toxicity.words_of(" ".join(_text(rng, lang, 2000) for lang in "xyz")))
+    rng.shuffle(clean)
+    bad = [b"blorgwit", b"dunfpaz", b"glimphod", b"idiot"]
+    table, _ = toxicity.train(dict.fromkeys(bad, 50), clean)
+    disguised = [b"bloxxrgwit", b"blxorxgwxit", b"duxnfxpaz", b"dunxxxfpaz", b"glixxmphxod", b"idxxiot", b"ixdxixoxt"]
+    assert toxicity.margins(disguised, table).min() > np.quantile(toxicity.margins(clean, table), 0.99)
+    letters = [set(toxicity.subsequences([w])[1].tolist()) for w in (b"idiot", b"idxxiot", b"ixdxixoxt", b"ixxdxxixxoxxt")]
+    assert all(letters[0] & other for other in letters[1:])
+
+
 def test_secrets_of_known_and_unknown_form(spark):
     # All credentials here are made up for the test.
     rng = random.Random(4)
