@@ -15,9 +15,9 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 BUCKETS = 2048
-#: Training documents taken per language, about; the whole fit is bounded by this times MAX_LANGUAGES.
+#: Training documents taken per language, about; fewer where all languages together would have more than TRAINING_DOCS.
 DOCS_PER_LANGUAGE = 500
-MAX_LANGUAGES = 200
+TRAINING_DOCS = 100_000
 ROUNDS = 150
 #: Best and second-best language closer than this in score: ambiguous.
 AMBIGUOUS_GAP = 0.2
@@ -68,20 +68,24 @@ def train(texts: list[str], langs: list[str]) -> dict:
 
 
 def fit(docs: DataFrame) -> dict | None:
-    """Learn from a bounded sample of the documents with a text and a language; None without any."""
+    """Learn every language from a bounded sample of the documents with a text and a language; None without any."""
     known = docs.select("doc_id", "text", "lang").dropna(subset=["text", "lang"])
-    counts = known.groupBy("lang").count().orderBy(F.desc("count"), "lang").limit(MAX_LANGUAGES).collect()
+    known = known.withColumn("draw", F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)))
+    counts = known.groupBy("lang").agg(F.count(F.lit(1)).alias("n"), F.min("draw").alias("least")).collect()
     if not counts:
         return None
-    rate = F.create_map(*[F.lit(x) for r in counts for x in (r["lang"], min(1.0, DOCS_PER_LANGUAGE / r["count"]))])
-    chosen = F.pmod(F.xxhash64("doc_id", F.lit(3)), F.lit(1_000_000)) < rate[F.col("lang")] * 1_000_000
+    each = min(DOCS_PER_LANGUAGE, TRAINING_DOCS / len(counts))
+    # The least draw of a language always counts, so none is left without a document.
+    below = [(r["lang"], max(min(1.0, each / r["n"]) * 1_000_000, r["least"] + 1.0)) for r in counts]
+    limits = docs.sparkSession.createDataFrame(below, "lang string, below double")
+    chosen = known.join(F.broadcast(limits), "lang").where("draw < below").select("doc_id", "text", "lang")
 
     def learn(rows: pd.DataFrame) -> pd.DataFrame:
         rows = rows.sort_values("doc_id")
         m = train(list(rows["text"]), list(rows["lang"]))
         return pd.DataFrame({k: [m[k].tobytes()] for k in ("code", "w", "trust")} | {"names": [m["names"]]})
 
-    found = known.where(chosen).groupBy(F.lit(0).alias("all")).applyInPandas(
+    found = chosen.groupBy(F.lit(0).alias("all")).applyInPandas(
         learn, "code binary, w binary, trust binary, names array<string>"
     ).collect()
     if not found:

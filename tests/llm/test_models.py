@@ -68,6 +68,19 @@ def test_language_of_unseen_texts(spark, odd):
     assert docs.limit(1).select(language_id.predict(F.col("text"), alone).alias("p")).first().p.lang_pred == "x"
 
 
+def test_every_language_can_be_told(spark, monkeypatch):
+    rng = random.Random(6)
+    words = {f"l{i}": ["".join(rng.choices("abcdefghijklmnopqrstuvwxyz", k=5)) for _ in range(6)] for i in range(230)}
+    rows = [(n, " ".join(rng.choices(words[lang], k=40)), lang) for n, lang in enumerate(list(words) * 4)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, lang string")
+    model = language_id.fit(docs)
+    assert set(model["names"]) == set(words)
+    got = docs.select("lang", language_id.predict(F.col("text"), model).alias("p")).collect()
+    assert {r.lang for r in got if r.lang == r.p.lang_pred} == set(words)
+    monkeypatch.setattr(language_id, "TRAINING_DOCS", 230)
+    assert set(language_id.fit(docs)["names"]) == set(words)
+
+
 def test_toxicity_sees_through_inserted_letters(spark, odd):
     rng = random.Random(3)
     bad = ["blorgwit", "dunfpaz", "glimphod"]
