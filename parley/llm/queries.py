@@ -2,7 +2,7 @@
 
 Each function takes ``(spark, tables_dir)`` and reads whole tables:
 ``documents`` (doc_id, text, lang, source), ``labels`` (doc_id, quality,
-toxic) and ``benchmark`` (item_id, text). The tokeniser's vocabulary lies in the folder
+toxic), ``benchmark`` (item_id, text) and ``embeddings`` (vec_id, embedding). The tokeniser's vocabulary lies in the folder
 that the environment variable ``TOKENIZER_DIR`` names. Models learn from one part of the
 rows only; ``held_out`` marks the others.
 """
@@ -12,12 +12,14 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from parley.llm import bpe, decontaminate, language_id, license_scan, line_dedup, near_dup, quality_model, secret_scan, toxicity
+from parley.llm import bpe, decontaminate, language_id, lexical_search, license_scan, line_dedup, near_dup
+from parley.llm import quality_model, secret_scan, sharding, toxicity, whitening
 from parley.llm import quality_rules as rules
 
 VOCABULARY = "word_bpe_49k.json"
 #: Words per shingle and differing bits allowed between near-duplicate documents.
 SHINGLE, RADIUS = 4, 4
+SHARDS = 24
 
 
 def table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
@@ -111,3 +113,36 @@ def tokens(spark: SparkSession, tables_dir: str) -> DataFrame:
         "doc_id", F.floor(F.octet_length("e.ids") / 4).alias("n_tokens"),
         F.sha2("e.ids", 256).alias("ids_sha256"), F.sha2("e.decoded", 256).alias("decoded_sha256"),
     )
+
+
+def whitened_embeddings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every embedding along the eight leading directions of all, one row per direction."""
+    vectors = table(spark, tables_dir, "embeddings")
+    columns = "component int, n long, deviation long, whitened double, explained double, identity_error double"
+    model = whitening.fit(vectors)
+    if model is None:
+        return vectors.select("vec_id", *[F.lit(None).cast(c.split()[1]).alias(c.split()[0]) for c in columns.split(", ")]).limit(0)
+    usable = vectors.where(whitening.usable(F.col("embedding"), len(model.sums)))
+    rows = usable.select("vec_id", whitening.whiten(F.col("embedding"), model).alias("w"))
+    explained = F.array(*[F.lit(float(v)) for v in model.variances / model.total_variance]).cast("array<double>")
+    return rows.select("vec_id", "w.deviation", F.posexplode("w.whitened").alias("at", "whitened")).select(
+        "vec_id", (F.col("at") + 1).alias("component"), F.lit(model.n).cast("long").alias("n"), "deviation", "whitened",
+        F.get(explained, F.col("at")).alias("explained"), F.lit(model.identity_error).alias("identity_error"),
+    )
+
+
+def ranked_documents(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The 50 documents that best match each benchmark item."""
+    return lexical_search.search(table(spark, tables_dir, "documents"), table(spark, tables_dir, "benchmark"))
+
+
+def shards(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document's shard and slot in a shuffled corpus of equally many rows per shard."""
+    text = F.coalesce("text", F.lit(""))
+    rows = table(spark, tables_dir, "documents").select(
+        "doc_id", (F.octet_length(text) + 8).cast("long").alias("size"), F.crc32(text).alias("text_crc32")
+    )
+    placed = sharding.into_shards(rows, SHARDS, ["doc_id", "text_crc32"])
+    return placed.select(
+        "doc_id", "size", "text_crc32", F.lit("rows").alias("law"), "shard", "slot", F.lit(None).cast("int").alias("grown_shard")
+    )
