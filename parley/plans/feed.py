@@ -11,7 +11,6 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 
 from parley.operators import feed_reports as R
 from parley.operators import ingest
@@ -59,7 +58,7 @@ def ingest_feed(
     payload, reason) to the quarantine table, creating missing tables first.
     The decoded deliveries are persisted while the three tables are written
     so the payloads are parsed only once; a lost block is recomputed from
-    the feed. Re-running with the same ``batch_id`` replaces that batch.
+    the feed. A batch that is run again adds only what a stop kept out.
     """
     spark = feed.sparkSession
     batch_id = batch_id or f"feed-{uuid.uuid4().hex}"
@@ -82,10 +81,8 @@ def ingest_feed(
 
 def _written(spark: SparkSession, result: IngestResult, table: str) -> DataFrame:
     """Rows that ``result``'s batch wrote to ``table``, read back from storage."""
-    fields = list(warehouse.stored_schema(spark, result.warehouse, table).fields)
-    full = T.StructType(fields + [T.StructField(warehouse.BATCH, T.StringType())])
-    df = spark.read.schema(full).parquet(warehouse.table_dir(result.warehouse, table))
-    return df.where(F.col(warehouse.BATCH) == result.batch_id).select(*[f.name for f in fields])
+    rows = warehouse.read_with_batch(spark, result.warehouse, table)
+    return rows.where(F.col(warehouse.BATCH) == result.batch_id).drop(warehouse.BATCH)
 
 
 def feed_batch_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:

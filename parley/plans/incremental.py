@@ -13,19 +13,12 @@ from pyspark.sql import types as T
 
 from parley.operators import summary as S
 from parley.plans.feed import ingest_feed
-from parley.schemas import MESSAGES_TABLE, ORDERS_TABLE, SUMMARY_COLUMNS
-from parley.sources import warehouse
-from parley.sources.parquet_io import utc_micros_timestamps
+from parley.schemas import MESSAGES_TABLE, ORDERS_TABLE, SUMMARY_COLUMNS, SUMMARY_SCHEMA
+from parley.sources import latest, warehouse
 
 SUMMARY_TABLE = "chat_summary"
 
 
-def _read_with_batch(spark: SparkSession, target: str, table: str) -> DataFrame:
-    fields = list(warehouse.stored_schema(spark, target, table).fields)
-    full = T.StructType(fields + [T.StructField(warehouse.BATCH, T.StringType())])
-    return spark.read.schema(full).parquet(warehouse.table_dir(target, table))
-
-
 def ingest_then_summarize(spark: SparkSession, feed: DataFrame, target: str) -> DataFrame:
     """Append the feed's accepted rows to the warehouse tables, then summarise everything."""
     ingest_feed(feed, target)
@@ -39,8 +32,8 @@ def summary_changes(spark: SparkSession, target: str, batch_id: str) -> DataFram
     computed for those orders alone (a semi-join before aggregating), the
     "before" one from every other batch of the same immutable tables.
     """
-    msgs = _read_with_batch(spark, target, MESSAGES_TABLE)
-    ords = _read_with_batch(spark, target, ORDERS_TABLE)
+    msgs = warehouse.read_with_batch(spark, target, MESSAGES_TABLE)
+    ords = warehouse.read_with_batch(spark, target, ORDERS_TABLE)
     new_rows = F.col(warehouse.BATCH) == batch_id
     touched = msgs.where(new_rows).select("orderId").unionByName(ords.where(new_rows).select("orderId")).distinct()
     msgs_t = msgs.join(touched, "orderId", "left_semi")
@@ -65,72 +58,47 @@ def ingest_and_report_changes(spark: SparkSession, feed: DataFrame, target: str)
 
 # --- stored summary kept up to date batch by batch ----------------------------
 
-def summary_dir(target: str) -> str:
-    """Folder of the stored summary table of a warehouse."""
-    return f"{target.rstrip('/')}/{SUMMARY_TABLE}"
-
-
-def _versions(spark: SparkSession, target: str) -> tuple[list[int], list[int]]:
-    """(numbers of the complete versions of the stored summary, numbers of all begun ones)."""
-    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(summary_dir(target))
-    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
-    if not fs.exists(path):
-        return [], []
-    begun = [f.getPath() for f in fs.listStatus(path) if f.getPath().getName().startswith("v")]
-    number = lambda p: int(p.getName()[1:])
-    done = [number(p) for p in begun if fs.exists(p.suffix("/_SUCCESS"))]
-    return sorted(done), sorted(map(number, begun))
-
-
-def _write_version(df: DataFrame, target: str) -> None:
-    """Write a whole new version of the stored summary.
-
-    Spark marks a finished write by its last step, and readers take the
-    newest finished version, so they see the old summary or the new one and
-    a stopped write changes nothing. Older versions stay for running readers
-    and may be deleted when none is left.
-    """
-    _, begun = _versions(df.sparkSession, target)
-    with utc_micros_timestamps(df.sparkSession):
-        df.select(*SUMMARY_COLUMNS).write.parquet(f"{summary_dir(target)}/v{max(begun, default=0) + 1:09d}")
-
-
 def build_summary_table(spark: SparkSession, target: str) -> None:
     """Write the stored summary of the warehouse tables from scratch."""
-    _write_version(
-        S.summarize(warehouse.read(spark, target, MESSAGES_TABLE), warehouse.read(spark, target, ORDERS_TABLE)), target
+    columns = [*SUMMARY_SCHEMA.fields, T.StructField(latest.VERSION, T.LongType())]
+    warehouse.create_if_needed(spark, target, SUMMARY_TABLE, T.StructType(columns))
+    before = warehouse.manifest(spark, target, SUMMARY_TABLE).version
+    whole = S.summarize(warehouse.read(spark, target, MESSAGES_TABLE), warehouse.read(spark, target, ORDERS_TABLE))
+    numbered = whole.select(
+        *SUMMARY_COLUMNS, F.lit(before).cast("long").alias(latest.VERSION), F.lit("build").alias(warehouse.BATCH)
     )
+    warehouse.rewrite(spark, target, SUMMARY_TABLE, lambda _: numbered)
 
 
 def read_summary_table(spark: SparkSession, target: str) -> DataFrame:
-    """The newest complete version of the stored summary table of a warehouse."""
-    from parley.schemas import SUMMARY_SCHEMA
-
-    done, _ = _versions(spark, target)
-    if not done:
-        raise FileNotFoundError(f"no stored summary under {summary_dir(target)}")
-    return spark.read.schema(SUMMARY_SCHEMA).parquet(f"{summary_dir(target)}/v{done[-1]:09d}").select(*SUMMARY_COLUMNS)
+    """The current stored summary of a warehouse."""
+    return latest.read(spark, target, SUMMARY_TABLE, ["order_id"])
 
 
 def upsert_batch(spark: SparkSession, feed_batch: DataFrame, target: str, batch_id: str) -> None:
     """Append one feed batch to the chat tables and merge it into the stored summary.
 
-    The batch is written under its own id, so rerunning it replaces rather
-    than repeats it. The summary of the orders it touched is recomputed from
-    their whole history; the rows of all other orders are carried over into
-    the new version.
+    The summary of the orders that the batch touched is computed from their
+    whole history and stored as their newest state; nothing is written for
+    other orders. A batch that is run again after a stop does what was left
+    to do. If another batch is merged at the same time, the summary is
+    computed again, so it covers both.
     """
     ingest_feed(feed_batch, target, batch_id=batch_id)
-    msgs = _read_with_batch(spark, target, MESSAGES_TABLE)
-    ords = _read_with_batch(spark, target, ORDERS_TABLE)
-    this = F.col(warehouse.BATCH) == batch_id
-    touched = msgs.where(this).select("orderId").unionByName(ords.where(this).select("orderId")).distinct()
-    fresh = S.summarize(
-        msgs.join(touched, "orderId", "left_semi").drop(warehouse.BATCH),
-        ords.join(touched, "orderId", "left_semi").drop(warehouse.BATCH),
-    )
-    kept = read_summary_table(spark, target).join(touched.withColumnRenamed("orderId", "order_id"), "order_id", "left_anti")
-    _write_version(kept.select(*SUMMARY_COLUMNS).unionByName(fresh.select(*SUMMARY_COLUMNS)), target)
+    while True:
+        before = warehouse.manifest(spark, target, SUMMARY_TABLE)
+        if before.has(batch_id, 0):
+            return
+        msgs = warehouse.read_with_batch(spark, target, MESSAGES_TABLE)
+        ords = warehouse.read_with_batch(spark, target, ORDERS_TABLE)
+        this = F.col(warehouse.BATCH) == batch_id
+        touched = msgs.where(this).select("orderId").unionByName(ords.where(this).select("orderId")).distinct()
+        fresh = S.summarize(msgs.join(touched, "orderId", "left_semi"), ords.join(touched, "orderId", "left_semi"))
+        try:
+            latest.put(fresh.select(*SUMMARY_COLUMNS), target, SUMMARY_TABLE, ["order_id"], batch_id, expected=before.version)
+            return
+        except warehouse.Changed:
+            continue
 
 
 def split_feed(feed: DataFrame, n_batches: int) -> list[DataFrame]:

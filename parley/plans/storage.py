@@ -14,8 +14,9 @@ from parley.schemas import (
     SUMMARY_COLUMNS,
     SUMMARY_VIEW,
 )
-from parley.sources import jsonl, tables, warehouse, workspace
+from parley.sources import catalog, jsonl, tables, warehouse, workspace
 from parley.sources.parquet_io import utc_micros_timestamps
+from parley.streaming.ingest import start_catalog_ingest
 
 
 def jsonl_scan(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -65,23 +66,10 @@ def stream_publish(spark: SparkSession, tables_dir: str, watched: str | None = N
     return read_exported(spark, folders)
 
 
-# Spark SQL type names of the declared columns, for the catalogue listing.
-def describe_tables(spark: SparkSession, target: str) -> DataFrame:
-    """One row per column of the two chat tables of a warehouse, with Spark SQL type names."""
-    rows = []
-    for name in (MESSAGES_TABLE, ORDERS_TABLE):
-        schema = warehouse.stored_schema(spark, target, name)
-        for i, f in enumerate(schema.fields, start=1):
-            rows.append((name, i, f.name, f.dataType.simpleString()))
-    schema = T.StructType(
-        [
-            T.StructField("table_name", T.StringType()),
-            T.StructField("position", T.IntegerType()),
-            T.StructField("column_name", T.StringType()),
-            T.StructField("data_type", T.StringType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
+def _columns(spark: SparkSession, schemas: dict[str, T.StructType]) -> DataFrame:
+    """One row per column of each table, with Spark SQL type names."""
+    rows = [(t, i, f.name, f.dataType.simpleString()) for t, s in schemas.items() for i, f in enumerate(s.fields, start=1)]
+    return spark.createDataFrame(rows, "table_name string, position int, column_name string, data_type string")
 
 
 def create_if_needed(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
@@ -89,34 +77,28 @@ def create_if_needed(spark: SparkSession, tables_dir: str, target: str | None =
     target = target or workspace.fresh_folder(spark, "warehouse")
     warehouse.create_if_needed(spark, target, MESSAGES_TABLE, MESSAGE_SCHEMA)
     warehouse.create_if_needed(spark, target, ORDERS_TABLE, ORDER_SCHEMA)
-    return describe_tables(spark, target)
+    return _columns(spark, {t: warehouse.stored_schema(spark, target, t) for t in (MESSAGES_TABLE, ORDERS_TABLE)})
 
 
 def compact_messages(spark: SparkSession, target: str) -> DataFrame:
     """Rewrite ``chat_messages`` of warehouse ``target`` keeping each distinct row once.
 
-    Rows are equal when all nine columns are equal (nulls equal). The
-    distinct rows are written to a new folder next to the table, which then
-    takes the table's place by two renames; the old contents stay beside it
-    as a backup folder. When the table has no repeated rows nothing is
-    written, so a second run changes nothing. Returns the table's contents.
+    Rows are equal when all columns are equal (nulls equal). Readers see the
+    old rows or the new ones; batches that arrive meanwhile stay as they are.
+    When the table has no repeated rows nothing is written, so a second run
+    changes nothing. Returns the table's contents.
     """
-    import uuid
-
     current = warehouse.read(spark, target, MESSAGES_TABLE)
-    distinct = current.dropDuplicates()
-    n_rows = current.count()
-    n_distinct = distinct.count()
-    if n_rows == n_distinct:
-        return warehouse.read(spark, target, MESSAGES_TABLE)
-    tag = uuid.uuid4().hex
-    staging = f"{target.rstrip('/')}/_{MESSAGES_TABLE}.compact-{tag}"
-    warehouse.create_if_needed(spark, staging, MESSAGES_TABLE, MESSAGE_SCHEMA)
-    warehouse.append(distinct, staging, MESSAGES_TABLE, f"compact-{tag}")
-    warehouse.swap_in(spark, f"{staging}/{MESSAGES_TABLE}", warehouse.table_dir(target, MESSAGES_TABLE), tag)
+    if current.count() != current.distinct().count():
+        warehouse.rewrite(spark, target, MESSAGES_TABLE, lambda rows: rows.dropDuplicates(current.columns))
     return warehouse.read(spark, target, MESSAGES_TABLE)
 
 
+def merge_files(spark: SparkSession, target: str, fan_in: int = 8) -> int:
+    """Merge the small parts that many batches left in the chat tables, also while others write; returns the merges."""
+    return sum(warehouse.merge(spark, target, name, fan_in) for name in (MESSAGES_TABLE, ORDERS_TABLE))
+
+
 # Spark SQL of the summary over two table sources, for a view that re-reads
 # its sources on every query. Same rules as parley.operators.summary.
 SUMMARY_VIEW_SQL = """
@@ -194,24 +176,33 @@ def summary_partitioned_export(spark: SparkSession, tables_dir: str, target: str
 
 
 def create_catalog_tables(spark: SparkSession, database: str) -> DataFrame:
-    """Create the two chat tables in catalog database ``database`` unless they exist.
+    """Create the chat tables in catalog database ``database`` unless they exist.
 
-    Uses ``CREATE TABLE IF NOT EXISTS ... USING parquet`` with the declared
-    columns in order, so existing tables and their rows are left untouched.
-    Returns one row per column (table_name, position, column_name, data_type).
+    Existing tables and their rows are left untouched. Returns one row per
+    column of the two chat tables (table_name, position, column_name, data_type).
     """
-    rows = []
-    for name, schema in ((MESSAGES_TABLE, MESSAGE_SCHEMA), (ORDERS_TABLE, ORDER_SCHEMA)):
-        cols = ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
-        spark.sql(f"CREATE TABLE IF NOT EXISTS `{database}`.`{name}` ({cols}) USING parquet")
-        for i, f in enumerate(spark.table(f"`{database}`.`{name}`").schema.fields, start=1):
-            rows.append((name, i, f.name, f.dataType.simpleString()))
-    schema = T.StructType(
-        [
-            T.StructField("table_name", T.StringType()),
-            T.StructField("position", T.IntegerType()),
-            T.StructField("column_name", T.StringType()),
-            T.StructField("data_type", T.StringType()),
-        ]
-    )
-    return spark.createDataFrame(rows, schema)
+    catalog.create_if_needed(spark, database)
+    return _columns(spark, {t: spark.table(catalog.name_of(database, t)).schema for t in (MESSAGES_TABLE, ORDERS_TABLE)})
+
+
+def store_summary_view(spark: SparkSession, database: str, name: str = SUMMARY_VIEW) -> None:
+    """Keep the summary of the database's chat tables as a view that every session can query by name."""
+    sql = SUMMARY_VIEW_SQL.format(messages=catalog.name_of(database, MESSAGES_TABLE), orders=catalog.name_of(database, ORDERS_TABLE))
+    spark.sql(f"CREATE OR REPLACE VIEW {catalog.name_of(database, name)} AS {sql}")
+
+
+def load_catalog(streams: dict[str, DataFrame], database: str, checkpoints: str) -> None:
+    """Ingest payload streams, all at once, into the chat tables of a catalog database and store the summary view.
+
+    ``streams`` names each stream; its checkpoint is the folder of that name
+    under ``checkpoints``, from which a later call goes on. Returns when
+    everything that the streams hold by now is in the tables.
+    """
+    spark = next(iter(streams.values())).sparkSession
+    catalog.create_if_needed(spark, database)
+    store_summary_view(spark, database)
+    running = [
+        start_catalog_ingest(stream, database, f"{checkpoints.rstrip('/')}/{name}", name) for name, stream in streams.items()
+    ]
+    for query in running:
+        query.awaitTermination()

@@ -1,8 +1,8 @@
 """Locating and reading the chat tables in a folder.
 
-A folder of tables holds each table either as one Parquet file
-``<name>.parquet`` or as a Parquet folder ``<name>/`` (what the jobs of this
-library write). Paths go through Hadoop's FileSystem API, so local paths,
+A folder of tables holds each table as one Parquet file
+``<name>.parquet``, as a Parquet folder ``<name>/``, or in the form that the
+jobs of this library write (see :mod:`parley.sources.warehouse`). Paths go through Hadoop's FileSystem API, so local paths,
 HDFS and object stores all work.
 """
 
@@ -10,6 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
 
 from parley.schemas import MESSAGE_SCHEMA, MESSAGES_TABLE, ORDER_SCHEMA, ORDERS_TABLE
+from parley.sources import warehouse
 
 
 def _fs_exists(spark: SparkSession, path: str) -> bool:
@@ -35,8 +36,8 @@ def table_path(spark: SparkSession, root: str, name: str) -> str:
 
 def read_table(spark: SparkSession, root: str, name: str, schema: StructType | None = None) -> DataFrame:
     """Read table ``name`` from ``root``; with ``schema``, columns come in that order."""
-    reader = spark.read
-    df = reader.parquet(table_path(spark, root, name))
+    path = table_path(spark, root, name)
+    df = warehouse.read(spark, root, name) if _fs_exists(spark, f"{path}/_manifests") else spark.read.parquet(path)
     if schema is not None:
         df = df.select(*[df[f.name].cast(f.dataType).alias(f.name) for f in schema.fields])
     return df

@@ -1,76 +1,105 @@
-"""Append-only chat tables in a warehouse folder.
-
-Each table is a Parquet folder ``<warehouse>/<table>`` partitioned by an
-``ingest_batch`` text column. Every append writes one whole partition named
-after its batch and overwrites only that partition, so retrying a failed or
-repeated batch replaces its own rows instead of adding them twice. Readers
-drop the batch column and see the declared schema. A table's declared
-schema is kept next to its data in ``_schema.json`` (Spark's readers skip
-names starting with an underscore), so an empty table still has columns.
+"""Chat tables in a warehouse folder, safe for several writers at once.
+
+A table is a folder ``<warehouse>/<table>`` of Parquet parts, each written by
+one batch, and of manifests. A manifest lists the parts that make up the
+table, so whatever is not listed (half-written, merged or replaced parts)
+does not count. A writer first writes its part and then creates the next
+manifest, which only one writer can do; the others take the new manifest and
+try again. So readers see every finished batch once, never a table without
+rows or a part of a change, and no writer undoes another's work.
+
+The manifest also names the finished batches. A batch that is run again after
+a stop finds its name there and adds nothing, even if its rows lie in a merged
+part by then. Writers that number their batches, such as streams, need one
+entry for all of them.
+
+Parts that are no longer listed stay on disk for readers that began before;
+:func:`replaced_folders` lists them for deletion. Manifests lie in folders of a
+thousand, so finding the newest takes two short listings.
 """
 
 import json
+import math
+import uuid
+from collections import defaultdict
+from collections.abc import Callable
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from parley.schemas import MESSAGE_SCHEMA, MESSAGES_TABLE, ORDER_SCHEMA, ORDERS_TABLE
+from parley.sources import files
 from parley.sources.parquet_io import utc_micros_timestamps
 
+#: Column that holds the name of the batch a row came with; :func:`read` leaves it out.
 BATCH = "ingest_batch"
-SCHEMA_FILE = "_schema.json"
 
 CHAT_TABLES = {MESSAGES_TABLE: MESSAGE_SCHEMA, ORDERS_TABLE: ORDER_SCHEMA}
 
+_MANIFESTS, _PARTS = "_manifests", "parts"
+#: Parts beyond this size are not merged any further.
+LARGEST_PART = 64 << 30
 
-def _fs(spark: SparkSession, path: str):
-    jvm = spark.sparkContext._jvm
-    p = jvm.org.apache.hadoop.fs.Path(path)
-    return p, p.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+
+@dataclass(frozen=True)
+class Manifest:
+    """What a table consists of: parts (folder name to bytes) and finished batches (name to last number)."""
+
+    schema: T.StructType
+    parts: dict[str, int] = field(default_factory=dict)
+    done: dict[str, int] = field(default_factory=dict)
+    replaced: tuple[str, ...] = ()
+    version: int = 0
+
+    def has(self, batch: str, number: int) -> bool:
+        return self.done.get(batch, -1) >= number
 
 
 def table_dir(warehouse: str, table: str) -> str:
     return f"{warehouse.rstrip('/')}/{table}"
 
 
+def _part_dir(warehouse: str, table: str, part: str) -> str:
+    return f"{table_dir(warehouse, table)}/{_PARTS}/{part}"
+
+
+def manifest(spark: SparkSession, warehouse: str, table: str) -> Manifest | None:
+    """The table's newest manifest, or None when the table is missing."""
+    root = f"{table_dir(warehouse, table)}/{_MANIFESTS}"
+    for folder in reversed(files.names(spark, root)):
+        found = [n for n in files.names(spark, f"{root}/{folder}") if n.endswith(".json") and not n.startswith(".")]
+        if found:
+            text = json.loads(files.read_text(spark, f"{root}/{folder}/{found[-1]}"))
+            schema = T.StructType.fromJson(text["schema"])
+            return Manifest(schema, text["parts"], text["done"], tuple(text["replaced"]), int(found[-1][:-5]))
+    return None
+
+
+def _commit(spark: SparkSession, warehouse: str, table: str, change: Callable[[Manifest | None], Manifest | None]) -> bool:
+    """Switch the table to what ``change`` makes of its newest manifest; false if it makes nothing of it."""
+    while True:
+        now = manifest(spark, warehouse, table)
+        new = change(now)
+        if new is None:
+            return False
+        version = now.version + 1 if now else 1
+        text = {"schema": new.schema.jsonValue(), "parts": new.parts, "done": new.done, "replaced": new.replaced}
+        path = f"{table_dir(warehouse, table)}/{_MANIFESTS}/{version // 1000:09d}/{version:012d}.json"
+        if files.create_text(spark, path, json.dumps(text)):
+            return True
+
+
 def stored_schema(spark: SparkSession, warehouse: str, table: str) -> T.StructType | None:
     """The declared schema of an existing table, or None when it is missing."""
-    p, fs = _fs(spark, f"{table_dir(warehouse, table)}/{SCHEMA_FILE}")
-    if not fs.exists(p):
-        return None
-    stream = fs.open(p)
-    try:
-        reader = spark.sparkContext._jvm.java.io.BufferedReader(
-            spark.sparkContext._jvm.java.io.InputStreamReader(stream, "UTF-8")
-        )
-        lines = []
-        line = reader.readLine()
-        while line is not None:
-            lines.append(line)
-            line = reader.readLine()
-    finally:
-        stream.close()
-    return T.StructType.fromJson(json.loads("\n".join(lines)))
+    found = manifest(spark, warehouse, table)
+    return found.schema if found else None
 
 
 def create_if_needed(spark: SparkSession, warehouse: str, table: str, schema: T.StructType) -> bool:
     """Create an empty table with ``schema`` unless it exists. True if created."""
-    if stored_schema(spark, warehouse, table) is not None:
-        return False
-    d, fs = _fs(spark, table_dir(warehouse, table))
-    fs.mkdirs(d)
-    target, _ = _fs(spark, f"{table_dir(warehouse, table)}/{SCHEMA_FILE}")
-    tmp, _ = _fs(spark, f"{table_dir(warehouse, table)}/_schema.json.tmp")
-    out = fs.create(tmp, True)
-    try:
-        out.write(bytearray(schema.json().encode("utf-8")))
-    finally:
-        out.close()
-    # Rename so a reader never sees a half-written schema file.
-    if not fs.rename(tmp, target):
-        fs.delete(tmp, False)
-    return True
+    return _commit(spark, warehouse, table, lambda now: None if now else Manifest(schema))
 
 
 def ensure_chat_tables(spark: SparkSession, warehouse: str) -> None:
@@ -78,80 +107,138 @@ def ensure_chat_tables(spark: SparkSession, warehouse: str) -> None:
         create_if_needed(spark, warehouse, name, schema)
 
 
+def add_column(spark: SparkSession, warehouse: str, table: str, column: T.StructField) -> bool:
+    """Give a table another column, null in the rows it has; false if it has one of that name already."""
+
+    def wider(now: Manifest | None) -> Manifest | None:
+        if now is None:
+            raise FileNotFoundError(f"no table {table} in {warehouse}")
+        taken = {f.name.lower() for f in now.schema.fields}
+        return None if column.name.lower() in taken else replace(now, schema=T.StructType([*now.schema.fields, column]))
+
+    return _commit(spark, warehouse, table, wider)
+
+
+def read_with_batch(spark: SparkSession, warehouse: str, table: str, parts: list[str] | None = None) -> DataFrame:
+    """Rows of a table, or of some of its parts, plus the ``ingest_batch`` each came with."""
+    found = manifest(spark, warehouse, table)
+    if found is None:
+        raise FileNotFoundError(f"no table {table} in {warehouse}")
+    full = T.StructType([*found.schema.fields, T.StructField(BATCH, T.StringType())])
+    paths = [_part_dir(warehouse, table, p) for p in (found.parts if parts is None else parts)]
+    return spark.read.schema(full).parquet(*paths) if paths else spark.createDataFrame([], full)
+
+
 def read(spark: SparkSession, warehouse: str, table: str) -> DataFrame:
     """Current rows of a table, in its declared column order."""
-    schema = stored_schema(spark, warehouse, table)
-    if schema is None:
-        raise FileNotFoundError(f"no table {table} in {warehouse}")
-    full = T.StructType(schema.fields + [T.StructField(BATCH, T.StringType())])
-    df = spark.read.schema(full).parquet(table_dir(warehouse, table))
-    return df.select(*[f.name for f in schema.fields])
-
-
-def append(df: DataFrame, warehouse: str, table: str, batch_id: str) -> None:
-    """Write ``df`` as batch ``batch_id`` of the table, replacing any earlier
-    attempt of the same batch and leaving every other batch untouched."""
-    spark = df.sparkSession
-    schema = stored_schema(spark, warehouse, table)
-    if schema is None:
-        create_if_needed(spark, warehouse, table, df.schema)
-        schema = df.schema
-    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields]).withColumn(BATCH, F.lit(batch_id))
-    with utc_micros_timestamps(spark):
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(table_dir(warehouse, table))
-        )
-
-
-def batches(spark: SparkSession, warehouse: str, table: str) -> list[str]:
-    """Names of the batches stored in a table."""
-    d, fs = _fs(spark, table_dir(warehouse, table))
-    if not fs.exists(d):
-        return []
-    prefix = f"{BATCH}="
-    return sorted(
-        s.getPath().getName()[len(prefix):]
-        for s in fs.listStatus(d)
-        if s.isDirectory() and s.getPath().getName().startswith(prefix)
-    )
-
-
-def swap_in(spark: SparkSession, new_dir: str, table_path: str, tag: str) -> None:
-    """Put folder ``new_dir`` in place of ``table_path``; the old folder is kept
-    beside it as ``<table>.replaced-<tag>``. Each step is a single rename."""
-    old, fs = _fs(spark, table_path)
-    new, _ = _fs(spark, new_dir)
-    backup, _ = _fs(spark, f"{table_path.rstrip('/')}.replaced-{tag}")
-    if not fs.rename(old, backup):
-        raise OSError(f"could not move {table_path} aside")
-    if not fs.rename(new, old):
-        fs.rename(backup, old)
-        raise OSError(f"could not move {new_dir} into place")
-
-
-def append_by_column(df: DataFrame, warehouse_dir: str, table: str, batch_col: str) -> None:
-    """Like :func:`append`, with each row's batch taken from column ``batch_col``:
-    every batch present in ``df`` is replaced whole, other batches are kept."""
-    spark = df.sparkSession
-    schema = stored_schema(spark, warehouse_dir, table)
-    if schema is None:
-        create_if_needed(spark, warehouse_dir, table, df.drop(batch_col).schema)
-        schema = df.drop(batch_col).schema
-    rows = df.select(*[F.col(f.name).cast(f.dataType) for f in schema.fields], F.col(batch_col).alias(BATCH))
-    with utc_micros_timestamps(spark):
-        (
-            rows.write.mode("overwrite")
-            .option("partitionOverwriteMode", "dynamic")
-            .partitionBy(BATCH)
-            .parquet(table_dir(warehouse_dir, table))
-        )
-
-
-def read_with_batch(spark: SparkSession, warehouse_dir: str, table: str) -> DataFrame:
-    """Current rows of a table plus the ``ingest_batch`` each came from."""
-    fields = list(stored_schema(spark, warehouse_dir, table).fields)
-    full = T.StructType(fields + [T.StructField(BATCH, T.StringType())])
-    return spark.read.schema(full).parquet(table_dir(warehouse_dir, table))
+    return read_with_batch(spark, warehouse, table).drop(BATCH)
+
+
+def _write_part(rows: DataFrame, warehouse: str, table: str) -> tuple[str, int]:
+    part = uuid.uuid4().hex
+    folder = _part_dir(warehouse, table, part)
+    with utc_micros_timestamps(rows.sparkSession):
+        rows.write.parquet(folder)
+    return part, files.size(rows.sparkSession, folder)
+
+
+def append(df: DataFrame, warehouse: str, table: str, batch: str, number: int | None = None,
+           expected: int | None = None) -> bool:
+    """Add ``df`` to the table as one batch; false, with nothing added, if that batch is in it already.
+
+    ``number`` counts the batches that a writer named ``batch`` adds in turn;
+    one with a number up to its last is in the table already. Columns that
+    ``df`` lacks are null. ``expected`` is the manifest version that ``df`` was
+    computed from: if the table has changed since, :class:`Changed` is raised.
+    """
+    spark, last = df.sparkSession, 0 if number is None else number
+    create_if_needed(spark, warehouse, table, df.schema)
+    now = manifest(spark, warehouse, table)
+    if now.has(batch, last):
+        return False
+    label = batch if number is None else f"{batch}-{number:010d}"
+    columns = [(F.col(f.name) if f.name in df.columns else F.lit(None)).cast(f.dataType).alias(f.name) for f in now.schema.fields]
+    part, size = _write_part(df.select(*columns, F.lit(label).alias(BATCH)), warehouse, table)
+
+    def added(now: Manifest) -> Manifest | None:
+        if expected is not None and now.version != expected:
+            raise Changed(table)
+        return None if now.has(batch, last) else replace(now, parts={**now.parts, part: size}, done={**now.done, batch: last})
+
+    kept = False
+    try:
+        kept = _commit(spark, warehouse, table, added)
+    finally:
+        if not kept:
+            files.discard(spark, _part_dir(warehouse, table, part))
+    return kept
+
+
+class Changed(Exception):
+    """Another writer changed what a result was computed from."""
+
+
+def rewrite(spark: SparkSession, warehouse: str, table: str, change: Callable[[DataFrame], DataFrame],
+            parts: list[str] | None = None) -> None:
+    """Replace the table's rows by what ``change`` makes of them (with their ``ingest_batch``), in one step.
+
+    Batches that arrive meanwhile stay as they are. If another writer replaces
+    some of the rows first, it starts again with the new ones. With ``parts``
+    only their rows are replaced, and then :class:`Changed` is raised instead.
+    """
+    while True:
+        old = list(manifest(spark, warehouse, table).parts) if parts is None else parts
+        try:
+            return _replace(change(read_with_batch(spark, warehouse, table, old)), warehouse, table, old)
+        except Changed:
+            if parts is not None:
+                raise
+
+
+def _replace(rows: DataFrame, warehouse: str, table: str, old: list[str]) -> None:
+    spark = rows.sparkSession
+    part, size = _write_part(rows, warehouse, table)
+
+    def swapped(now: Manifest) -> Manifest:
+        if not now.parts.keys() >= set(old):
+            raise Changed(table)
+        kept = {p: s for p, s in now.parts.items() if p not in old}
+        gone = [p for p in (*now.replaced, *old) if files.exists(spark, _part_dir(warehouse, table, p))]
+        return replace(now, parts={**kept, part: size}, replaced=tuple(gone))
+
+    kept = False
+    try:
+        kept = _commit(spark, warehouse, table, swapped)
+    finally:
+        if not kept:
+            files.discard(spark, _part_dir(warehouse, table, part))
+
+
+def merge(spark: SparkSession, warehouse: str, table: str, fan_in: int = 8,
+          combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
+    """Merge parts of like size wherever there are ``fan_in`` of them; returns how many merges it took.
+
+    A merged part is about ``fan_in`` times as large, so a row is rewritten
+    only as often as the table has grown by that factor, and a table has few
+    parts however many batches it took. No row changes unless ``combine``
+    changes it. Batches may arrive, and others may merge, at the same time.
+    """
+    merges = 0
+    while True:
+        levels = defaultdict(list)
+        for part, size in manifest(spark, warehouse, table).parts.items():
+            if size < LARGEST_PART:
+                levels[int(math.log(max(size, 1 << 16), fan_in))].append(part)
+        full = [parts for _, parts in sorted(levels.items()) if len(parts) >= fan_in]
+        if not full:
+            return merges
+        try:
+            rewrite(spark, warehouse, table, combine, full[0])
+            merges += 1
+        except Changed:
+            continue  # another merge was faster
+
+
+def replaced_folders(spark: SparkSession, warehouse: str, table: str) -> list[str]:
+    """Folders whose rows were merged or replaced; delete them once no reader from before is left."""
+    return [f for p in manifest(spark, warehouse, table).replaced if files.exists(spark, f := _part_dir(warehouse, table, p))]

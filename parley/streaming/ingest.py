@@ -6,14 +6,16 @@ message rows, order rows and rejects to the warehouse tables. Exactly-once:
 * redelivered copies (same ``event_seq``) are dropped by streaming
   deduplication, whose state is saved in the checkpoint, so a copy arriving
   in a later batch, or after a restart, is still dropped;
-* each micro-batch is written as the table batch ``<name>-<batch id>``,
-  overwriting only that batch, so when Spark reruns a batch after a failure
-  it replaces its own rows instead of appending them again.
+* each micro-batch is appended under the stream's own id, which its
+  checkpoint keeps, and its number, so a batch that Spark runs again after a
+  failure adds nothing twice, and several streams can fill the same tables.
 
 With ``dedup="payload"`` a payload whose text equals, byte for byte, one seen
 earlier is dropped as well (keyed by its SHA-256, so state stays small).
 """
 
+from collections.abc import Callable
+
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -21,9 +23,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parley.operators import ingest
 from parley.schemas import MESSAGES_TABLE, ORDERS_TABLE, QUARANTINE_TABLE
-from parley.sources import warehouse
+from parley.sources import catalog, warehouse
 from parley.streaming.source import read_feed_stream, use_rocksdb_state
 
+#: Adds rows to a table as batch ``number`` of a writer, once: (rows, table, writer, number).
+Append = Callable[[DataFrame, str, str, int], object]
+
 DELIVERY = "delivery"
 PAYLOAD = "payload"
 
@@ -41,14 +46,19 @@ def deduplicated(stream: DataFrame, dedup: str | None = DELIVERY) -> DataFrame:
     raise ValueError(f"dedup must be '{DELIVERY}' or '{PAYLOAD}'")
 
 
-def _writer(target: str, name: str):
-    def write_batch(batch: DataFrame, batch_id: int) -> None:
-        bid = f"{name}-{batch_id:010d}"
+def stream_id(batch: DataFrame) -> str:
+    """Id of the streaming query that runs ``batch``; it stays the same as long as the checkpoint does."""
+    return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
+
+
+def _writer(append: Append, name: str):
+    def write_batch(batch: DataFrame, number: int) -> None:
+        writer = f"{name}-{stream_id(batch)}"
         prepared = ingest.prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
         try:
-            warehouse.append(ingest.message_rows(prepared), target, MESSAGES_TABLE, bid)
-            warehouse.append(ingest.order_rows(prepared), target, ORDERS_TABLE, bid)
-            warehouse.append(ingest.reject_rows(prepared, "event_seq"), target, QUARANTINE_TABLE, bid)
+            append(ingest.message_rows(prepared), MESSAGES_TABLE, writer, number)
+            append(ingest.order_rows(prepared), ORDERS_TABLE, writer, number)
+            append(ingest.reject_rows(prepared, "event_seq"), QUARANTINE_TABLE, writer, number)
         finally:
             prepared.unpersist()
 
@@ -97,15 +107,40 @@ def start_ingest(
     deduplicated by payload. The other arguments are those of
     :func:`start_feed_ingest`.
     """
-    spark = stream.sparkSession
+    warehouse.ensure_chat_tables(stream.sparkSession, target)
+
+    def append(rows: DataFrame, table: str, writer: str, number: int) -> None:
+        warehouse.append(rows, target, table, writer, number)
+
+    return _start(stream, append, checkpoint, name, dedup, available_now, processing_time)
+
+
+def start_catalog_ingest(
+    stream: DataFrame,
+    database: str,
+    checkpoint: str,
+    name: str = "stream",
+    dedup: str | None = DELIVERY,
+    available_now: bool = True,
+    processing_time: str | None = None,
+) -> StreamingQuery:
+    """Like :func:`start_ingest`, into the chat tables of catalog database ``database``."""
+    catalog.create_if_needed(stream.sparkSession, database)
+
+    def append(rows: DataFrame, table: str, writer: str, number: int) -> None:
+        catalog.append(rows, database, table, writer, number)
+
+    return _start(stream, append, checkpoint, name, dedup, available_now, processing_time)
+
+
+def _start(stream: DataFrame, append: Append, checkpoint: str, name: str, dedup: str | None,
+           available_now: bool, processing_time: str | None) -> StreamingQuery:
     stream = stream.withColumn("value", F.col("value").cast("string"))
     if "event_seq" not in stream.columns:
         stream = stream.withColumn("event_seq", F.lit(None).cast("long"))
         dedup = None if dedup == DELIVERY else dedup
-    use_rocksdb_state(spark)
-    warehouse.ensure_chat_tables(spark, target)
-    stream = deduplicated(stream, dedup)
-    writer = stream.writeStream.foreachBatch(_writer(target, name)).option("checkpointLocation", checkpoint)
+    use_rocksdb_state(stream.sparkSession)
+    writer = deduplicated(stream, dedup).writeStream.foreachBatch(_writer(append, name)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -10,7 +10,6 @@ order-insensitive and exactly-once.
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from parley.functions import roles, timeutil
@@ -28,10 +27,10 @@ def accepted_messages(stream: DataFrame) -> DataFrame:
     return ingest.message_rows(ingest.prepare(deduplicated(stream)))
 
 
-def _start(spark, landing, max_files, stream_fn, keys, aggs, output, checkpoint, finish=None, **trigger):
+def _start(spark, landing, max_files, stream_fn, keys, aggs, output, checkpoint, **trigger):
     use_rocksdb_state(spark)
     stream = stream_fn(read_feed_stream(spark, landing, max_files))
-    return start_snapshot_aggregation(stream, keys, aggs, output, checkpoint, finish, **trigger)
+    return start_snapshot_aggregation(stream, keys, aggs, output, checkpoint, **trigger)
 
 
 # --- live conversation summary ----------------------------------------------
@@ -87,24 +86,6 @@ def _summary_aggs():
     ]
 
 
-PARTS_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("is_msg", T.BooleanType()),
-        T.StructField("city_code", T.StringType()),
-        T.StructField("n_rows", T.LongType()),
-        T.StructField("first_courier_message", T.TimestampType()),
-        T.StructField("first_customer_message", T.TimestampType()),
-        T.StructField("n_courier", T.LongType()),
-        T.StructField("n_customer", T.LongType()),
-        T.StructField("starter_sender", T.StringType()),
-        T.StructField("conversation_started_at", T.TimestampType()),
-        T.StructField("last_message_time", T.TimestampType()),
-        T.StructField("last_message_order_stage", T.StringType()),
-    ]
-)
-
-
 def start_live_summary(spark: SparkSession, landing: str, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = 1, **trigger) -> StreamingQuery:
     """Keep the conversation summary of the streamed feed in ``output``.
@@ -112,13 +93,13 @@ def start_live_summary(spark: SparkSession, landing: str, output: str, checkpoin
     The state has one row for an order's messages and one for each of its
     cities, which counts the order rows, so repeats do not make it grow.
     """
-    keys = [F.col("orderId").alias("order_id"), F.col("is_msg"), F.col("cityCode").alias("city_code")]
-    return _start(spark, landing, max_files_per_trigger, _tagged, keys, _summary_aggs(), output, checkpoint, None, **trigger)
+    keys = {"order_id": F.col("orderId"), "is_msg": F.col("is_msg"), "city_code": F.col("cityCode")}
+    return _start(spark, landing, max_files_per_trigger, _tagged, keys, _summary_aggs(), output, checkpoint, **trigger)
 
 
 def read_live_summary(spark: SparkSession, output: str) -> DataFrame:
     """The summary as of the last batch: orders with both a message and an order row."""
-    parts = read_latest(spark, output, PARTS_SCHEMA, ["order_id", "is_msg", "city_code"])
+    parts = read_latest(spark, output, ["order_id", "is_msg", "city_code"])
     cities = parts.where(~F.col("is_msg")).select("order_id", "city_code", F.col("n_rows").alias("k"))
     delay = F.abs(timeutil.whole_seconds_between("first_customer_message", "first_courier_message"))
     return parts.where("is_msg").drop("is_msg", "city_code", "n_rows").join(cities, "order_id").select(
@@ -138,42 +119,22 @@ def read_live_summary(spark: SparkSession, output: str) -> DataFrame:
 
 # --- current stage per order ------------------------------------------------
 
-STAGE_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("last_message_time", T.TimestampType()),
-        T.StructField("current_stage", T.StringType()),
-        T.StructField("n_messages", T.LongType()),
-    ]
-)
-
 
 def start_stage_latest(spark: SparkSession, landing: str, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = 1, **trigger) -> StreamingQuery:
     """Keep each order's latest message time, current stage and message count."""
     aggs = [F.max(TS).alias("last_message_time"), latest_stage().alias("current_stage"),
             F.count(F.lit(1)).alias("n_messages")]
-    return _start(spark, landing, max_files_per_trigger, accepted_messages, [F.col("orderId").alias("order_id")],
-                  aggs, output, checkpoint, None, **trigger)
+    return _start(spark, landing, max_files_per_trigger, accepted_messages, {"order_id": F.col("orderId")},
+                  aggs, output, checkpoint, **trigger)
 
 
 def read_stage_latest(spark: SparkSession, output: str) -> DataFrame:
-    return read_latest(spark, output, STAGE_SCHEMA, ["order_id"])
+    return read_latest(spark, output, ["order_id"])
 
 
 # --- hourly volume ----------------------------------------------------------
 
-HOUR_ORDER_SCHEMA = T.StructType(
-    [
-        T.StructField("hour_start", T.TimestampType()),
-        T.StructField("orderId", T.LongType()),
-        T.StructField("n_messages", T.LongType()),
-        T.StructField("n_courier", T.LongType()),
-        T.StructField("n_customer", T.LongType()),
-        T.StructField("n_no_role", T.LongType()),
-    ]
-)
-
 
 def start_windowed_volume(spark: SparkSession, landing: str, output: str, checkpoint: str,
                           max_files_per_trigger: int | None = 1, **trigger) -> StreamingQuery:
@@ -195,12 +156,12 @@ def start_windowed_volume(spark: SparkSession, landing: str, output: str, checkp
     def timed(stream):
         return accepted_messages(stream).where(F.col(TS).isNotNull())
 
-    keys = [timeutil.utc_hour(TS).alias("hour_start"), F.col("orderId")]
-    return _start(spark, landing, max_files_per_trigger, timed, keys, aggs, output, checkpoint, None, **trigger)
+    keys = {"hour_start": timeutil.utc_hour(TS), "orderId": F.col("orderId")}
+    return _start(spark, landing, max_files_per_trigger, timed, keys, aggs, output, checkpoint, **trigger)
 
 
 def read_windowed_volume(spark: SparkSession, output: str) -> DataFrame:
-    per_order = read_latest(spark, output, HOUR_ORDER_SCHEMA, ["hour_start", "orderId"])
+    per_order = read_latest(spark, output, ["hour_start", "orderId"])
     return per_order.groupBy("hour_start").agg(
         F.sum("n_messages").alias("n_messages"),
         F.sum("n_courier").alias("n_courier"),
@@ -212,14 +173,6 @@ def read_windowed_volume(spark: SparkSession, output: str) -> DataFrame:
 
 # --- unanswered customer alerts ---------------------------------------------
 
-FIRSTS_SCHEMA = T.StructType(
-    [
-        T.StructField("order_id", T.LongType()),
-        T.StructField("first_customer_message", T.TimestampType()),
-        T.StructField("first_courier_message", T.TimestampType()),
-    ]
-)
-
 
 def start_unanswered_alerts(spark: SparkSession, landing: str, output: str, checkpoint: str,
                             max_files_per_trigger: int | None = 1, **trigger) -> StreamingQuery:
@@ -228,13 +181,13 @@ def start_unanswered_alerts(spark: SparkSession, landing: str, output: str, chec
         F.min(F.when(roles.is_customer(), F.col(TS))).alias("first_customer_message"),
         F.min(F.when(roles.is_courier(), F.col(TS))).alias("first_courier_message"),
     ]
-    return _start(spark, landing, max_files_per_trigger, accepted_messages, [F.col("orderId").alias("order_id")],
-                  aggs, output, checkpoint, None, **trigger)
+    return _start(spark, landing, max_files_per_trigger, accepted_messages, {"order_id": F.col("orderId")},
+                  aggs, output, checkpoint, **trigger)
 
 
 def read_unanswered_alerts(spark: SparkSession, output: str, threshold_seconds: int = 300) -> DataFrame:
     """Orders whose customer wrote first and no courier wrote within the threshold."""
-    firsts = read_latest(spark, output, FIRSTS_SCHEMA, ["order_id"])
+    firsts = read_latest(spark, output, ["order_id"])
     due = F.timestamp_micros(F.unix_micros("first_customer_message") + F.lit(threshold_seconds * 1_000_000))
     alerted = F.col("first_customer_message").isNotNull() & (
         F.col("first_courier_message").isNull() | (F.col("first_courier_message") > due)

@@ -1,58 +1,37 @@
-"""Incrementally maintained aggregates, kept durably as a snapshot log.
+"""Incrementally maintained aggregates, kept durably.
 
 A streaming ``groupBy`` in update mode emits, after each micro-batch, the
-new aggregate of every key the batch touched. Each batch's rows are written
-as partition ``snapshot=<batch id>`` of a Parquet folder, overwriting only
-that partition, so a rerun batch replaces itself. The current result is the
-newest snapshot row of every key. No watermark is set: nothing is too late,
-so a record arriving days after its key's other records still updates it.
+new aggregate of every key the batch touched. These rows are stored under the
+batch's number, and the newest row of every key is the current result (see
+:mod:`parley.sources.latest`). No watermark is set: nothing is too late, so a
+record arriving days after its key's other records still updates it.
 """
 
 from pyspark.sql import Column, DataFrame, SparkSession
-from pyspark.sql import functions as F
-from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
-from parley.sources.parquet_io import utc_micros_timestamps
 
-SNAPSHOT = "snapshot"
+from parley.sources import latest
+from parley.streaming.ingest import stream_id
 
-
-def _append_snapshot(output: str, finish):
-    def write(batch: DataFrame, batch_id: int) -> None:
-        rows = finish(batch) if finish is not None else batch
-        with utc_micros_timestamps(batch.sparkSession):
-            (
-                rows.withColumn(SNAPSHOT, F.lit(batch_id).cast("long"))
-                .write.mode("overwrite")
-                .option("partitionOverwriteMode", "dynamic")
-                .partitionBy(SNAPSHOT)
-                .parquet(output)
-            )
-
-    return write
+RESULTS = "results"
 
 
 def start_snapshot_aggregation(
     stream: DataFrame,
-    keys: list[Column],
+    keys: dict[str, Column],
     aggs: list[Column],
     output: str,
     checkpoint: str,
-    finish=None,
     available_now: bool = True,
     processing_time: str | None = None,
 ) -> StreamingQuery:
-    """Maintain ``stream.groupBy(keys).agg(aggs)`` and log each batch's updates to ``output``.
+    """Maintain ``stream.groupBy(keys).agg(aggs)`` in folder ``output``."""
+
+    def store(batch: DataFrame, number: int) -> None:
+        latest.put(batch, output, RESULTS, list(keys), stream_id(batch), number)
 
-    ``finish`` turns the updated aggregate rows into output rows (it may
-    drop or explode rows); it runs on each micro-batch.
-    """
-    agg = stream.groupBy(*keys).agg(*aggs)
-    writer = (
-        agg.writeStream.outputMode("update")
-        .foreachBatch(_append_snapshot(output, finish))
-        .option("checkpointLocation", checkpoint)
-    )
+    agg = stream.groupBy(*[c.alias(name) for name, c in keys.items()]).agg(*aggs)
+    writer = agg.writeStream.outputMode("update").foreachBatch(store).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
@@ -60,11 +39,6 @@ def start_snapshot_aggregation(
     return writer.start()
 
 
-def read_latest(spark: SparkSession, output: str, schema: T.StructType, keys: list[str]) -> DataFrame:
-    """Current result: for every key, the rows of its newest snapshot."""
-    full = T.StructType(list(schema.fields) + [T.StructField(SNAPSHOT, T.LongType())])
-    log = spark.read.schema(full).parquet(output)
-    newest = log.groupBy(*keys).agg(F.max(SNAPSHOT).alias(SNAPSHOT))
-    cond = [log[k].eqNullSafe(newest[k]) for k in keys] + [log[SNAPSHOT] == newest[SNAPSHOT]]
-    joined = log.join(newest, cond, "left_semi")
-    return joined.select(*[f.name for f in schema.fields])
+def read_latest(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:
+    """Current result: the newest row of every key."""
+    return latest.read(spark, output, RESULTS, keys)

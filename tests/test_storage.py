@@ -17,6 +17,13 @@ def _multiset(df):
     return Counter(tuple(_norm(x) for x in r) for r in df.collect())
 
 
+def _stored(spark, root, target):
+    """A warehouse that holds the chat tables of ``root``."""
+    warehouse.append(tables.messages(spark, root), target, MESSAGES_TABLE, "stored")
+    warehouse.append(tables.orders(spark, root), target, ORDERS_TABLE, "stored")
+    return target
+
+
 @pytest.mark.parametrize("folder", ["sf001", "odd_dir"])
 def test_export_then_decode_is_lossless(spark, request, tmp_path, folder):
     root = request.getfixturevalue(folder)
@@ -73,17 +80,16 @@ def test_partitioned_export_rerun_keeps_contents(spark, sf001, tmp_path):
 
 
 def test_view_sees_later_appends(spark, sf001, tmp_path):
-    target = str(tmp_path / "wh")
-    warehouse.ensure_chat_tables(spark, target)
-    warehouse.append(tables.messages(spark, sf001), target, MESSAGES_TABLE, "b1")
-    warehouse.append(tables.orders(spark, sf001), target, ORDERS_TABLE, "b1")
-    storage.register_summary_view(
-        spark, warehouse.table_dir(target, MESSAGES_TABLE), warehouse.table_dir(target, ORDERS_TABLE)
-    )
+    paths = [str(tmp_path / t) for t in (MESSAGES_TABLE, ORDERS_TABLE)]
+    msgs, ords, _ = feed.route_feed(tables.feed(spark, sf001))
+    for df, path in zip((tables.messages(spark, sf001), tables.orders(spark, sf001)), paths):
+        df.write.parquet(path)
+    storage.register_summary_view(spark, *paths)
     before = spark.table("customer_courier_conversations").count()
-    feed.ingest_feed(tables.feed(spark, sf001), target, batch_id="b2")
+    for df, path in zip((msgs, ords), paths):
+        df.write.mode("append").parquet(path)
     after = _multiset(spark.table("customer_courier_conversations"))
-    want = _multiset(summarize(warehouse.read(spark, target, MESSAGES_TABLE), warehouse.read(spark, target, ORDERS_TABLE)))
+    want = _multiset(summarize(*[spark.read.parquet(p) for p in paths]))
     assert after == want and sum(after.values()) != before
 
 
@@ -102,25 +108,56 @@ def test_upsert_equals_recompute_after_every_batch_and_rerun(spark, sf001, tmp_p
         assert _multiset(incremental.read_summary_table(spark, target)) == _multiset(full)
 
 
-def test_upsert_survives_a_write_that_stopped_half_way(spark, sf001, tmp_path):
-    target = str(tmp_path / "wh")
-    warehouse.ensure_chat_tables(spark, target)
-    warehouse.append(tables.messages(spark, sf001), target, MESSAGES_TABLE, "stored")
-    warehouse.append(tables.orders(spark, sf001), target, ORDERS_TABLE, "stored")
+def test_upsert_survives_a_stop_between_its_writes(spark, sf001, tmp_path, monkeypatch):
+    target = _stored(spark, sf001, str(tmp_path / "wh"))
     incremental.build_summary_table(spark, target)
     before = _multiset(incremental.read_summary_table(spark, target))
     batch = tables.feed(spark, sf001).where("event_seq % 2 = 0")
-    incremental.upsert_batch(spark, batch, target, "u")
-    # Leave the new version as a stop in the middle of the write would: some files, no mark of success.
-    newest = max((tmp_path / "wh" / "chat_summary").glob("v*"))
-    (newest / "_SUCCESS").unlink()
-    sorted(newest.glob("*.parquet"))[0].unlink()
+    with monkeypatch.context() as stop:
+        stop.setattr(incremental.latest, "put", lambda *a, **k: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            incremental.upsert_batch(spark, batch, target, "u")
     assert _multiset(incremental.read_summary_table(spark, target)) == before
     incremental.upsert_batch(spark, batch, target, "u")
     full = summarize(warehouse.read(spark, target, MESSAGES_TABLE), warehouse.read(spark, target, ORDERS_TABLE))
+    assert _multiset(incremental.read_summary_table(spark, target)) == _multiset(full) != before
+
+
+def test_a_small_upsert_writes_little(spark, sf01, tmp_path):
+    target = _stored(spark, sf01, str(tmp_path / "wh"))
+    incremental.build_summary_table(spark, target)
+    (whole,) = warehouse.manifest(spark, target, incremental.SUMMARY_TABLE).parts.values()
+    few = tables.feed(spark, sf01).orderBy("event_seq").limit(20)
+    incremental.upsert_batch(spark, few, target, "few")
+    written = min(warehouse.manifest(spark, target, incremental.SUMMARY_TABLE).parts.values())
+    assert written < whole / 10
+    full = summarize(warehouse.read(spark, target, MESSAGES_TABLE), warehouse.read(spark, target, ORDERS_TABLE))
     assert _multiset(incremental.read_summary_table(spark, target)) == _multiset(full)
 
 
+def test_a_batch_that_arrives_during_compaction_is_kept_and_a_rerun_adds_nothing(spark, sf001, tmp_path, monkeypatch):
+    target, batch = _stored(spark, sf001, str(tmp_path / "wh")), tables.feed(spark, sf001)
+    feed.ingest_feed(batch.where("event_seq % 2 = 0"), target, batch_id="before")
+    once = set(_multiset(warehouse.read(spark, target, MESSAGES_TABLE)))
+    write, late = warehouse._write_part, []
+
+    def while_writing(*args):
+        part = write(*args)
+        if not late:
+            late.append(1)
+            feed.ingest_feed(batch.where("event_seq % 2 = 1"), target, batch_id="meanwhile")
+        return part
+
+    monkeypatch.setattr(warehouse, "_write_part", while_writing)
+    storage.compact_messages(spark, target)
+    arrived = _multiset(feed.route_feed(batch.where("event_seq % 2 = 1"))[0])
+    want = Counter(once) + arrived
+    assert late and arrived and _multiset(warehouse.read(spark, target, MESSAGES_TABLE)) == want
+    for name, rest in (("before", 0), ("meanwhile", 1)):
+        feed.ingest_feed(batch.where(f"event_seq % 2 = {rest}"), target, batch_id=name)
+    assert _multiset(warehouse.read(spark, target, MESSAGES_TABLE)) == want
+
+
 def test_changes_after_ingest(spark, sf001, tmp_path):
     target = str(tmp_path / "wh")
     warehouse.ensure_chat_tables(spark, target)
@@ -136,12 +173,16 @@ def test_changes_after_ingest(spark, sf001, tmp_path):
     assert set(before) <= set(after)
 
 
-def test_backfill_resumes_without_repeating_files(spark, sf001, tmp_path):
+def test_backfill_resumes_without_repeating_files(spark, sf001, tmp_path, monkeypatch):
     lines = tables.archive_lines(spark, sf001)
     whole = str(tmp_path / "whole")
     backfill.backfill(spark, lines, whole, files_per_batch=5)
     stopped = str(tmp_path / "stopped")
     backfill.backfill(spark, lines, stopped, files_per_batch=1, max_batches=2)
+    with monkeypatch.context() as stop:  # a stop in the middle of a batch
+        stop.setattr(ingest, "order_rows", lambda *a: (_ for _ in ()).throw(KeyboardInterrupt))
+        with pytest.raises(KeyboardInterrupt):
+            backfill.backfill(spark, lines, stopped, files_per_batch=2)
     backfill.backfill(spark, lines, stopped, files_per_batch=3)
     backfill.backfill(spark, lines, stopped, files_per_batch=3)
     a = _multiset(backfill.backfilled_messages(spark, whole))

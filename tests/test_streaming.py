@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 from helpers import _norm
 from parley.operators import activity, conversation, ingest
 from parley.operators.summary import summarize
-from parley.plans import feed
+from parley.plans import feed, storage
 from parley.schemas import MESSAGES_TABLE, ORDERS_TABLE, QUARANTINE_TABLE
 from parley.sources import tables, warehouse
 from parley.streaming import ingest as stream_ingest
@@ -54,6 +54,24 @@ def test_stream_ingest_equals_batch_with_restart(spark, odd_feed_root, tmp_path)
     assert _multiset(warehouse.read(spark, target, QUARANTINE_TABLE)) == _multiset(rej)
 
 
+def test_two_streams_fill_the_same_tables(spark, odd_feed_root, tmp_path):
+    target = str(tmp_path / "wh")
+    deliveries = tables.feed(spark, odd_feed_root)
+    running = []
+    for part in range(2):
+        deliveries.where(f"event_seq % 2 = {part}").repartition(3).write.parquet(str(tmp_path / f"land{part}"))
+        running.append(stream_ingest.start_feed_ingest(spark, str(tmp_path / f"land{part}"), target, str(tmp_path / f"ck{part}")))
+    while any(query.isActive for query in running):
+        storage.merge_files(spark, target, fan_in=2)
+    for query in running:
+        query.awaitTermination()
+    storage.merge_files(spark, target, fan_in=2)
+    assert len(warehouse.manifest(spark, target, MESSAGES_TABLE).parts) < 6
+    msgs, ords, _ = feed.route_feed(deliveries)
+    assert _multiset(warehouse.read(spark, target, MESSAGES_TABLE)) == _multiset(msgs)
+    assert _multiset(warehouse.read(spark, target, ORDERS_TABLE)) == _multiset(ords)
+
+
 def test_payload_dedup_stream(spark, odd_feed_root, tmp_path):
     landing, ck, target = str(tmp_path / "land"), str(tmp_path / "ck"), str(tmp_path / "wh")
     for land in _land(spark, odd_feed_root, landing, waves=2):
@@ -116,8 +134,6 @@ def test_unanswered_alerts(spark, odd_feed_root, tmp_path):
 
 
 def test_published_rows_stream_back_into_equal_tables(spark, sf001, tmp_path):
-    from parley.plans import storage
-
     watched, ck, target = str(tmp_path / "watched"), str(tmp_path / "ck"), str(tmp_path / "wh")
     storage.stream_publish(spark, sf001, watched, rows_per_file=200)
     stream_ingest.start_feed_ingest(spark, watched, target, ck, max_files_per_trigger=3, fmt="text").awaitTermination()
