@@ -152,8 +152,10 @@ def append(df: DataFrame, warehouse: str, table: str, batch: str, number: int |
     computed from: if the table has changed since, :class:`Changed` is raised.
     """
     spark, last = df.sparkSession, 0 if number is None else number
-    create_if_needed(spark, warehouse, table, df.schema)
     now = manifest(spark, warehouse, table)
+    if now is None:
+        create_if_needed(spark, warehouse, table, df.schema)
+        now = manifest(spark, warehouse, table)
     if now.has(batch, last):
         return False
     label = batch if number is None else f"{batch}-{number:010d}"
