@@ -70,8 +70,8 @@ _NUMBERS = r'\G((?:[^"0-9-]++|"(?:[^"\\]++|\\.)*+")*+)(-?[0-9][0-9.eE+-]*+)'
 _REWRITTEN_NUMBER = r'"\s*:\s*(?:-0|-?[0-9]+[.eE])'
 
 
-def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``malformed``, ``keys`` and the ten known keys as text to ``df``.
+def decode_frame(df: DataFrame, value: str = "value", more: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``malformed``, ``keys`` and the ten known keys as text to ``df``, and any key of ``more`` as ``more_<key>``.
 
     Strings come back unescaped, numbers and booleans as written, objects and
     arrays as compact JSON; a key that is absent or JSON null gives null.
@@ -91,6 +91,7 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     projection that uses it several times, so nothing is parsed twice.
     """
     v = F.col(value)
+    fields = T.StructType([*_TEXT_FIELDS.fields, *[T.StructField(k, T.StringType()) for k in more]])
     staged = df.select(
         "*",
         F.from_json(F.concat(F.lit("["), v, F.lit("]")), _SKIP_ARRAY, STRICT_JSON).alias("__arr"),
@@ -104,8 +105,8 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
     quoted = F.regexp_replace(v, _NUMBERS, '$1"$2"')
     staged = staged.select(
         "*",
-        F.when(F.col("__valid"), F.from_json(v, _TEXT_FIELDS, STRICT_JSON)).alias("__fields"),
-        F.when(F.col("__valid") & v.rlike(_REWRITTEN_NUMBER), F.from_json(quoted, _TEXT_FIELDS, STRICT_JSON)).alias("__written"),
+        F.when(F.col("__valid"), F.from_json(v, fields, STRICT_JSON)).alias("__fields"),
+        F.when(F.col("__valid") & v.rlike(_REWRITTEN_NUMBER), F.from_json(quoted, fields, STRICT_JSON)).alias("__written"),
         F.when(F.col("__valid"), F.json_object_keys(v)).alias("keys"),
         (~F.col("__valid")).alias("malformed"),
     )
@@ -115,7 +116,8 @@ def decode_frame(df: DataFrame, value: str = "value") -> DataFrame:
         nested = plain.startswith("{") | plain.startswith("[")
         return F.when(F.col("__written").isNull() | nested, plain).otherwise(F.col("__written").getField(key))
 
-    return staged.select(*df.columns, "malformed", "keys", *[text(k).alias(k) for k in KNOWN_KEYS])
+    return staged.select(*df.columns, "malformed", "keys", *[text(k).alias(k) for k in KNOWN_KEYS],
+                         *[text(k).alias(f"more_{k}") for k in more])
 
 
 # --- typing of decoded text -------------------------------------------------

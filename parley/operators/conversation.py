@@ -129,18 +129,14 @@ def messages_with_recency(messages: DataFrame) -> DataFrame:
 
     Newest first means time descending with null times last, then stage
     descending with nulls last, then the other columns ascending with nulls
-    first. Positions are computed oldest-first (the exact reverse order) so
-    the bucket follows the sort, and then flipped.
+    first.
     """
     others = [c for c in MESSAGE_COLUMNS if c not in ("orderId", TS, "orderStage")]
-    oldest_first = [F.col(TS).asc_nulls_first(), F.col("orderStage").asc_nulls_first()] + [
-        F.col(c).desc_nulls_last() for c in others
-    ]
-    bucket = minute_bucket(TS)
-    pos = with_running_count(messages, ["orderId"], oldest_first, bucket, F.lit(True), "__pos")
-    n = pos.groupBy("orderId").agg(F.count(F.lit(1)).alias("__total"))
-    out = pos.join(n, "orderId")
-    return out.select(*MESSAGE_COLUMNS, (F.col("__total") - F.col("__pos") + 1).cast("int").alias("recency"))
+    newest_first = [F.col(TS).desc_nulls_last(), F.col("orderStage").desc_nulls_last()] + [F.col(c).asc_nulls_first() for c in others]
+    # Minutes count down, and rows without a time come after all of them.
+    bucket = F.coalesce(-minute_bucket(TS), F.lit(2**62))
+    ranked = with_running_count(messages, ["orderId"], newest_first, bucket, F.lit(True), "recency")
+    return ranked.select(*MESSAGE_COLUMNS, F.col("recency").cast("int"))
 
 
 def transcript_pages(messages: DataFrame, page_size: int = 100) -> DataFrame:

@@ -48,9 +48,9 @@ def one_per_delivery(feed: DataFrame, key: str = "event_seq") -> DataFrame:
     return feed.dropDuplicates()
 
 
-def decode(raw: DataFrame, value: str = "value") -> DataFrame:
-    """Add ``malformed``, ``keys`` and the ten known keys as text to ``raw``."""
-    return payload.decode_frame(raw, value)
+def decode(raw: DataFrame, value: str = "value", more: tuple[str, ...] = ()) -> DataFrame:
+    """Add ``malformed``, ``keys`` and the ten known keys as text to ``raw``, and any key of ``more`` as ``more_<key>``."""
+    return payload.decode_frame(raw, value, more)
 
 
 def _typed(key: str) -> Column:
@@ -109,9 +109,9 @@ def classify(typed: DataFrame) -> DataFrame:
     )
 
 
-def prepare(raw: DataFrame, value: str = "value") -> DataFrame:
+def prepare(raw: DataFrame, value: str = "value", more: tuple[str, ...] = ()) -> DataFrame:
     """Decode, type and classify in one narrow (shuffle-free) projection."""
-    return classify(apply_schema(decode(raw, value)))
+    return classify(apply_schema(decode(raw, value, more)))
 
 
 def message_value(key: str) -> Column:
@@ -122,11 +122,17 @@ def message_value(key: str) -> Column:
     return typed
 
 
+def raw_value(key: str) -> Column:
+    """Text of a field as the payload has it, with the default for an absent key."""
+    return F.when(_present(key), F.col(key)).otherwise(F.lit(ABSENT_DEFAULTS.get(key)).cast("string"))
+
+
 def message_rows(prepared: DataFrame, *keep: str) -> DataFrame:
-    """Accepted message rows: the nine message columns with their types,
-    after any ``keep`` columns of the input."""
+    """Accepted message rows: the nine message columns with their types, after any
+    ``keep`` columns of the input and before the further keys that were decoded."""
+    more = [F.col(c).alias(c.removeprefix("more_")) for c in prepared.columns if c.startswith("more_")]
     return prepared.where(F.col("is_message") & F.col("message_ok")).select(
-        *keep, *[message_value(k).alias(k) for k in MESSAGE_COLUMNS]
+        *keep, *[message_value(k).alias(k) for k in MESSAGE_COLUMNS], *more
     )
 
 

@@ -11,6 +11,7 @@ from dataclasses import dataclass
 from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql import types as T
 
 from parley.operators import feed_reports as R
 from parley.operators import ingest
@@ -63,7 +64,8 @@ def ingest_feed(
     spark = feed.sparkSession
     batch_id = batch_id or f"feed-{uuid.uuid4().hex}"
     warehouse.ensure_chat_tables(spark, target)
-    prepared = ingest.prepare(ingest.one_per_delivery(feed)).persist(StorageLevel.MEMORY_AND_DISK)
+    more = warehouse.adopted_keys(spark, target)
+    prepared = ingest.prepare(ingest.one_per_delivery(feed), more=more).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         msgs = ingest.message_rows(prepared)
         ords = ingest.order_rows(prepared)
@@ -85,6 +87,15 @@ def _written(spark: SparkSession, result: IngestResult, table: str) -> DataFrame
     return rows.where(F.col(warehouse.BATCH) == result.batch_id).drop(warehouse.BATCH)
 
 
+def adopt_message_field(spark: SparkSession, target: str, key: str) -> bool:
+    """Store another payload key as a text column of ``chat_messages`` from now on; false if it is stored already.
+
+    Rows stored before have null in it, and writers that know only the
+    declared columns go on. Whatever the key holds, no payload is refused for it.
+    """
+    return warehouse.add_column(spark, target, MESSAGES_TABLE, T.StructField(key, T.StringType()))
+
+
 def feed_batch_ingest(spark: SparkSession, tables_dir: str, target: str | None = None) -> DataFrame:
     """Ingest the whole feed into a warehouse; returns the message rows appended."""
     target = target or workspace.fresh_folder(spark, "warehouse")

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from parley.functions import roles, timeutil
 from parley.operators import conversation, ingest
 from parley.operators.summary import latest_stage
-from parley.schemas import MESSAGE_COLUMNS
+from parley.schemas import MESSAGE_COLUMNS, ORDER_COLUMNS
 from parley.sources import tables
 
 TS = "messageSentTime"
@@ -23,10 +23,10 @@ def _prepared(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def message_project(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid delivery projected to the nine message fields with absent-key
-    defaults, before the message filter (untyped fields that fail stay null)."""
+    """Every valid delivery projected to the nine message fields, with the defaults
+    for absent keys, as the payload's own text: what the message filter looks at."""
     p = _prepared(spark, tables_dir).where(~F.col("malformed"))
-    return p.select("event_seq", *[ingest.message_value(k).alias(k) for k in MESSAGE_COLUMNS])
+    return p.select("event_seq", *[ingest.raw_value(k).alias(k) for k in MESSAGE_COLUMNS])
 
 
 def message_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -36,10 +36,9 @@ def message_filter(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def order_project(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every valid delivery projected to (cityCode, orderId); an absent city becomes 'N/A'."""
+    """Every valid delivery projected to (cityCode, orderId) as the payload's own text; an absent city becomes 'N/A'."""
     p = _prepared(spark, tables_dir).where(~F.col("malformed"))
-    city = F.when(F.coalesce(F.array_contains("keys", "cityCode"), F.lit(False)), F.col("cityCode")).otherwise(F.lit("N/A"))
-    return p.select("event_seq", city.alias("cityCode"), F.col("_t_orderId").alias("orderId"))
+    return p.select("event_seq", *[ingest.raw_value(k).alias(k) for k in ORDER_COLUMNS])
 
 
 def order_filter(spark: SparkSession, tables_dir: str) -> DataFrame:

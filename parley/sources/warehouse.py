@@ -29,7 +29,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from parley.schemas import MESSAGE_SCHEMA, MESSAGES_TABLE, ORDER_SCHEMA, ORDERS_TABLE
+from parley.functions.once import where_computed
+from parley.schemas import MESSAGE_COLUMNS, MESSAGE_SCHEMA, MESSAGES_TABLE, ORDER_SCHEMA, ORDERS_TABLE
 from parley.sources import files
 from parley.sources.parquet_io import utc_micros_timestamps
 
@@ -119,6 +120,12 @@ def add_column(spark: SparkSession, warehouse: str, table: str, column: T.Struct
     return _commit(spark, warehouse, table, wider)
 
 
+def adopted_keys(spark: SparkSession, warehouse: str) -> tuple[str, ...]:
+    """Payload keys that ``chat_messages`` stores besides its declared columns."""
+    schema = stored_schema(spark, warehouse, MESSAGES_TABLE)
+    return tuple(f.name for f in schema.fields if f.name not in MESSAGE_COLUMNS) if schema else ()
+
+
 def read_with_batch(spark: SparkSession, warehouse: str, table: str, parts: list[str] | None = None) -> DataFrame:
     """Rows of a table, or of some of its parts, plus the ``ingest_batch`` each came with."""
     found = manifest(spark, warehouse, table)
@@ -216,6 +223,30 @@ def _replace(rows: DataFrame, warehouse: str, table: str, old: list[str]) -> Non
             files.discard(spark, _part_dir(warehouse, table, part))
 
 
+def delete(spark: SparkSession, warehouse: str, table: str, mark: Callable[[DataFrame], DataFrame], chosen: str) -> tuple[int, int]:
+    """Delete the rows for which ``mark`` sets the column ``chosen`` that it adds; returns (rows deleted, rows left).
+
+    Only parts that hold such rows are rewritten. The table is looked through
+    again until none is left, so rows that arrive or move meanwhile go as well.
+    A missing table has none.
+    """
+    deleted = 0
+    hit = F.coalesce(F.col(chosen), F.lit(False))
+    while (now := manifest(spark, warehouse, table)) and now.parts:
+        rows = read_with_batch(spark, warehouse, table, list(now.parts))
+        located = rows.withColumn("__part", F.regexp_extract("_metadata.file_path", f"/{_PARTS}/([^/]+)/[^/]+$", 1))
+        found = mark(located).groupBy("__part").agg(F.count_if(hit).alias("n"), F.count(F.lit(1)).alias("total")).collect()
+        parts = [r["__part"] for r in found if r["n"]]
+        if not parts:
+            return deleted, sum(r["total"] for r in found)
+        try:
+            rewrite(spark, warehouse, table, lambda old: where_computed(mark(old), ~hit).drop(chosen), parts)
+            deleted += sum(r["n"] for r in found)
+        except Changed:
+            continue
+    return deleted, 0
+
+
 def merge(spark: SparkSession, warehouse: str, table: str, fan_in: int = 8,
           combine: Callable[[DataFrame], DataFrame] = lambda rows: rows) -> int:
     """Merge parts of like size wherever there are ``fan_in`` of them; returns how many merges it took.

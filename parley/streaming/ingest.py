@@ -51,10 +51,10 @@ def stream_id(batch: DataFrame) -> str:
     return batch.sparkSession.sparkContext.getLocalProperty("sql.streaming.queryId")
 
 
-def _writer(append: Append, name: str):
+def _writer(append: Append, name: str, more: Callable[[], tuple[str, ...]]):
     def write_batch(batch: DataFrame, number: int) -> None:
         writer = f"{name}-{stream_id(batch)}"
-        prepared = ingest.prepare(batch).persist(StorageLevel.MEMORY_AND_DISK)
+        prepared = ingest.prepare(batch, more=more()).persist(StorageLevel.MEMORY_AND_DISK)
         try:
             append(ingest.message_rows(prepared), MESSAGES_TABLE, writer, number)
             append(ingest.order_rows(prepared), ORDERS_TABLE, writer, number)
@@ -112,7 +112,8 @@ def start_ingest(
     def append(rows: DataFrame, table: str, writer: str, number: int) -> None:
         warehouse.append(rows, target, table, writer, number)
 
-    return _start(stream, append, checkpoint, name, dedup, available_now, processing_time)
+    more = lambda: warehouse.adopted_keys(stream.sparkSession, target)
+    return _start(stream, append, checkpoint, name, dedup, available_now, processing_time, more)
 
 
 def start_catalog_ingest(
@@ -134,13 +135,13 @@ def start_catalog_ingest(
 
 
 def _start(stream: DataFrame, append: Append, checkpoint: str, name: str, dedup: str | None,
-           available_now: bool, processing_time: str | None) -> StreamingQuery:
+           available_now: bool, processing_time: str | None, more: Callable[[], tuple[str, ...]] = tuple) -> StreamingQuery:
     stream = stream.withColumn("value", F.col("value").cast("string"))
     if "event_seq" not in stream.columns:
         stream = stream.withColumn("event_seq", F.lit(None).cast("long"))
         dedup = None if dedup == DELIVERY else dedup
     use_rocksdb_state(stream.sparkSession)
-    writer = deduplicated(stream, dedup).writeStream.foreachBatch(_writer(append, name)).option("checkpointLocation", checkpoint)
+    writer = deduplicated(stream, dedup).writeStream.foreachBatch(_writer(append, name, more)).option("checkpointLocation", checkpoint)
     if available_now:
         writer = writer.trigger(availableNow=True)
     elif processing_time:

@@ -228,3 +228,20 @@ def test_catalog_tables_are_created_once(spark, sf001, tmp_path):
         assert spark.table(f"{db}.chat_orders").count() == n > 0
     finally:
         spark.sql(f"DROP DATABASE IF EXISTS {db} CASCADE")
+
+
+def test_a_payload_key_is_stored_from_its_adoption_on(spark, sf001, tmp_path):
+    import brute
+    import json
+
+    target, deliveries = _stored(spark, sf001, str(tmp_path / "wh")), tables.feed(spark, sf001)
+    before = _multiset(warehouse.read(spark, target, MESSAGES_TABLE))
+    assert feed.adopt_message_field(spark, target, "clientVersion")
+    assert not feed.adopt_message_field(spark, target, "clientversion")
+    feed.ingest_feed(deliveries, target, batch_id="b")
+    want = Counter({(*row, None): n for row, n in before.items()})
+    for value in dict(deliveries.select("event_seq", "value").collect()).values():
+        if message := brute.route(value)[0]:
+            want[(*map(_norm, message), brute._text(json.loads(value).get("clientVersion")))] += 1
+    assert _multiset(warehouse.read(spark, target, MESSAGES_TABLE)) == want
+    assert any(row[-1] for row in want)
