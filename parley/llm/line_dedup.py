@@ -116,9 +116,9 @@ def remove_repeats(docs: DataFrame, min_words: int = MIN_WORDS) -> DataFrame:
     doc_id count as one document and lose the same lines.
     """
     cuts = repeated_lines(docs, min_words).toDF("cut_id", "cuts").hint("shuffle_hash")
-    joined = docs.join(cuts, F.col("doc_id") == F.col("cut_id"), "left")
-    kept = [c for c in docs.columns if c not in ("text", "n_removed_lines")]
-    return joined.withColumn("cleaned", _without(F.col("text"), F.col("cuts"))).select(
-        *[F.col("cleaned.text") if c == "text" else docs[c] for c in docs.columns if c in kept or c == "text"],
-        F.col("cleaned.n_removed_lines"),
+    joined = docs.join(cuts, docs["doc_id"] == cuts["cut_id"], "left")
+    others = F.struct(*[docs[c] for c in docs.columns if c not in ("text", "n_removed_lines")])
+    return joined.select(others.alias("row"), _without(docs["text"], cuts["cuts"]).alias("new")).select(
+        *[F.col("new.text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns if c != "n_removed_lines"],
+        "new.n_removed_lines",
     )

@@ -23,8 +23,8 @@ _CONTINUATION = bytes(range(0x80, 0xC0))
 
 MIN_WORDS = 50
 MAX_REPEAT_PERCENT = 50
-#: A sketch of fewer documents says little; such groups use their language's merged sketch.
-MIN_GROUP = 200
+#: A group of so many documents has as much say in its limits as its whole language; more documents, more say.
+EVEN_GROUP = 200
 #: How many interquartile ranges beyond the upper quartile a measure may lie.
 FENCE = 4.0
 #: Measure -> the least spread assumed, so that near-constant groups keep slightly odd documents.
@@ -86,7 +86,11 @@ def _rates() -> dict[str, Column]:
 
 
 def group_limits(measured: DataFrame) -> DataFrame:
-    """Upper limit of every measure per (lang, source), from mergeable quantile sketches."""
+    """Upper limit of every measure per (lang, source), from mergeable quantile sketches.
+
+    The sketch of a few documents says little, so a group's own limit is mixed
+    with that of its language, by a weight that rises steadily with its size.
+    """
     names = list(LEAST_SPREAD)
     sketches = measured.where(~F.col("base_failed")).groupBy("lang", "source").agg(
         F.count(F.lit(1)).alias("n"), *[F.kll_sketch_agg_double(m).alias(m) for m in names]
@@ -95,11 +99,14 @@ def group_limits(measured: DataFrame) -> DataFrame:
         *[F.kll_merge_agg_double(m).alias(f"lang_{m}") for m in names]
     )
 
-    def limit(m: str) -> Column:
-        sketch = F.when(F.col("n") >= MIN_GROUP, F.col(m)).otherwise(F.col(f"lang_{m}"))
+    def fence(sketch: str, m: str) -> Column:
         low, high = (F.kll_sketch_get_quantile_double(sketch, F.lit(q)) for q in (0.25, 0.75))
         return high + FENCE * F.greatest(high - low, F.lit(LEAST_SPREAD[m]))
 
+    def limit(m: str) -> Column:
+        own = F.col("n") / (F.col("n") + EVEN_GROUP)
+        return own * fence(m, m) + (1 - own) * fence(f"lang_{m}", m)
+
     return sketches.join(merged, F.col("lang").eqNullSafe(F.col("of_lang"))).select(
         F.col("lang").alias("g_lang"), F.col("source").alias("g_source"), *[limit(m).alias(f"max_{m}") for m in names]
     )

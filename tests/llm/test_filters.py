@@ -170,3 +170,24 @@ def test_rows_without_an_id_pass_the_filters(spark):
     assert [r.doc_id for r in decontaminate.remove_contaminated(docs, benchmark).collect()] == [None]
     assert near_dup.keep_first(docs, 4, 4).count() == 3
     assert line_dedup.remove_repeats(docs).where("text = ''").count() == 0
+
+
+def test_limits_change_steadily_with_the_size_of_a_group(spark):
+    rng = random.Random(5)
+    measures = list(quality_rules.LEAST_SPREAD)
+    row = lambda source, high: ("en", source, False, *[high + rng.random() for _ in measures])
+    rows = [row("large", 0) for _ in range(5000)]
+    for n in (20, 199, 200, 201, 2000):
+        rows += [row(f"s{n}", 10) for _ in range(n)]
+    table = spark.createDataFrame(rows, ["lang", "source", "base_failed", *measures])
+    limits = {r.g_source: r.max_word_length for r in quality_rules.group_limits(table).collect()}
+    assert limits["s20"] > limits["s199"] > limits["s201"] > limits["s2000"] > limits["large"]  # from the language's to their own
+    assert max(limits[f"s{n}"] for n in (199, 200, 201)) - min(limits[f"s{n}"] for n in (199, 200, 201)) < 0.5
+
+
+def test_line_dedup_keeps_columns_named_like_its_own(spark):
+    text = "\n".join(f"line {i} of a passage that stands in both documents" for i in range(9))
+    rows = [(i, f"start {i}\n{text}", i, i, i, i, i) for i in range(2)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, cuts long, cut_id long, cleaned long, row long, new long")
+    got = sorted(map(tuple, line_dedup.remove_repeats(docs).collect()))
+    assert got == [(0, rows[0][1], 0, 0, 0, 0, 0, 0), (1, "start 1", 1, 1, 1, 1, 1, 9)]
