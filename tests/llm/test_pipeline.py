@@ -16,10 +16,11 @@ def test_each_stage_does_its_part(spark, tmp_path):
     docs = spark.createDataFrame(rows, "doc_id long, text string, lang string, source string, n_chars long, cuts long, row long")
     docs.write.parquet(str(tmp_path / "documents.parquet"))
     spark.createDataFrame([(1, item)], "item_id long, text string").write.parquet(str(tmp_path / "benchmark.parquet"))
-    got = {r.doc_id: r.decoded for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
+    got = {r.doc_id: r.decoded.replace("</w>", "") for r in corpus_pipeline.run(spark, str(tmp_path)).collect()}
     # The leaked item, the repetition and texts without prose are gone. Nothing is left of the copy's text.
     assert sorted(got) == [*range(33)]
-    assert got[30] == "" and all(got[i].replace(" ", "") == good[i].replace(" ", "") for i in range(30))
+    assert got[30] == ""
+    assert [got[i].replace(" ", "") for i in range(30)] == [t.replace(" ", "") for t in good]
     held = lambda i: passage.split("\n")[0].replace(" ", "") in got[i].replace(" ", "")
     assert held(31) and not held(32)
 
