@@ -98,3 +98,23 @@ def courier_response_stats(messages: DataFrame) -> DataFrame:
         F.count_if(F.col("c").isNotNull() & F.col("k").isNull()).alias("n_unanswered"),
         F.avg(reply).alias("avg_reply_seconds"),
     )
+
+
+def customer_return_cohorts(messages: DataFrame) -> DataFrame:
+    """Per week of first chats and later week (from Monday 00:00 UTC): how many of those customers chat again.
+
+    Messages without a time are left out. Each customer is first reduced to
+    their active weeks, so the window over a customer is small whatever they wrote.
+    """
+    day = F.unix_date(timeutil.utc_date(TS))
+    monday = day - F.pmod(day - 4, F.lit(7))  # 1970-01-05 was a Monday
+    weeks = messages.where(F.col(TS).isNotNull()).select("customerId", monday.alias("week")).distinct()
+    joined = weeks.withColumn("cohort", F.min("week").over(Window.partitionBy("customerId")))
+    active = joined.groupBy("cohort", ((F.col("week") - F.col("cohort")) / 7).cast("int").alias("week_no")).agg(
+        F.count(F.lit(1)).alias("n_active")
+    )
+    size = F.max(F.when(F.col("week_no") == 0, F.col("n_active"))).over(Window.partitionBy("cohort"))
+    return active.withColumn("cohort_size", size).select(
+        F.date_from_unix_date("cohort").alias("cohort_week"), "week_no", "cohort_size", "n_active",
+        (F.col("n_active") / F.col("cohort_size")).alias("share"),
+    )

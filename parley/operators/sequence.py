@@ -77,6 +77,28 @@ def with_running_sum(df: DataFrame, keys: list[str], order: list[Column], bucket
     return out.withColumn(name, F.col("__offset") + F.col("__local")).drop("__v", "__local", "__offset", _B)
 
 
+def with_running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, parts: dict[str, str]) -> DataFrame:
+    """Replace each column of ``parts`` by its running ``min``, ``max`` or ``sum``
+    (as the dict says) from the key's first row up to and including this row, in
+    ``order``. Nulls count for nothing; a sum is zero before its first value, and
+    its values must not be negative."""
+    x = _with_bucket(df, bucket)
+    inner = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    x = x.select(*[c for c in x.columns if c not in parts], *[getattr(F, how)(c).over(inner).alias(c) for c, how in parts.items()])
+    # The values only fall, only rise or add up within a bucket, so its last ones are those of the whole bucket.
+    lasts = x.groupBy(*keys, _B).agg(*[(F.min if how == "min" else F.max)(c).alias(c) for c, how in parts.items()])
+    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lasts.select(*keys, _B, *[getattr(F, how)(c).over(before).alias(f"__o_{c}") for c, how in parts.items()])
+    out = _join_back(x, offsets, keys, "inner")
+    merged = {
+        "min": F.least, "max": F.greatest,
+        "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
+    }
+    return out.withColumns({c: merged[how](F.col(c), F.col(f"__o_{c}")) for c, how in parts.items()}).drop(
+        *[f"__o_{c}" for c in parts], _B
+    )
+
+
 def with_running_count(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, flag: Column,
                        name: str) -> DataFrame:
     """Add ``name``: how many rows with ``flag`` true there are from the key's

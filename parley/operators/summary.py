@@ -32,7 +32,8 @@ def latest_stage(ts="messageSentTime", stage="orderStage") -> Column:
     return F.max(F.struct(F.col(ts).alias("t"), F.col(stage).alias("s"))).getField("s")
 
 
-def _starter_sender(starter: str) -> Column:
+def starter_sender(starter: str) -> Column:
+    """Aggregate: the sender that decides who started, by flag or by time."""
     sender = F.col("senderAppType")
     if starter == FLAG:
         flagged = F.coalesce(F.col("chatStartedByMessage"), F.lit(False)) & roles.has_role(sender)
@@ -54,7 +55,7 @@ def message_rollup(messages: DataFrame, starter: str = FLAG) -> DataFrame:
         F.min(F.when(customer, ts)).alias("first_customer_message"),
         F.count_if(courier).alias("n_courier"),
         F.count_if(customer).alias("n_customer"),
-        _starter_sender(starter).alias("starter_sender"),
+        starter_sender(starter).alias("starter_sender"),
         F.min(ts).alias("conversation_started_at"),
         F.max(ts).alias("last_message_time"),
         latest_stage().alias("last_message_order_stage"),
@@ -73,9 +74,14 @@ def one_city_per_order(orders: DataFrame) -> DataFrame:
 
 def finish(rollup: DataFrame, weights: DataFrame) -> DataFrame:
     """Join the per-order rollup to the order weights and derive the columns."""
-    j = rollup.join(weights, "orderId", "inner")
+    return present(rollup.join(weights, "orderId", "inner"))
+
+
+def present(joined: DataFrame, *keep: str) -> DataFrame:
+    """The summary's columns, after any ``keep`` columns, of per-order aggregates with their city and order rows ``k``."""
     delay = F.abs(timeutil.whole_seconds_between("first_customer_message", "first_courier_message"))
-    return j.select(
+    return joined.select(
+        *keep,
         F.col("orderId").alias("order_id"),
         F.col("cityCode").alias("city_code"),
         "first_courier_message",
@@ -118,7 +124,7 @@ def starter_disagreements(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """
     msgs = messages.select("orderId", "senderAppType", "chatStartedByMessage", "messageSentTime")
     rollup = msgs.groupBy("orderId").agg(
-        _starter_sender(FLAG).alias("flag_sender"), _starter_sender(TIME).alias("time_sender")
+        starter_sender(FLAG).alias("flag_sender"), starter_sender(TIME).alias("time_sender")
     )
     keys = orders.select("orderId", "cityCode").distinct()
     j = rollup.join(keys, "orderId", "inner").select(

@@ -134,3 +134,8 @@ def time_to_delivered(spark: SparkSession, tables_dir: str) -> DataFrame:
 def city_code_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
     """City codes that differ only by case, padding or invisible characters."""
     return Q.city_code_variants(_o(spark, tables_dir))
+
+
+def customer_return_cohorts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekly cohorts of customers by their first chat, and how many chat again in each later week."""
+    return P.customer_return_cohorts(_m(spark, tables_dir))

@@ -5,6 +5,8 @@ from pyspark.sql import functions as F
 
 from parley.operators import summary as S
 from parley.operators import summary_reports as R
+from parley.operators import ingest
+from parley.operators.history import summary_versions
 from parley.sources import tables
 
 
@@ -82,3 +84,16 @@ def delay_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
 def courier_reply_sla_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Share of customer-first conversations answered within 1, 5 and 15 minutes, per city and UTC hour."""
     return R.courier_reply_sla_by_hour(conversation_summary(spark, tables_dir))
+
+
+def summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every state of the summary while the feed arrives on top of the stored tables, with the time it held."""
+    prepared = ingest.prepare(ingest.one_per_delivery(tables.feed(spark, tables_dir)))
+    stored = F.lit(None).cast("timestamp")
+    messages = tables.messages(spark, tables_dir).withColumn("arrived", stored).unionByName(
+        ingest.message_rows(prepared, "publish_time").withColumnRenamed("publish_time", "arrived")
+    )
+    orders = tables.orders(spark, tables_dir).withColumn("arrived", stored).unionByName(
+        ingest.order_rows(prepared, "publish_time").withColumnRenamed("publish_time", "arrived")
+    )
+    return summary_versions(messages, orders)

@@ -6,8 +6,9 @@ numbers, and times in UTC as ``YYYY-MM-DDTHH:MM:SS.ffffffZ`` with six
 fraction digits, so that decoding a line gives back exactly the row.
 """
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 # JSON options for export: keep nulls, write instants in UTC with microseconds.
 EXPORT_OPTIONS = {
@@ -50,3 +51,8 @@ def write_json_lines(df: DataFrame, path: str, rows_per_file: int | None = None)
     if rows_per_file:
         writer = writer.option("maxRecordsPerFile", rows_per_file)
     writer.text(path)
+
+
+def read_json_lines(spark: SparkSession, paths: list[str], schema: StructType) -> DataFrame:
+    """Rows of folders that :func:`write_json_lines` wrote, with exactly the values they had."""
+    return spark.read.schema(schema).options(**EXPORT_OPTIONS, mode="FAILFAST").json(paths) if paths else spark.createDataFrame([], schema)

@@ -25,7 +25,7 @@ from collections import defaultdict
 from collections.abc import Callable
 from dataclasses import dataclass, field, replace
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -204,7 +204,8 @@ def rewrite(spark: SparkSession, warehouse: str, table: str, change: Callable[[D
                 raise
 
 
-def _replace(rows: DataFrame, warehouse: str, table: str, old: list[str]) -> None:
+def _replace(rows: DataFrame, warehouse: str, table: str, old: list[str], batch: str | None = None) -> None:
+    """Switch from the parts ``old`` to ``rows``; ``batch`` names what this finishes, if anything."""
     spark = rows.sparkSession
     part, size = _write_part(rows, warehouse, table)
 
@@ -213,7 +214,8 @@ def _replace(rows: DataFrame, warehouse: str, table: str, old: list[str]) -> Non
             raise Changed(table)
         kept = {p: s for p, s in now.parts.items() if p not in old}
         gone = [p for p in (*now.replaced, *old) if files.exists(spark, _part_dir(warehouse, table, p))]
-        return replace(now, parts={**kept, part: size}, replaced=tuple(gone))
+        done = {**now.done, batch: 0} if batch else now.done
+        return replace(now, parts={**kept, part: size}, done=done, replaced=tuple(gone))
 
     kept = False
     try:
@@ -223,6 +225,42 @@ def _replace(rows: DataFrame, warehouse: str, table: str, old: list[str]) -> Non
             files.discard(spark, _part_dir(warehouse, table, part))
 
 
+def _marked_per_part(spark: SparkSession, warehouse: str, table: str, now: Manifest, mark: Callable[[DataFrame], DataFrame], hit: Column) -> list:
+    """Per part with rows: its name ``__part``, marked rows ``n`` and ``total``."""
+    rows = read_with_batch(spark, warehouse, table, list(now.parts))
+    located = rows.withColumn("__part", F.regexp_extract("_metadata.file_path", f"/{_PARTS}/([^/]+)/[^/]+$", 1))
+    return mark(located).groupBy("__part").agg(F.count_if(hit).alias("n"), F.count(F.lit(1)).alias("total")).collect()
+
+
+def move_out(spark: SparkSession, warehouse: str, table: str, mark: Callable[[DataFrame], DataFrame], chosen: str,
+             write: Callable[[DataFrame, str], None], batch: str) -> None:
+    """Take the rows for which ``mark`` sets the column ``chosen`` out of the table, once they are written elsewhere.
+
+    ``write(rows, name)`` writes them under a new name that begins with
+    ``batch`` and a slash. The same step that removes the rows lists that
+    name in the manifest, so :func:`moved` tells which written rows count: a
+    stopped or overtaken attempt leaves files that are not listed and a table
+    that still has the rows. A batch that is finished does nothing.
+    """
+    hit = F.coalesce(F.col(chosen), F.lit(False))
+    while (now := manifest(spark, warehouse, table)) and not moved(now, batch):
+        found = _marked_per_part(spark, warehouse, table, now, mark, hit) if now.parts else []
+        parts, name = [r["__part"] for r in found if r["n"]], f"{batch}/{uuid.uuid4().hex}"
+        if not parts:
+            return
+        marked = lambda: mark(read_with_batch(spark, warehouse, table, parts))
+        write(where_computed(marked(), hit).drop(chosen, BATCH), name)
+        try:
+            return _replace(where_computed(marked(), ~hit).drop(chosen), warehouse, table, parts, name)
+        except Changed:
+            continue
+
+
+def moved(now: Manifest, batch: str) -> list[str]:
+    """Names under which :func:`move_out` wrote the rows of finished batches called ``batch`` or below it."""
+    return sorted(name for name in now.done if name.startswith(f"{batch}/"))
+
+
 def delete(spark: SparkSession, warehouse: str, table: str, mark: Callable[[DataFrame], DataFrame], chosen: str) -> tuple[int, int]:
     """Delete the rows for which ``mark`` sets the column ``chosen`` that it adds; returns (rows deleted, rows left).
 
@@ -233,9 +271,7 @@ def delete(spark: SparkSession, warehouse: str, table: str, mark: Callable[[Data
     deleted = 0
     hit = F.coalesce(F.col(chosen), F.lit(False))
     while (now := manifest(spark, warehouse, table)) and now.parts:
-        rows = read_with_batch(spark, warehouse, table, list(now.parts))
-        located = rows.withColumn("__part", F.regexp_extract("_metadata.file_path", f"/{_PARTS}/([^/]+)/[^/]+$", 1))
-        found = mark(located).groupBy("__part").agg(F.count_if(hit).alias("n"), F.count(F.lit(1)).alias("total")).collect()
+        found = _marked_per_part(spark, warehouse, table, now, mark, hit)
         parts = [r["__part"] for r in found if r["n"]]
         if not parts:
             return deleted, sum(r["total"] for r in found)
