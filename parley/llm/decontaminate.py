@@ -20,7 +20,10 @@ from pyspark.sql import functions as F
 from parley.llm.store import stored
 
 WINDOW = 10
+#: Words by which a near match may be longer or shorter, and the share of its window's words that it must hold.
+SLACK, CLOSE = 2, 0.8
 BLOCK = 200_000
+STRETCH = 32
 
 _BETWEEN = r"\x00-\x2F\x3A-\x60\x7B-\x7F"  # what stands between words, once A-Z are in lower case
 _CAPITALS = "ABCDEFGHIJKLMNOPQRSTUVWXYZ"
@@ -44,18 +47,19 @@ def windows(items: DataFrame, size: int = WINDOW) -> DataFrame:
     )
 
 
-def _anchored(phrases: DataFrame, docs: DataFrame) -> DataFrame:
-    """Each window with its two rarest words in the corpus and their places in it."""
+def _anchored(phrases: DataFrame, docs: DataFrame, slack: int) -> DataFrame:
+    """Each window with the two rarest of its words that the corpus has, and their places in it."""
     terms = phrases.select("phrase", F.posexplode("terms").alias("at", "term"))
     vocabulary = F.broadcast(terms.select("term").distinct())
     counts = docs.select(F.explode(words(F.col("text"))).alias("term")).join(vocabulary, "term").groupBy("term").count()
     ranked = terms.join(F.broadcast(counts), "term").groupBy("phrase").agg(
         F.count(F.lit(1)).alias("known"), F.array_sort(F.collect_list(F.struct("count", "term", "at"))).alias("rare")
     )
-    # A window with a word that the corpus lacks occurs nowhere.
-    return phrases.join(ranked, "phrase").where(F.col("known") == F.size("terms")).select(
+    # A window with a word that the corpus lacks occurs nowhere as it is.
+    least = F.ceil(F.size("terms") * F.lit(CLOSE)) if slack else F.size("terms")
+    return phrases.join(ranked, "phrase").where(F.col("known") >= least).select(
         "phrase", F.size("terms").alias("n"), F.col("rare")[0].alias("first"),
-        F.get("rare", F.least(F.size("terms"), F.lit(2)) - 1).alias("second"),
+        F.get("rare", F.least(F.size("rare"), F.lit(2)) - 1).alias("second"),
     )
 
 
@@ -77,18 +81,33 @@ def _postings(anchors: DataFrame, docs: DataFrame, size: int) -> DataFrame:
 
 
 def _meet(anchors: DataFrame, postings: DataFrame, slack: int) -> DataFrame:
-    """Where both shifted lists of a window agree on its start."""
+    """Where both shifted lists of a window agree on its start, give or take ``slack`` words, and enough words are there.
+
+    Starts meet in stretches of ``STRETCH`` words; only those near the border of one are looked for in two.
+    """
 
     def starts(anchor: str) -> DataFrame:
         place = anchors.select("phrase", "n", F.col(f"{anchor}.term").alias("term"), F.col(f"{anchor}.at").alias("place"))
         return postings.join(F.broadcast(place), "term").withColumn("start", F.col("at") - F.col("place"))
 
-    second = starts("second").select(
-        "phrase", "doc_id", F.explode(F.sequence(F.col("start") - slack, F.col("start") + slack)).alias("start")
-    ).distinct()
-    found = starts("first").where("start >= 0").join(second, ["phrase", "doc_id", "start"])
-    exact = F.concat_ws(" ", F.slice("near", F.greatest(F.col("start") - F.col("from") + 1, F.lit(1)), F.col("n"))) == F.col("phrase")
-    return found.select("doc_id", "phrase", "start", "n", exact.alias("exact"))
+    stretch = lambda start: F.floor(start / F.lit(STRETCH))
+    second = starts("second").select("phrase", "doc_id", F.col("start").alias("other"), F.explode(F.array_distinct(
+        F.array(stretch(F.col("start") - slack), stretch(F.col("start") + slack))
+    )).alias("stretch"))
+    first = starts("first").where(F.col("start") >= -slack).withColumn("stretch", stretch(F.col("start")))
+    found = first.join(second, ["phrase", "doc_id", "stretch"]).where(F.abs(F.col("start") - F.col("other")) <= slack)
+
+    def words_from(start: Column, n: Column) -> Column:
+        before = F.least(start - F.col("from"), F.lit(0))  # words of the stretch that lie before those at hand
+        return F.slice("near", F.greatest(start - F.col("from"), F.lit(0)) + 1, F.greatest(n + before, F.lit(0)))
+
+    exact = (F.col("start") >= 0) & (F.concat_ws(" ", words_from(F.col("start"), F.col("n"))) == F.col("phrase"))
+    terms = F.array_distinct(F.split("phrase", " "))
+    around = words_from(F.col("start") - slack, F.col("n") + 2 * slack)
+    close = F.size(F.array_intersect(terms, around)) >= F.ceil(F.size(terms) * F.lit(CLOSE))
+    return found.select("doc_id", "phrase", "start", "n", exact.alias("exact"), close.alias("close")).where(
+        "exact or close" if slack else "exact"
+    ).drop("close").distinct()
 
 
 def _search(docs: DataFrame, items: DataFrame, size: int, slack: int) -> tuple[DataFrame, DataFrame]:
@@ -97,7 +116,7 @@ def _search(docs: DataFrame, items: DataFrame, size: int, slack: int) -> tuple[D
     blocks = -(-phrases.count() // BLOCK) or 1
     found, lengths = [], None
     for b in range(blocks):
-        anchors = stored(_anchored(phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == b), docs), "phrase-anchors")
+        anchors = stored(_anchored(phrases.where(F.pmod(F.xxhash64("phrase"), F.lit(blocks)) == b), docs, slack), "phrase-anchors")
         postings = stored(_postings(anchors, docs, size), "postings")
         found.append(_meet(anchors, postings, slack))
         lengths = lengths or postings.where("term = ''").select("doc_id", F.col("at").cast("long").alias("n_words"))
@@ -107,23 +126,26 @@ def _search(docs: DataFrame, items: DataFrame, size: int, slack: int) -> tuple[D
 def matches(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = 0) -> DataFrame:
     """Where documents hold windows of the items: (doc_id, start, n, item_ids, exact).
 
-    ``start`` counts words from 0. ``exact`` is false where only the two
-    rarest words stand at their distance, give or take ``slack`` words. Null
-    and empty texts match nothing; rows without a doc_id are not searched.
+    ``start`` counts words from 0. With ``slack``, near matches are found as
+    well, with ``exact`` false: the window's two rarest words stand at their
+    distance, give or take ``slack`` words, and at least ``CLOSE`` of its words
+    are there in any order. Null and empty texts match nothing; rows without
+    a doc_id are not searched.
     """
     return _search(docs, items, size, slack)[0]
 
 
-def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> DataFrame:
-    """Per document: (doc_id, n_words, n_hit, item_ids).
+def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW, slack: int = SLACK) -> DataFrame:
+    """Per document: (doc_id, n_words, n_hit, item_ids, near_item_ids).
 
     ``n_hit`` counts the words inside an exact occurrence of any window, each
     once, and ``item_ids`` lists the items it comes from as sorted strings.
+    ``near_item_ids`` lists further items that have only near matches.
     Every row of ``docs`` is returned; rows that share a doc_id share hits.
     """
-    found, lengths = _search(docs, items, size, 0)
-    found = stored(found.where("exact"), "phrase-matches")
-    spans = found.groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "n"))).alias("spans"))
+    found, lengths = _search(docs, items, size, slack)
+    found = stored(found, "phrase-matches")
+    spans = found.where("exact").groupBy("doc_id").agg(F.array_sort(F.collect_set(F.struct("start", "n"))).alias("spans"))
     covered = F.reduce(
         "spans",
         F.struct(F.lit(0).alias("hit"), F.lit(0).alias("end")),
@@ -133,13 +155,16 @@ def contamination(docs: DataFrame, items: DataFrame, size: int = WINDOW) -> Data
         ),
         lambda a: a["hit"],
     )
-    from_items = found.select("doc_id", F.explode("item_ids").alias("item_id")).groupBy("doc_id").agg(
-        F.sort_array(F.collect_set("item_id")).alias("item_ids")
+    from_items = found.select("doc_id", "exact", F.explode("item_ids").alias("item_id")).groupBy("doc_id").agg(
+        F.sort_array(F.collect_set(F.when(F.col("exact"), F.col("item_id")))).alias("item_ids"),
+        F.sort_array(F.collect_set(F.when(~F.col("exact"), F.col("item_id")))).alias("near_item_ids"),
     )
-    hits = spans.select("doc_id", covered.alias("n_hit")).join(from_items, "doc_id")
+    hits = from_items.join(spans.select("doc_id", covered.alias("n_hit")), "doc_id", "left")
+    none = F.array().cast("array<string>")
     return lengths.join(hits, "doc_id", "left").select(
         "doc_id", "n_words", F.coalesce("n_hit", F.lit(0)).cast("long").alias("n_hit"),
-        F.coalesce("item_ids", F.array().cast("array<string>")).alias("item_ids"),
+        F.coalesce("item_ids", none).alias("item_ids"),
+        F.coalesce(F.array_except("near_item_ids", "item_ids"), none).alias("near_item_ids"),
     )
 
 

@@ -12,6 +12,7 @@ done by DataFrame expressions.
 """
 
 import json
+from collections.abc import Callable
 from math import log
 
 from pyspark.sql import Column, DataFrame
@@ -24,6 +25,9 @@ HEX = r"[0-9a-f]{16,}"
 CANDIDATE = r"[A-Za-z0-9+/_-]{16,}"
 KINDS = ["assign", "access", "hex", "random"]
 
+#: Matches that are gathered together.
+BLOCK = 256
+
 MAX_TRAINING_DOCS = 5_000
 #: Weight of how common a character is by itself, beside its counts after the one before it.
 BACK_OFF = 4.0
@@ -32,8 +36,16 @@ CHARACTERS = 128
 LEAST_PER_PAIR, LEAST_IN_ALL = 0.7, 16.0
 
 
+def _with(value: Column, use: Callable[[Column], Column]) -> Column:
+    """``use(value)``, with ``value`` computed once however often it is used."""
+    return F.element_at(F.transform(F.array(value), use), 1)
+
+
 def _spans(text: Column, pattern: str, kind: int, accept=None) -> Column:
-    """Non-overlapping matches from the left as sorted structs (start, kind, end), in code points."""
+    """Non-overlapping matches from the left as sorted structs (start, kind, end), in code points.
+
+    Adding to an array copies it, so matches are gathered in blocks and only blocks are added to the whole.
+    """
     pieces = F.regexp_extract_all(text, F.lit(rf"\G(?s:.*?)(?:{pattern})"), F.lit(0))  # each ends with its match
 
     def add(state: Column, piece: Column) -> Column:
@@ -44,8 +56,21 @@ def _spans(text: Column, pattern: str, kind: int, accept=None) -> Column:
         spans = F.concat(state["spans"], F.array(span))
         return F.struct(end.alias("end"), (F.when(good, spans).otherwise(state["spans"]) if accept else spans).alias("spans"))
 
-    nothing = F.array().cast("array<struct<start:int,kind:int,end:int>>")
-    return F.reduce(pieces, F.struct(F.lit(0).alias("end"), nothing.alias("spans")), add, lambda s: s["spans"])
+    span_type = "struct<start:int,kind:int,end:int>"
+
+    def add_block(state: Column, block: Column) -> Column:
+        begun = F.struct(state["end"].alias("end"), F.array().cast(f"array<{span_type}>").alias("spans"))
+        return _with(F.reduce(block, begun, add), lambda b: F.struct(
+            b["end"].alias("end"), F.concat(state["blocks"], F.array(b["spans"])).alias("blocks")
+        ))
+
+    def in_blocks(all_pieces: Column) -> Column:
+        numbers = F.sequence(F.lit(0), F.floor(F.size(all_pieces) / F.lit(BLOCK)).cast("int"))
+        blocks = F.transform(numbers, lambda i: F.slice(all_pieces, i * BLOCK + 1, BLOCK))
+        begun = F.struct(F.lit(0).alias("end"), F.array().cast(f"array<array<{span_type}>>").alias("blocks"))
+        return F.reduce(blocks, begun, add_block, lambda s: F.flatten(s["blocks"]))
+
+    return _with(pieces, in_blocks)
 
 
 def known_forms(text: Column) -> Column:

@@ -130,6 +130,24 @@ def test_near_matches_allow_other_words_between(spark, documents):
     assert {(r.doc_id, r.exact) for r in decontaminate.matches(docs, benchmark, slack=1).collect()} == {(0, False), (1, True)}
 
 
+def test_near_matches_need_most_of_the_words(spark, documents):
+    item = "alpha b c d e f g h i omega"
+    benchmark = spark.createDataFrame([(7, item), (8, "alpha and omega")], "item_id long, text string")
+    filler = "and b c d e f g h i " * 3
+    cases = {
+        item: (["7"], []),
+        "so alpha b c replaced e f g h i omega": ([], ["7"]),
+        "alpha b c d e f g h omega": ([], ["7"]),  # one word less
+        "alpha i h g f e d c b omega": ([], ["7"]),  # in another order
+        "alpha x1 x2 x3 x4 x5 x6 x7 i omega": ([], []),  # only the rare words and one more
+        filler + item + " " + filler + "alpha and omega": (["7", "8"], []),
+        filler: ([], []),
+    }
+    got = {r.doc_id: r for r in decontaminate.contamination(documents(list(cases)), benchmark).collect()}
+    assert [(got[i].item_ids, got[i].near_item_ids) for i in range(len(cases))] == list(cases.values())
+    assert [got[i].n_hit for i in range(len(cases))] == [10, 0, 0, 0, 0, 13, 0]
+
+
 def test_quality_rules_follow_each_source(spark):
     rng = random.Random(6)
     rows = []

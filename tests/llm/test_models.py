@@ -136,3 +136,11 @@ def test_secrets_of_known_and_unknown_form(spark):
     got = {r.doc_id: r.s for r in found.collect()}
     assert [got[i] for i in range(len(cases))] == list(cases.values())
     assert all(got[i + len(cases)] == "" for i in range(6)) and len(got) == len(cases) + len(ODD)
+
+
+def test_every_secret_of_a_text_with_very_many_is_found(spark):
+    n = 3 * secret_scan.BLOCK + 5
+    docs = spark.createDataFrame([(i, "ü 0123456789abcdef0 " * i) for i in (0, 1, secret_scan.BLOCK, n)], "doc_id long, text string")
+    found = {r.doc_id: r.known for r in secret_scan.scan(docs, [0.0] * secret_scan.CHARACTERS**2).collect()}
+    for i, spans in found.items():
+        assert [tuple(s) for s in spans] == [(20 * k + 2, 2, 20 * k + 19) for k in range(i)]

@@ -129,3 +129,27 @@ def test_every_known_sentence_is_found(documents):
     known = [(p, name) for name, plain in license_scan.SENTENCES.items() for p in plain]
     got = {r.doc_id: r.sentence_ids for r in license_scan.scan(documents([f"Fine.\n{p.capitalize()}.\nEnd" for p, _ in known])).collect()}
     assert [got[i] for i in range(len(known))] == [[name] for _, name in known]
+
+
+def test_licence_tags_notices_and_headings(documents):
+    notice = """This program is free software: you can redistribute it and/or modify
+it under the terms of the GNU {}General Public License as published by
+the Free Software Foundation, either version {} of the License, or
+(at your option) any later version."""
+    cases = {
+        "// SPDX-License-Identifier: MIT OR Apache-2.0": ["MIT", "Apache-2.0"],
+        "/* SPDX-License-Identifier: GPL-2.0+ */": ["GPL-2.0"],
+        "SPDX-License-Identifier: LGPL-3.0-only": ["LGPL-3.0"],
+        "# SPDX-License-Identifier: (GPL-2.0-only WITH Linux-syscall-note) OR BSL-1.0": ["GPL-2.0", "BSL-1.0"],
+        notice.format("", 3): ["GPL-3.0"],
+        notice.format("Lesser ", 3): ["LGPL-3.0"],
+        "        Apache License\n   Version 2.0, January 2004\n  http://www.apache.org/licenses/": ["Apache-2.0"],
+        "    GNU GENERAL PUBLIC LICENSE\n      Version 3, 29 June 2007\n\n Copyright": ["GPL-3.0"],
+        "This is free and unencumbered software released into the public domain.": ["Unlicense"],
+        "License: MIT": ["MIT"],
+        "Released under the MIT license (see LICENSE).": ["MIT"],
+        "License: see below": [],
+        "License: MIT is what others chose": [],
+    }
+    got = {r.doc_id: r.licences for r in license_scan.scan(documents(list(cases))).collect()}
+    assert [got[i] for i in range(len(cases))] == list(cases.values())
