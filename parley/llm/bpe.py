@@ -24,7 +24,7 @@ import regex
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-_CACHE_SIZE = 200_000
+_CACHE_SIZE = 50_000
 _TOGETHER = 2_000_000
 _END = "</w>"
 _NEVER = 1 << 30
