@@ -10,6 +10,7 @@ def where_computed(df: DataFrame, condition: Column) -> DataFrame:
     Spark moves filters below projections by copying the columns' expressions
     into them, so a column built in several steps would be computed many
     times over. It does not move them past a column that depends on the row's place.
+    Works on streams as well.
     """
-    placed = df.withColumn("__place", F.monotonically_increasing_id())
+    placed = df.withColumn("__place", F.spark_partition_id())
     return placed.where(condition & (F.col("__place") >= 0)).drop("__place")

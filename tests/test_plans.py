@@ -3,6 +3,8 @@
 import pytest
 
 from parley.plans import analytics, conversation, feed, steps, summary
+from parley.sources import tables
+from parley.streaming import live
 
 PYTHON_NODES = ("BatchEvalPython", "ArrowEvalPython", "FlatMapGroupsInPandas", "MapInPandas", "PythonUDF")
 
@@ -38,3 +40,13 @@ def test_summary_scans_messages_once(spark, sf001):
 def test_sequences_read_the_messages_at_most_three_times(spark, sf001, job):
     plan = _plan(job(spark, sf001))  # before adaptive execution, which would drop repeated reads
     assert 1 <= plan.count("chat_messages.parquet") <= 3, plan
+
+
+def _live_messages(spark, folder):
+    return live.accepted_messages(tables.feed(spark, folder))
+
+
+@pytest.mark.parametrize("job", [_live_messages], ids=lambda j: j.__name__)
+def test_filters_do_not_parse_payloads_again(spark, sf001, job):
+    filters = [line for line in _plan(job(spark, sf001)).splitlines() if "Filter " in line]
+    assert filters and not any("from_json" in line for line in filters)
