@@ -193,6 +193,32 @@ def test_backfill_resumes_without_repeating_files(spark, sf001, tmp_path, monkey
     assert a == _multiset(want_msgs)
 
 
+def test_backfill_decodes_small_files_together_and_adds_them_one_by_one(spark, sf001, tmp_path, monkeypatch):
+    lines, target, whole = tables.archive_lines(spark, sf001), str(tmp_path / "one"), str(tmp_path / "whole")
+    n_files = lines.select("file_path").distinct().count()
+    decoded, prepare, add = [], ingest.prepare, warehouse.append_staged
+    monkeypatch.setattr(ingest, "prepare", lambda *a, **k: decoded.append(1) or prepare(*a, **k))
+
+    def stopping(spark, target, table, staged, batch, number, *known):
+        if (table, number) == (ORDERS_TABLE, 3):  # its messages are stored already
+            raise KeyboardInterrupt
+        return add(spark, target, table, staged, batch, number, *known)
+
+    with monkeypatch.context() as stop:
+        stop.setattr(warehouse, "append_staged", stopping)
+        with pytest.raises(KeyboardInterrupt):
+            backfill.backfill(spark, lines, target)
+    assert warehouse.manifest(spark, target, MESSAGES_TABLE).done == {backfill.BACKFILL: 3}
+    assert warehouse.manifest(spark, target, ORDERS_TABLE).done == {backfill.BACKFILL: 2}
+    assert backfill.backfill(spark, lines, target) == n_files - 4
+    assert len(decoded) == 3  # the run that stopped, its last batch again, and the rest
+    entered = warehouse.read(spark, target, backfill.PROGRESS).collect()
+    assert [r.batch for r in sorted(entered)] == list(range(n_files))
+    backfill.backfill(spark, lines, whole, files_per_batch=n_files)
+    for table in (MESSAGES_TABLE, ORDERS_TABLE, backfill.ARCHIVE_REJECTS):
+        assert _multiset(warehouse.read(spark, target, table)) == _multiset(warehouse.read(spark, whole, table))
+
+
 def test_partitioned_export_replaces_only_dates_present(spark, sf001, tmp_path):
     from parley.functions import timeutil
 
