@@ -24,6 +24,8 @@ TS = "messageSentTime"
 CATEGORICAL = ["city", "starter", "first_sender", "first_stage"]
 HELD_OUT = 0.2
 SPLIT_SEED = 17
+#: Training keeps rows in memory at well over a kilobyte each, so a task gets about this many.
+ROWS_PER_TASK = 100_000
 
 
 def _category(c) -> F.Column:
@@ -76,6 +78,18 @@ def _encoder():
     return idx + [ohe, vec]
 
 
+def _spread(rows: DataFrame) -> DataFrame:
+    """Training ``rows`` in enough partitions for tasks of a bounded size.
+
+    Spark sizes partitions by their bytes in the shuffle, which are few next
+    to what the encoded rows take. Up to a task's share for every slot, its
+    partitions are small enough and stay as they are.
+    """
+    parts = -(-rows.count() // ROWS_PER_TASK)
+    slots = rows.sparkSession.sparkContext.defaultParallelism
+    return rows.repartition(parts, "order_id", "city_code") if parts > slots else rows
+
+
 def response_delay_model(messages: DataFrame, orders: DataFrame) -> DataFrame:
     """Gradient-boosted trees on log(1 + delay); held-out rows with actual and predicted delay.
 
@@ -89,7 +103,7 @@ def response_delay_model(messages: DataFrame, orders: DataFrame) -> DataFrame:
     model = Pipeline(stages=_encoder() + [GBTRegressor(
         labelCol="label", maxIter=40, maxDepth=3, stepSize=0.05, minInstancesPerNode=20, subsamplingRate=0.8,
         seed=SPLIT_SEED)]).fit(
-        data.where(~F.col("held_out"))
+        _spread(data.where(~F.col("held_out")))
     )
     scored = model.transform(data.where(F.col("held_out")))
     return scored.select(
@@ -102,7 +116,7 @@ def cancellation_risk_model(messages: DataFrame, orders: DataFrame) -> DataFrame
     """Logistic regression for ending CANCELLED or FAILED; held-out rows with the risk score."""
     data = early_features(messages, orders).withColumn("label", F.col("bad_end"))
     model = Pipeline(stages=_encoder() + [LogisticRegression(labelCol="label", maxIter=50, regParam=0.01)]).fit(
-        data.where(~F.col("held_out"))
+        _spread(data.where(~F.col("held_out")))
     )
     scored = model.transform(data.where(F.col("held_out")))
     return scored.select(

@@ -143,3 +143,11 @@ def test_models_beat_constant_baselines_on_held_out_rows(spark, sf01):
     brier = sum((r.risk - r.ended_bad) ** 2 for r in risk)
     const = sum((rate - r.ended_bad) ** 2 for r in risk)
     assert len(risk) > 100 and brier <= const * 1.05
+
+
+def test_training_rows_per_task_do_not_grow_with_the_table(spark, monkeypatch):
+    rows = spark.range(3000).select(F.col("id").alias("order_id"), F.lit("A").alias("city_code")).coalesce(1)
+    assert models._spread(rows).rdd.getNumPartitions() == 1  # few rows stay as they are
+    monkeypatch.setattr(models, "ROWS_PER_TASK", 100)
+    sizes = models._spread(rows).rdd.glom().map(len).collect()
+    assert sum(sizes) == 3000 and max(sizes) < 200
