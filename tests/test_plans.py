@@ -46,7 +46,7 @@ def _live_messages(spark, folder):
     return live.accepted_messages(tables.feed(spark, folder))
 
 
-@pytest.mark.parametrize("job", [_live_messages], ids=lambda j: j.__name__)
+@pytest.mark.parametrize("job", [_live_messages, feed.late_arrival_report, summary.summary_history], ids=lambda j: j.__name__)
 def test_filters_do_not_parse_payloads_again(spark, sf001, job):
     filters = [line for line in _plan(job(spark, sf001)).splitlines() if "Filter " in line]
     assert filters and not any("from_json" in line for line in filters)
