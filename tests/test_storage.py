@@ -271,3 +271,20 @@ def test_a_payload_key_is_stored_from_its_adoption_on(spark, sf001, tmp_path):
             want[(*map(_norm, message), brute._text(json.loads(value).get("clientVersion")))] += 1
     assert _multiset(warehouse.read(spark, target, MESSAGES_TABLE)) == want
     assert any(row[-1] for row in want)
+
+
+def test_parts_staged_together_are_listed_as_one_folder_once_all_are_replaced(spark, tmp_path):
+    target, table, n = str(tmp_path / "wh"), "numbers", 16
+    rows = spark.range(n).withColumn("number", F.col("id"))
+    staged = warehouse.stage(rows, target, table, "w", "number")
+    for number in range(8):
+        warehouse.append_staged(spark, target, table, staged, "w", number)
+    warehouse.merge(spark, target, table)
+    assert len(warehouse.manifest(spark, target, table).replaced) == 8  # the others' rows are still to come
+    for number in range(8, n):
+        warehouse.append_staged(spark, target, table, staged, "w", number)
+    warehouse.merge(spark, target, table)
+    folder = next(iter(staged[0])).split("/")[0]
+    assert folder in warehouse.manifest(spark, target, table).replaced
+    assert not any("/" in part for part in warehouse.manifest(spark, target, table).replaced)
+    assert sorted(r.id for r in warehouse.read(spark, target, table).collect()) == list(range(n))
