@@ -24,7 +24,7 @@ from pyspark.sql.streaming import StreamingQuery
 from parley.operators import ingest
 from parley.schemas import MESSAGES_TABLE, ORDERS_TABLE, QUARANTINE_TABLE
 from parley.sources import catalog, warehouse
-from parley.streaming.source import read_feed_stream, use_rocksdb_state
+from parley.streaming.source import compact_state, read_feed_stream, use_rocksdb_state
 
 #: Adds rows to a table as batch ``number`` of a writer, once: (rows, table, writer, number).
 Append = Callable[[DataFrame, str, str, int], object]
@@ -146,4 +146,5 @@ def _start(stream: DataFrame, append: Append, checkpoint: str, name: str, dedup:
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with compact_state(stream.sparkSession):
+        return writer.start()

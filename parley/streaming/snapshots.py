@@ -12,6 +12,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from parley.sources import latest
 from parley.streaming.ingest import stream_id
+from parley.streaming.source import compact_state
 
 RESULTS = "results"
 
@@ -36,7 +37,8 @@ def start_snapshot_aggregation(
         writer = writer.trigger(availableNow=True)
     elif processing_time:
         writer = writer.trigger(processingTime=processing_time)
-    return writer.start()
+    with compact_state(stream.sparkSession):
+        return writer.start()
 
 
 def read_latest(spark: SparkSession, output: str, keys: list[str]) -> DataFrame:

@@ -5,6 +5,8 @@ a folder (any depth). The stream reads new files as they appear, a bounded
 number per micro-batch, which also bounds the ingest rate of a backlog.
 """
 
+from contextlib import contextmanager
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -60,6 +62,27 @@ def use_rocksdb_state(spark: SparkSession) -> None:
         spark.conf.set(key, "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider")
 
 
+#: Parts of a query's state per task slot, at most.
+STATE_PARTS_PER_SLOT = 3
+
+
+@contextmanager
+def compact_state(spark: SparkSession):
+    """Start queries with new checkpoints inside the block, to keep their state in few parts.
+
+    Every part writes files of its own in each micro-batch, however little
+    changed, so more of them than keep all task slots busy only take time. A
+    query keeps the number it began with. The previous setting is restored.
+    """
+    key = "spark.sql.shuffle.partitions"
+    old = spark.conf.get(key)
+    spark.conf.set(key, min(int(old), STATE_PARTS_PER_SLOT * spark.sparkContext.defaultParallelism))
+    try:
+        yield
+    finally:
+        spark.conf.set(key, old)
+
+
 def start_landing_copy(spark: SparkSession, landing: str, output: str, checkpoint: str,
                        max_files_per_trigger: int | None = 1, available_now: bool = True):
     """Copy the deliveries landing under ``landing`` to a Parquet folder, exactly once.

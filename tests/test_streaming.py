@@ -139,3 +139,17 @@ def test_published_rows_stream_back_into_equal_tables(spark, sf001, tmp_path):
     stream_ingest.start_feed_ingest(spark, watched, target, ck, max_files_per_trigger=3, fmt="text").awaitTermination()
     assert _multiset(warehouse.read(spark, target, MESSAGES_TABLE)) == _multiset(tables.messages(spark, sf001))
     assert _multiset(warehouse.read(spark, target, ORDERS_TABLE)) == _multiset(tables.orders(spark, sf001))
+
+
+def test_state_has_few_parts_however_many_a_shuffle_has(spark, odd_feed_root, tmp_path):
+    landing, out, checkpoint = (str(tmp_path / n) for n in ("landing", "out", "checkpoint"))
+    tables.feed(spark, odd_feed_root).limit(50).coalesce(1).write.parquet(landing)
+    key, old = "spark.sql.shuffle.partitions", spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set(key, "100")
+    try:
+        live.start_windowed_volume(spark, landing, out, checkpoint).awaitTermination()
+        assert spark.conf.get(key) == "100"
+    finally:
+        spark.conf.set(key, old)
+    parts = [p for p in (tmp_path / "checkpoint/state/0").iterdir() if p.name.isdigit()]
+    assert 0 < len(parts) <= 3 * spark.sparkContext.defaultParallelism < 100
