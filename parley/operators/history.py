@@ -1,11 +1,11 @@
 """Past states of the conversation summary, by the time its rows arrived."""
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from parley.functions import roles
+from parley.functions import roles, timeutil
 from parley.operators import summary as S
-from parley.operators.sequence import minute_bucket, with_previous, with_running
+from parley.operators.sequence import with_next, with_running
 from parley.schemas import SUMMARY_COLUMNS
 
 _CONVERSATION = ["orderId", "cityCode"]
@@ -16,6 +16,8 @@ _PARTS = {
     "starter_sender": "min", "conversation_started_at": "min", "last_message_time": "max", "latest": "max",
     "n_rows": "sum", "k": "sum",
 }
+#: A conversation is in the summary once it has an order row and a message.
+_EXISTS = "k > 0 and n_rows > 0"
 
 
 def summary_versions(messages: DataFrame, orders: DataFrame, arrived: str = "arrived") -> DataFrame:
@@ -44,16 +46,25 @@ def summary_versions(messages: DataFrame, orders: DataFrame, arrived: str = "arr
     )
     placed = orders.groupBy(*_CONVERSATION, F.col(arrived).alias("valid_from")).agg(F.count(F.lit(1)).alias("k"))
     steps = said.join(orders.select(*_CONVERSATION).distinct(), "orderId").unionByName(placed, allowMissingColumns=True)
-    steps = steps.groupBy(*_CONVERSATION, "valid_from").agg(*[getattr(F, how)(c).alias(c) for c, how in _PARTS.items()])
-
-    minute = minute_bucket("valid_from")
-    states = with_running(steps, _CONVERSATION, [F.col("valid_from")], minute, _PARTS).where("k > 0 and n_rows > 0")
-    states = states.withColumn("last_message_order_stage", F.col("latest.s"))
-    shown = S.present(states, "valid_from", *_CONVERSATION)
-    shown = shown.withColumn("state", F.struct(*SUMMARY_COLUMNS[2:]))
-    changes = with_previous(shown, _CONVERSATION, [F.col("valid_from")], minute, ["state"])
-    changes = changes.where(~F.col("state").eqNullSafe(F.col("prev_state"))).drop("state", "prev_state")
-    # From the newest back, what comes before a version is the one that replaces it.
-    back = -F.coalesce(minute, F.lit(-(2**61)))
-    ended = with_previous(changes, _CONVERSATION, [F.col("valid_from").desc()], back, ["valid_from"], prefix="next_")
-    return ended.select(*SUMMARY_COLUMNS, "valid_from", F.col("next_valid_from").alias("valid_to"))
+    # One key that is never null, so that the parts of a conversation are joined where they are.
+    steps = steps.select(F.struct(*_CONVERSATION).alias("conversation"), _hour().alias("hour"), "valid_from", *_PARTS)
+    steps = steps.repartition("conversation", "hour").groupBy("conversation", "hour", "valid_from").agg(
+        *[getattr(F, how)(c).alias(c) for c, how in _PARTS.items()]
+    )
+    states = with_running(steps, ["conversation"], [F.col("valid_from")], F.col("hour"), _PARTS, before="before")
+    shown = _state(states.where(_EXISTS), "conversation", "hour", "valid_from", "before").withColumnRenamed("state", "now")
+    was = shown.select("conversation", "hour", "valid_from", "now", "before.*").withColumn("existed", F.expr(_EXISTS))
+    changes = _state(was, "conversation", "hour", "valid_from", "now", "existed")
+    changes = changes.where(~F.col("existed") | ~F.col("now").eqNullSafe(F.col("state"))).drop("existed", "state")
+    return with_next(changes, ["conversation"], "valid_from", F.col("hour"), "valid_to").select("now.*", "valid_from", "valid_to")
+
+
+def _hour() -> Column:
+    """Hour of ``valid_from`` as a number that is never null: a bucket that follows time order."""
+    return F.coalesce(F.floor(F.unix_micros("valid_from") / F.lit(timeutil.MICROS_PER_HOUR)), F.lit(-(2**62)))
+
+
+def _state(parts: DataFrame, *keep: str) -> DataFrame:
+    """The ``keep`` columns and the summary's row, as ``state``, that the parts of a conversation's state make."""
+    whole = parts.select(*keep, "conversation.*", *_PARTS, F.col("latest.s").alias("last_message_order_stage"))
+    return S.present(whole, *keep).select(*keep, F.struct(*SUMMARY_COLUMNS).alias("state"))

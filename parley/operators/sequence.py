@@ -33,11 +33,13 @@ def _join_back(x: DataFrame, per_bucket: DataFrame, keys: list[str], how: str) -
 
     Null-safe equality keeps rows with a null key and stops Spark from adding
     a not-null filter to one side only, so both sides keep identical plans
-    below their shuffle and the shuffle of the rows is reused.
+    below their shuffle and the shuffle of the rows is reused. A key that
+    cannot be null is compared plainly, so that the rows stay where they are.
     """
     right = per_bucket.select(*[F.col(k).alias(f"__r_{k}") for k in keys], F.col(_B).alias("__r_b"),
                               *[c for c in per_bucket.columns if c not in keys and c != _B])
-    cond = [x[k].eqNullSafe(right[f"__r_{k}"]) for k in keys] + [x[_B] == right["__r_b"]]
+    same = lambda k: x[k].eqNullSafe(right[f"__r_{k}"]) if x.schema[k].nullable else x[k] == right[f"__r_{k}"]
+    cond = [same(k) for k in keys] + [x[_B] == right["__r_b"]]
     return x.join(right, cond, how).drop(*[f"__r_{k}" for k in keys], "__r_b")
 
 
@@ -77,25 +79,46 @@ def with_running_sum(df: DataFrame, keys: list[str], order: list[Column], bucket
     return out.withColumn(name, F.col("__offset") + F.col("__local")).drop("__v", "__local", "__offset", _B)
 
 
-def with_running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, parts: dict[str, str]) -> DataFrame:
+def with_running(df: DataFrame, keys: list[str], order: list[Column], bucket: Column, parts: dict[str, str],
+                 before: str | None = None) -> DataFrame:
     """Replace each column of ``parts`` by its running ``min``, ``max`` or ``sum``
     (as the dict says) from the key's first row up to and including this row, in
     ``order``. Nulls count for nothing; a sum is zero before its first value, and
-    its values must not be negative."""
+    its values must not be negative. ``before`` names a struct to add, with what
+    the parts were on the row before."""
     x = _with_bucket(df, bucket)
     inner = Window.partitionBy(*keys, _B).orderBy(*order).rowsBetween(Window.unboundedPreceding, Window.currentRow)
     x = x.select(*[c for c in x.columns if c not in parts], *[getattr(F, how)(c).over(inner).alias(c) for c, how in parts.items()])
+    if before:
+        x = x.withColumn(before, F.lag(F.struct(*parts)).over(Window.partitionBy(*keys, _B).orderBy(*order)))
     # The values only fall, only rise or add up within a bucket, so its last ones are those of the whole bucket.
     lasts = x.groupBy(*keys, _B).agg(*[(F.min if how == "min" else F.max)(c).alias(c) for c, how in parts.items()])
-    before = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
-    offsets = lasts.select(*keys, _B, *[getattr(F, how)(c).over(before).alias(f"__o_{c}") for c, how in parts.items()])
+    earlier = Window.partitionBy(*keys).orderBy(_B).rowsBetween(Window.unboundedPreceding, -1)
+    offsets = lasts.select(*keys, _B, *[getattr(F, how)(c).over(earlier).alias(f"__o_{c}") for c, how in parts.items()])
     out = _join_back(x, offsets, keys, "inner")
     merged = {
         "min": F.least, "max": F.greatest,
         "sum": lambda a, b: F.coalesce(a, F.lit(0)) + F.coalesce(b, F.lit(0)),
     }
-    return out.withColumns({c: merged[how](F.col(c), F.col(f"__o_{c}")) for c, how in parts.items()}).drop(
-        *[f"__o_{c}" for c in parts], _B
+    total = lambda c, here: merged[parts[c]](here, F.col(f"__o_{c}"))
+    changed = {c: total(c, F.col(c)) for c in parts}
+    if before:
+        changed[before] = F.struct(*[total(c, F.col(before).getField(c)).alias(c) for c in parts])
+    return out.withColumns(changed).drop(*[f"__o_{c}" for c in parts], _B)
+
+
+def with_next(df: DataFrame, keys: list[str], ts: str, bucket: Column, name: str) -> DataFrame:
+    """Add ``name``: the time ``ts`` of the key's next row, null on its last. Times must differ within a key; null sorts first.
+
+    Only the last row of a bucket has to look beyond it, so these rows meet in a
+    window per key, while the others stay with their bucket.
+    """
+    inner = Window.partitionBy(*keys, _B).orderBy(ts)
+    x = _with_bucket(df, bucket).withColumn("__next", F.lead(ts).over(inner)).withColumn("__first", F.first(ts).over(inner))
+    x = x.withColumn("__stays", F.when(F.col("__next").isNotNull(), F.col(_B)))
+    later = F.lead("__first").over(Window.partitionBy(*keys, "__stays").orderBy(_B))
+    return x.withColumn(name, F.when(F.col("__stays").isNull(), later).otherwise(F.col("__next"))).drop(
+        "__next", "__first", "__stays", _B
     )
 
 

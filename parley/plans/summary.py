@@ -7,7 +7,9 @@ from parley.operators import summary as S
 from parley.operators import summary_reports as R
 from parley.operators import ingest
 from parley.operators.history import summary_versions
-from parley.sources import tables
+from parley.schemas import KNOWN_KEYS
+from parley.sources import tables, workspace
+from parley.sources.parquet_io import utc_micros_timestamps
 
 
 def conversation_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -87,8 +89,15 @@ def courier_reply_sla_by_hour(spark: SparkSession, tables_dir: str) -> DataFrame
 
 
 def summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Every state of the summary while the feed arrives on top of the stored tables, with the time it held."""
+    """Every state of the summary while the feed arrives on top of the stored tables, with the time it held.
+
+    The decoded feed is kept in a working folder, since it is read several times.
+    """
     prepared = ingest.prepare(ingest.one_per_delivery(tables.feed(spark, tables_dir)))
+    decoded = workspace.fresh_folder(spark, "decoded")
+    with utc_micros_timestamps(spark):
+        prepared.drop("value", "malformed", "bad_fields", "reason", *KNOWN_KEYS).write.parquet(decoded)
+    prepared = spark.read.parquet(decoded)
     stored = F.lit(None).cast("timestamp")
     messages = tables.messages(spark, tables_dir).withColumn("arrived", stored).unionByName(
         ingest.message_rows(prepared, "publish_time").withColumnRenamed("publish_time", "arrived")

@@ -7,6 +7,7 @@ from pyspark.sql import functions as F
 from helpers import _norm
 from parley.operators import ingest
 from parley.operators.history import summary_versions
+from parley.operators.sequence import with_next
 from parley.operators.summary import summarize
 from parley.plans.summary import summary_history
 from parley.schemas import SUMMARY_COLUMNS
@@ -58,3 +59,14 @@ def test_rows_that_change_nothing_start_no_version(spark):
     assert [r.valid_from.minute for r in rows] == [3, 4] and rows[0].valid_to == rows[1].valid_from and rows[1].valid_to is None
     assert rows[0].last_message_order_stage == "NEW" and rows[1].last_message_order_stage is None
     assert summary_versions(messages.limit(0), orders).isEmpty() and summary_versions(messages, orders.limit(0)).isEmpty()
+
+
+def test_next_time_is_found_across_buckets(spark):
+    rows = spark.sql(
+        "SELECT k, timestamp_seconds(t) AS t FROM VALUES (1, null), (1, 5), (1, 7), (1, 65), (1, 300), (1, 301), (2, 9), (null, 1), (null, 90) AS v(k, t)"
+    )
+    minute = F.floor(F.unix_seconds("t") / 60)
+    found = with_next(rows, ["k"], "t", minute, "later").select("k", F.unix_seconds("t"), F.unix_seconds("later")).collect()
+    assert {tuple(r) for r in found} == {
+        (1, None, 5), (1, 5, 7), (1, 7, 65), (1, 65, 300), (1, 300, 301), (1, 301, None), (2, 9, None), (None, 1, 90), (None, 90, None),
+    }

@@ -50,3 +50,8 @@ def _live_messages(spark, folder):
 def test_filters_do_not_parse_payloads_again(spark, sf001, job):
     filters = [line for line in _plan(job(spark, sf001)).splitlines() if "Filter " in line]
     assert filters and not any("from_json" in line for line in filters)
+
+
+def test_history_reads_the_feed_decoded(spark, sf001):
+    plan = _plan(summary.summary_history(spark, sf001))
+    assert "from_json" not in plan and "chat_feed.parquet" not in plan
