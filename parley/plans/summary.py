@@ -96,7 +96,7 @@ def summary_history(spark: SparkSession, tables_dir: str) -> DataFrame:
     prepared = ingest.prepare(ingest.one_per_delivery(tables.feed(spark, tables_dir)))
     decoded = workspace.fresh_folder(spark, "decoded")
     with utc_micros_timestamps(spark):
-        prepared.drop("value", "malformed", "bad_fields", "reason", *KNOWN_KEYS).write.parquet(decoded)
+        prepared.drop("value", "malformed", "keys", "bad_fields", "reason", *KNOWN_KEYS).write.parquet(decoded)
     prepared = spark.read.parquet(decoded)
     stored = F.lit(None).cast("timestamp")
     messages = tables.messages(spark, tables_dir).withColumn("arrived", stored).unionByName(

@@ -7,6 +7,7 @@ import datetime as dt
 
 import pytest
 
+from parley.functions import payload
 from parley.operators import ingest
 from parley.operators.summary import summarize
 
@@ -132,8 +133,6 @@ def test_numbers_come_back_as_written(spark):
 def test_a_final_line_feed_is_not_part_of_a_value(spark):
     from pyspark.sql import functions as F
 
-    from parley.functions import payload
-
     rows = spark.createDataFrame([("12", "2025-02-01T10:00:00Z"), ("12\n", "2025-02-01T10:00:00Z\n")], "n string, t string")
     got = rows.select(payload.to_long("n").alias("n"), payload.to_instant("t").isNotNull().alias("t")).collect()
     assert [tuple(r) for r in got] == [(12, True), (None, False)]
@@ -141,3 +140,19 @@ def test_a_final_line_feed_is_not_part_of_a_value(spark):
     feed = spark.createDataFrame([(1, text)], "event_seq long, value string").withColumn("publish_time", F.current_timestamp())
     rejected = ingest.reject_rows(ingest.prepare(ingest.one_per_delivery(feed)), "event_seq").collect()
     assert [r.reason for r in rejected] == ["bad_type"]
+
+
+def test_a_key_counts_as_present_however_it_is_written(spark):
+    # Made up: absent, JSON null, null with an escaped name, the name only as a value, null after a value.
+    texts = ['{"orderId":1}', '{"orderStage": null}', '{"order\\u0053tage":null}', '{"x":"orderStage"}',
+             '{"orderStage":"PENDING","orderStage":null}', '{"orderStage":"PENDING"}', '{"orderStage":null']
+    rows = payload.decode_frame(spark.createDataFrame(list(enumerate(texts)), "n int, value string"))
+    got = [r.has_orderStage for r in rows.orderBy("n").collect()]
+    assert got == [False, True, True, False, True, True, False]
+
+
+def test_message_rows_do_not_list_the_keys_of_every_payload(spark):
+    """Keys are listed only where a missing value may be a JSON null, which saves a second parse."""
+    rows = ingest.message_rows(ingest.prepare(spark.createDataFrame([("{}",)], "value string"))).select("senderAppType")
+    plan = rows._jdf.queryExecution().optimizedPlan().toString()
+    assert "_t_senderAppType" in plan and "AS keys#" not in plan
